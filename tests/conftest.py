@@ -35,11 +35,6 @@ def sf001() -> str:
     return f"{data_root()}/sf0.001"
 
 
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return f"{data_root()}/../odd" if not os.path.isdir(f"{data_root()}/odd") else f"{data_root()}/odd"
-
-
 def duck_views(root: str):
     import duckdb
 
