@@ -1,0 +1 @@
+"""Writers: versioned snapshots, keyed merges, document upserts, catalog declarations."""
