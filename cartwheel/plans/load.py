@@ -21,6 +21,7 @@ from cartwheel.operators import feeds, lifecycle, normalize
 from cartwheel.operators import quality as Q
 from cartwheel.plans import ingest
 from cartwheel.session import fresh_run_dir
+from cartwheel.sinks.catalog import create_table_catalog as declare_tables
 from cartwheel.sinks.merge import first_per_key, upsert_documents
 from cartwheel.sinks.snapshots import SnapshotStore
 from cartwheel.sources.tables import ShopTables
@@ -150,6 +151,35 @@ def ingest_shop_data(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def create_table_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Declare the sixteen typed tables in a fresh namespace, then fill them from the landed batch.
+
+    The declaration runs twice: the first call creates all sixteen tables,
+    the second finds them present and creates none.  Each table is then
+    filled with the ingest run's rows through the catalog, so Spark casts
+    them to the declared column types.  One row per table: its column
+    count, whether each call created it, and the rows it holds.
+    """
+    location = fresh_run_dir(spark, "catalog")
+    namespace = "shop_" + location.rsplit("-", 1)[-1]
+    first = set(declare_tables(spark, namespace, location))
+    second = set(declare_tables(spark, namespace, location))
+    tables = loaded_tables(ShopTables(spark, root))
+    parts = []
+    for name in schemas.LOAD_ORDER:
+        qualified = f"{namespace}.{name}"
+        columns = schemas.loaded_schema(name).fieldNames()
+        tables[name].select(*columns).write.insertInto(qualified)
+        parts.append(spark.table(qualified).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), F.lit(len(columns)).alias("columns"),
+            F.lit(name in first).alias("created_first"), F.lit(name in second).alias("created_again"),
+            "rows"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 # Documents -----------------------------------------------------------------------------------------
 
 COLLECTIONS = ["warehouses", "couriers", "products", "users", "carts", "orders"]

@@ -1,5 +1,6 @@
 """Readers: landed tables, JSON envelopes, document collections and JDBC queries."""
 
+from cartwheel.sources.relational_db import read_relational_source
 from cartwheel.sources.tables import ShopTables, read_table
 
-__all__ = ["ShopTables", "read_table"]
+__all__ = ["ShopTables", "read_relational_source", "read_table"]
