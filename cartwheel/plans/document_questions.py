@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.numeric import ratio_half_even
 from cartwheel.operators import documents as D
+from cartwheel.operators import ordered_groups as G
 from cartwheel.plans.relational import TIER_ORDER, tier_expr, tier_rank
 from cartwheel.schemas import PLACEHOLDER_FIRST_NAME, VALID_ORDER_STATUSES
 from cartwheel.sources.tables import ShopTables
@@ -155,13 +156,12 @@ def running_spend_from(orders: DataFrame, users: DataFrame, min_orders: int = 2)
          .select("user_id", F.col("source_id").alias("order_id"), "created_at",
                  F.col("discounted_total").alias("order_value"))
          .join(u, "user_id"))
-    per_user = Window.partitionBy("user_id")
-    fold = per_user.orderBy("created_at", "order_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cents = lambda c: (c * 100).cast("decimal(38,0)")
-    j = (v.withColumn("_n", F.count(F.lit(1)).over(per_user)).where(F.col("_n") >= min_orders)
-         .withColumn("_total", F.sum("order_value").over(per_user))
-         .withColumn("_nulls", F.count_if(F.col("order_value").isNull()).over(fold))
-         .withColumn("_run", F.sum("order_value").over(fold)))
+    j = (G.with_group_totals(v, ["user_id"], _n=F.count(F.lit(1)), _total=F.sum("order_value"))
+         .where(F.col("_n") >= min_orders))
+    key, fold = G.timestamp_key(F.col("created_at")), [F.col("created_at"), F.col("order_id")]
+    j = G.running_count(j, ["user_id"], key, fold, F.col("order_value").isNull(), "_nulls")
+    j = G.running_sum(j, ["user_id"], key, fold, "order_value", "_run", rows_frame=True)
     pct = F.when(F.col("_total") != 0,
                  (cents(F.col("order_value")) * 100).cast("double") / cents(F.col("_total")).cast("double"))
     return (j.select("first_name", "last_name", F.col("user_source_id").alias("user_id"), "order_id",
