@@ -43,6 +43,14 @@ def with_chunks(df: DataFrame, group: list[str], key: Column, rows_per_chunk: in
     ``rows / rows_per_chunk`` rows.
     """
     keyed = df.withColumn("_ck", key.cast("double"))
+    if not group:
+        # One group: its bounds are scalar subqueries, so no join is needed.
+        stats = keyed.agg(F.count(F.lit(1)).alias("n"), F.min("_ck").alias("lo"), F.max("_ck").alias("hi"))
+        n, lo, hi = (stats.select(c).scalar() for c in ("n", "lo", "hi"))
+        chunk = (F.when(F.col("_ck").isNull(), F.lit(0))
+                 .when((n <= rows_per_chunk) | (hi <= lo), F.lit(1))
+                 .otherwise(F.width_bucket(F.col("_ck"), lo, hi, F.lit(chunks))))
+        return keyed.withColumn("_chunk", chunk.cast("int")).drop("_ck")
     bounds = (keyed.groupBy(*group)
               .agg(F.count(F.lit(1)).alias("_gn"), F.min("_ck").alias("_lo"), F.max("_ck").alias("_hi"))
               .where((F.col("_gn") > rows_per_chunk) & (F.col("_hi") > F.col("_lo")))
@@ -93,21 +101,44 @@ def running_count(df: DataFrame, group: list[str], key: Column, order: list[Colu
 
 
 def rank_in_group(df: DataFrame, group: list[str], key: Column, order: list[Column], name: str,
-                  rows_per_chunk: int = ROWS_PER_CHUNK, chunks: int = CHUNKS) -> DataFrame:
+                  dense_on: list[str] | None = None, rows_per_chunk: int = ROWS_PER_CHUNK,
+                  chunks: int = CHUNKS) -> DataFrame:
     """Add ``name``: ``rank()`` within the group in ``order`` (1 + rows strictly before, ties share).
 
-    ``key`` must rise with ``order`` and keep nulls where ``order`` puts them
-    first: for ``desc_nulls_first(v)`` pass ``-v``.
+    With ``dense_on`` (the columns ``order`` sorts by) it is ``dense_rank()``
+    instead: 1 + distinct values strictly before.  ``key`` must rise with
+    ``order`` and keep nulls where ``order`` puts them first: for
+    ``desc_nulls_first(v)`` pass ``-v``.  An empty ``group`` ranks the whole
+    frame, still spread over the chunks.
     """
     c = with_chunks(df, group, key, rows_per_chunk, chunks)
-    local = c.withColumn("_local", F.rank().over(Window.partitionBy(*group, "_chunk").orderBy(*order)))
-    offsets = _earlier_chunks(c.groupBy(*group, "_chunk").agg(F.count(F.lit(1)).alias("_rows")),
-                              group, "_rows", "_offset")
+    within = Window.partitionBy(*group, "_chunk").orderBy(*order)
+    if dense_on:
+        local = c.withColumn("_local", F.dense_rank().over(within))
+        before = F.count_distinct(F.struct(*dense_on))
+    else:
+        local = c.withColumn("_local", F.rank().over(within))
+        before = F.count(F.lit(1))
+    offsets = _earlier_chunks(c.groupBy(*group, "_chunk").agg(before.alias("_rows")), group, "_rows", "_offset")
     return (_join_on(local, offsets, [*group, "_chunk"])
             .withColumn(name, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int"))
             .drop("_local", "_offset", "_chunk"))
 
 
+def top_ties(df: DataFrame, measure: str, nulls_first: bool = False) -> DataFrame:
+    """Rows whose ``measure`` is the largest, ties kept; with ``nulls_first`` a null beats every value.
+
+    Both the maximum and the null count are scalar subqueries, so this is
+    a filter over the distributed rows instead of a rank over one task.
+    """
+    top = df.agg(F.max(measure)).scalar()
+    best = F.col(measure) == top
+    if nulls_first:
+        nulls = df.agg(F.count_if(F.col(measure).isNull())).scalar()
+        best = F.when(nulls > 0, F.col(measure).isNull()).otherwise(F.coalesce(best, F.lit(False)))
+    return df.where(best)
+
+
 def with_group_totals(df: DataFrame, group: list[str], **aggs: Column) -> DataFrame:
     """Add whole-group aggregates (``name=aggregate``) by a partial aggregation joined back.
 

@@ -237,10 +237,10 @@ def city_vs_average_from(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
     per_city = (per_house.join(w, "wh").groupBy("city").agg(
         F.count(F.lit(1)).alias("warehouse_count"), F.sum("orders").alias("order_count"),
         F.sum("value").alias("total_value")))
-    everyone = Window.partitionBy()
     cents = (F.col("total_value") * 100).cast("decimal(38,0)")
-    j = (per_city.withColumn("_s", F.sum(cents).over(everyone))
-         .withColumn("_n", F.count(F.lit(1)).over(everyone)))
+    stats = per_city.agg(F.sum(cents).alias("s"), F.count(F.lit(1)).alias("n"))
+    j = (per_city.withColumn("_s", stats.select("s").scalar())
+         .withColumn("_n", stats.select("n").scalar()))
     return (j.select(
         "city", "warehouse_count", F.col("order_count").cast("bigint").alias("order_count"),
         F.bround("total_value", 2).cast("double").alias("total_value"),

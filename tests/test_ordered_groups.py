@@ -71,3 +71,21 @@ def test_large_group_is_split(spark):
     per = {r["user_id"]: r["c"] for r in chunks.groupBy("user_id").agg(F.count_distinct("_chunk").alias("c")).collect()}
     assert per[1] > 8
     assert all(c <= 2 for u, c in per.items() if u != 1)
+
+
+def test_whole_frame_rank_and_dense_rank(spark):
+    df = _orders(spark)
+    order = [F.desc_nulls_first("order_value")]
+    got = G.rank_in_group(df, [], -F.col("order_value"), order, "r", rows_per_chunk=50, chunks=16)
+    got = G.rank_in_group(got, [], -F.col("order_value"), order, "d", dense_on=["order_value"],
+                          rows_per_chunk=50, chunks=16)
+    w = Window.orderBy(*order)
+    want = df.withColumn("r", F.rank().over(w)).withColumn("d", F.dense_rank().over(w))
+    assert rows_of(got.select(*want.columns)) == rows_of(want)
+
+
+def test_top_ties(spark):
+    df = spark.createDataFrame([(1, 5), (2, 7), (3, 7), (4, None)], "k int, m int")
+    assert sorted(r.k for r in G.top_ties(df, "m").collect()) == [2, 3]
+    assert [r.k for r in G.top_ties(df, "m", nulls_first=True).collect()] == [4]
+    assert sorted(r.k for r in G.top_ties(df.where("m IS NOT NULL"), "m", nulls_first=True).collect()) == [2, 3]
