@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
@@ -144,13 +144,6 @@ def check_column_types(tables: dict[str, DataFrame], limits: dict[str, dict[str,
 
 # Per-row flags, used when a whole batch is validated --------------------------------------
 
-def rows_breaking_keys(df: DataFrame, key: str = "id") -> DataFrame:
-    """Rows whose key is null or repeated."""
-    counts = df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    bad = counts.where(F.col("_k").isNull() | (F.col("_n") > 1))
-    return bad.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations"))
-
-
 def rows_breaking_references(tables: dict[str, DataFrame], child: str,
                              edges: list[tuple[str, str, str, str]]) -> DataFrame:
     """Rows of ``child`` with at least one non-null reference that has no parent."""
@@ -164,33 +157,57 @@ def rows_breaking_references(tables: dict[str, DataFrame], child: str,
     return df.agg(F.count_if(broken).cast("bigint").alias("violations"))
 
 
-def rows_breaking_enums(df: DataFrame, columns: dict[str, list[str]]) -> DataFrame:
-    broken = reduce(lambda a, b: a | b,
-                    [F.col(c).isNotNull() & ~F.col(c).isin(*d) for c, d in columns.items()])
-    return df.agg(F.count_if(broken).cast("bigint").alias("violations"))
+def _row_flags(enums: dict[str, list[str]], limits: dict[str, int], money: list[str]) -> tuple[Column, Column]:
+    """(enum broken, type broken) per row; each is false when the table has no such constraint."""
+    enum_conds = [F.col(c).isNotNull() & ~F.col(c).isin(*d) for c, d in enums.items()]
+    type_conds = [F.coalesce(F.length(F.col(c)) > n, F.lit(False)) for c, n in limits.items()]
+    type_conds += [F.coalesce(F.abs(F.col(c)) >= schemas.MONEY_LIMIT, F.lit(False)) for c in money]
+    anyof = lambda conds: reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
+    return anyof(enum_conds), anyof(type_conds)
+
 
+def table_row_checks(df: DataFrame, keyed: bool, enums: dict[str, list[str]], limits: dict[str, int],
+                     money: list[str], key: str = "id") -> DataFrame:
+    """(check, violations) for the key, enum and type checks of one table, in one pass over it.
 
-def rows_breaking_types(df: DataFrame, limits: dict[str, int], money: list[str]) -> DataFrame:
-    conds = [F.coalesce(F.length(F.col(c)) > n, F.lit(False)) for c, n in limits.items()]
-    conds += [F.coalesce(F.abs(F.col(c)) >= schemas.MONEY_LIMIT, F.lit(False)) for c in money]
-    return df.agg(F.count_if(reduce(lambda a, b: a | b, conds)).cast("bigint").alias("violations"))
+    Rows are first reduced per key value (a partial aggregation, so a
+    repeated key never gathers in one task) carrying their enum and type
+    flags; a second tiny aggregation gives the three counts.
+    """
+    enum_bad, type_bad = _row_flags(enums, limits, money)
+    flagged = df.select(F.col(key).alias("_k") if keyed else F.lit(0).alias("_k"),
+                        enum_bad.alias("_e"), type_bad.alias("_t"))
+    per_key = flagged.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"), F.count_if("_e").alias("_e"),
+                                        F.count_if("_t").alias("_t"))
+    broken_key = F.col("_k").isNull() | (F.col("_n") > 1) if keyed else F.lit(False)
+    totals = per_key.agg(F.coalesce(F.sum(F.when(broken_key, F.col("_n"))), F.lit(0)).alias("primary_key"),
+                         F.coalesce(F.sum("_e"), F.lit(0)).alias("enum"),
+                         F.coalesce(F.sum("_t"), F.lit(0)).alias("type"))
+    checks = (["primary_key"] if keyed else []) + (["enum"] if enums else []) + (["type"] if limits or money else [])
+    rows = F.explode(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("violations"))
+                               for c in checks])).alias("r")
+    return totals.select(rows).select("r.*")
 
 
 def batch_report(tables: dict[str, DataFrame], keyed: list[str], edges, enums, limits, money) -> DataFrame:
-    """One row per table and check with at least one offending row; a row counts once per check."""
+    """One row per table and check with at least one offending row; a row counts once per check.
+
+    Each table is read once for its key, enum and type checks together,
+    and once more per table with references.
+    """
     spark = next(iter(tables.values())).sparkSession
     parts = []
-    for name in keyed:
-        parts.append(rows_breaking_keys(tables[name]).select(
-            F.lit(name).alias("table_name"), F.lit("primary_key").alias("check"), "violations"))
-    for child in sorted({e[0] for e in edges}):
-        parts.append(rows_breaking_references(tables, child, edges).select(
-            F.lit(child).alias("table_name"), F.lit("foreign_key").alias("check"), "violations"))
-    for table, columns in enums.items():
-        parts.append(rows_breaking_enums(tables[table], columns).select(
-            F.lit(table).alias("table_name"), F.lit("enum").alias("check"), "violations"))
-    for table in sorted(set(limits) | set(money)):
-        parts.append(rows_breaking_types(tables[table], limits.get(table, {}), money.get(table, [])).select(
-            F.lit(table).alias("table_name"), F.lit("type").alias("check"), "violations"))
+    order = ["primary_key", "foreign_key", "enum", "type"]
+    for name in tables:
+        has_rows = name in keyed or name in enums or name in limits or name in money
+        if has_rows:
+            parts.append(table_row_checks(tables[name], name in keyed, enums.get(name, {}), limits.get(name, {}),
+                                          money.get(name, [])).select(F.lit(name).alias("table_name"),
+                                                                      "check", "violations"))
+        if any(e[0] == name for e in edges):
+            parts.append(rows_breaking_references(tables, name, edges).select(
+                F.lit(name).alias("table_name"), F.lit("foreign_key").alias("check"), "violations"))
     report = _union(parts, spark.createDataFrame([], "table_name string, check string, violations bigint"))
-    return report.where(F.col("violations") > 0)
+    rank = F.array_position(F.array(*[F.lit(c) for c in order]), F.col("check"))
+    return report.where(F.col("violations") > 0).orderBy("table_name", rank).select(
+        "table_name", "check", "violations")

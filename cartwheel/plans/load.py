@@ -23,7 +23,7 @@ from cartwheel.plans import ingest
 from cartwheel.session import fresh_run_dir
 from cartwheel.sinks.catalog import create_table_catalog as declare_tables
 from cartwheel.sinks.merge import first_per_key, upsert_documents
-from cartwheel.sinks.snapshots import SnapshotStore
+from cartwheel.sinks.snapshots import SnapshotStore, load_waves
 from cartwheel.sources.tables import ShopTables
 
 AS_OF = dt.datetime(2026, 1, 5, 0, 0, 0)
@@ -50,16 +50,18 @@ def validation_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def publish_validated(spark: SparkSession, tables: dict[str, DataFrame], store_root: str,
-                      report: DataFrame, strict: bool = True) -> tuple[str, DataFrame]:
+                      report: DataFrame, strict: bool = True,
+                      edges: list[tuple[str, str, str, str]] | None = None) -> tuple[str, DataFrame]:
     """Stage every table as a new version, write the report, publish only when it is empty.
 
-    Returns ``(version, report read back)``.  With ``strict`` a non-empty
-    report raises ``LoadRejected`` after it has been written.
+    Parents are staged before children (waves over ``edges``); the tables
+    of one wave are written concurrently.  Returns ``(version, report read
+    back)``.  With ``strict`` a non-empty report raises ``LoadRejected``
+    after it has been written.
     """
     store = SnapshotStore(spark, store_root)
     version = store.new_version()
-    for name, df in tables.items():
-        store.write(version, name, df)
+    store.write_all(version, tables, load_waves(list(tables), edges or []))
     staged = {name: store.read(name, version) for name in tables}
     written = store.write(version, "_report", report_on(staged, report))
     result = spark.read.parquet(written)
@@ -78,7 +80,7 @@ def load_validated_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Validate the landed batch and publish it as a snapshot only if no check fails; return the report."""
     store_root = fresh_run_dir(spark, "snapshot")
     _, report = publish_validated(spark, normalized_batch(ShopTables(spark, root)), store_root,
-                                  validation_report, strict=False)
+                                  validation_report, strict=False, edges=Q.LANDED_FOREIGN_KEYS)
     return report
 
 
@@ -135,7 +137,7 @@ def ingest_shop_data_into(spark: SparkSession, root: str, store_root: str, stric
     """The whole ingest run into the snapshot store at ``store_root``; returns (version, report)."""
     tables = loaded_tables(ShopTables(spark, root), as_of)
     ordered = {name: tables[name] for name in schemas.LOAD_ORDER}
-    return publish_validated(spark, ordered, store_root, loaded_report, strict)
+    return publish_validated(spark, ordered, store_root, loaded_report, strict, schemas.LOADED_FOREIGN_KEYS)
 
 
 def ingest_shop_data(spark: SparkSession, root: str) -> DataFrame:
@@ -202,36 +204,24 @@ def migrate_documents_into(spark: SparkSession, root: str, store_root: str, as_o
     Each collection is merged with its stored version and written as a new
     version; the pointer moves once all six are written.  A rerun after a
     stop finds the collections already written for the pending version in
-    the progress file and skips them.
+    the store's pending marker and skips them; the collections are written
+    by concurrent Spark jobs.
     """
     store = SnapshotStore(spark, store_root)
     previous = store.current()
-    pending = _pending_version(spark, store) or store.new_version()
-    _mark_pending(spark, store, pending)
+    pending = store.pending()
+    if pending is None:
+        pending = store.new_version()
+        store.mark_pending(pending)
+    todo = {}
     for name, batch in build_collections(ShopTables(spark, root), as_of).items():
-        if store.has_table(pending, name):
-            continue
-        stored = store.read(name, previous) if store.has_table(previous, name) else None
-        store.write(pending, name, upsert_documents(stored, batch, name))
+        if not store.has_table(pending, name):
+            todo[name] = upsert_documents(store.read(name, previous) if previous else None, batch, name)
+    store.write_all(pending, todo)
     store.publish(pending)
     return pending
 
 
-def _pending_version(spark: SparkSession, store: SnapshotStore) -> str | None:
-    path = f"{store.root}/PENDING"
-    try:
-        rows = spark.read.text(path).collect()
-    except Exception:
-        return None
-    version = rows[0][0].strip() if rows else None
-    return None if version == store.current() else version
-
-
-def _mark_pending(spark: SparkSession, store: SnapshotStore, version: str) -> None:
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{store.root}/PENDING")
-
-
 def migrate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents per collection after migrating the landed tables into a fresh document store."""
     store_root = fresh_run_dir(spark, "documents")
@@ -243,3 +233,34 @@ def migrate_documents(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# The validation report of the landed batch in plain SQL (checked in DuckDB by the tests).
+
+def _report_sql() -> str:
+    normalised = {"product_feed": "pf", "cart_feed": "cf"}
+    name = lambda t: normalised.get(t, t)
+    quote = lambda vs: ", ".join(f"'{v}'" for v in vs)
+    parts = []
+    for t in Q.LANDED_KEYED_TABLES:
+        parts.append(f"SELECT '{t}' AS table_name, 'primary_key' AS \"check\", "
+                     f"CAST(coalesce(sum(n), 0) AS BIGINT) AS violations FROM "
+                     f"(SELECT count(*) AS n FROM {name(t)} GROUP BY id HAVING id IS NULL OR count(*) > 1)")
+    for child in sorted({e[0] for e in Q.LANDED_FOREIGN_KEYS}):
+        conds = " OR ".join(f"(x.{c} IS NOT NULL AND x.{c} NOT IN (SELECT {pc} FROM {name(p)} WHERE {pc} IS NOT NULL))"
+                            for ch, c, p, pc in Q.LANDED_FOREIGN_KEYS if ch == child)
+        parts.append(f"SELECT '{child}', 'foreign_key', count(*) FROM {name(child)} x WHERE {conds}")
+    for t, cols in Q.LANDED_ENUMS.items():
+        conds = " OR ".join(f"({c} IS NOT NULL AND {c} NOT IN ({quote(d)}))" for c, d in cols.items())
+        parts.append(f"SELECT '{t}', 'enum', count(*) FROM {name(t)} WHERE {conds}")
+    for t in sorted(set(Q.LANDED_LENGTH_LIMITS) | set(Q.LANDED_MONEY_COLUMNS)):
+        conds = [f"coalesce(length({c}) > {n}, false)" for c, n in Q.LANDED_LENGTH_LIMITS.get(t, {}).items()]
+        conds += [f"coalesce(abs({c}) >= {schemas.MONEY_LIMIT}, false)" for c in Q.LANDED_MONEY_COLUMNS.get(t, [])]
+        parts.append(f"SELECT '{t}', 'type', count(*) FROM {name(t)} WHERE {' OR '.join(conds)}")
+    return (f"WITH pf AS ({ingest.INGEST_PRODUCT_FEED_SQL.strip()}),\n"
+            "cf AS (SELECT id, arg_min(userId, fetched_at) AS user_id FROM cart_feed GROUP BY id),\n"
+            "r AS (" + "\nUNION ALL\n".join(parts) + ")\n"
+            "SELECT table_name, \"check\", CAST(violations AS BIGINT) AS violations FROM r WHERE violations > 0")
+
+
+LOAD_VALIDATED_SNAPSHOT_SQL = _report_sql()

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.plans import checks, ingest, lifecycle
+from cartwheel.plans import checks, ingest, lifecycle, load
 from cartwheel.plans import sketches
 from cartwheel.streaming import tracking
 
@@ -32,6 +32,7 @@ SQL_CASES = {
     "stream_courier_status_counts": (tracking.stream_courier_status_counts,
                                      tracking.STREAM_COURIER_STATUS_COUNTS_SQL),
     "stream_monthly_sales": (tracking.stream_monthly_sales, tracking.STREAM_MONTHLY_SALES_SQL),
+    "load_validated_snapshot": (load.load_validated_snapshot, load.LOAD_VALIDATED_SNAPSHOT_SQL),
 }
 
 

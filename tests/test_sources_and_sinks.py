@@ -107,3 +107,49 @@ def test_catalog_declares_each_table_once(spark, scratch):
     row = spark.table("shop_test_catalog.inventory").first()
     assert (row.reserved_quantity, row.min_stock_level) == (0, 10)
     assert spark.table("shop_test_catalog.users").schema["created_at"].dataType.simpleString() == "timestamp_ntz"
+
+
+def test_unfinished_attempt_is_ignored(spark, scratch):
+    store = SnapshotStore(spark, scratch)
+    v = store.new_version()
+    # A stopped write: an attempt folder without the success marker.
+    os.makedirs(os.path.join(scratch, "versions", v, "t", "attempt-000000000000"))
+    assert not store.has_table(v, "t")
+    store.write(v, "t", spark.range(4))
+    assert store.has_table(v, "t") and store.read("t", v).count() == 4
+
+
+def test_load_waves_put_parents_first():
+    from cartwheel import schemas
+    from cartwheel.sinks.snapshots import load_waves
+
+    waves = load_waves(schemas.LOAD_ORDER, schemas.LOADED_FOREIGN_KEYS)
+    level = {name: i for i, wave in enumerate(waves) for name in wave}
+    assert sorted(level) == sorted(schemas.LOAD_ORDER)
+    for child, _, parent, _ in schemas.LOADED_FOREIGN_KEYS:
+        assert level[parent] < level[child]
+
+
+def test_migration_resumes_after_a_stop(spark, scratch):
+    from cartwheel.plans import load
+    from cartwheel.sources.tables import ShopTables
+    from tests.conftest import data_root
+
+    root = f"{data_root()}/sf0.001"
+    store = SnapshotStore(spark, scratch)
+    # A run that stopped after writing two of the six collections.
+    pending = store.new_version()
+    store.mark_pending(pending)
+    built = load.build_collections(ShopTables(spark, root))
+    store.write(pending, "warehouses", built["warehouses"])
+    store.write(pending, "users", built["users"])
+    first_users = store.table_path(pending, "users")
+    assert store.current() is None and store.pending() == pending
+    version = load.migrate_documents_into(spark, root, scratch)
+    assert version == pending and store.current() == pending and store.pending() is None
+    assert store.table_path(pending, "users") == first_users
+    for name in load.COLLECTIONS:
+        assert store.read(name).count() == built[name].count()
+    again = load.migrate_documents_into(spark, root, scratch)
+    assert again != pending
+    assert rows_of(store.read("orders")) == rows_of(store.read("orders", pending))
