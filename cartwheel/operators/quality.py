@@ -146,16 +146,19 @@ def check_column_types(tables: dict[str, DataFrame], limits: dict[str, dict[str,
 
 def rows_breaking_references(tables: dict[str, DataFrame], child: str,
                              edges: list[tuple[str, str, str, str]]) -> DataFrame:
-    """Rows of ``child`` with at least one non-null reference that has no parent."""
-    df = tables[child]
-    flags = []
-    for i, (c, ccol, parent, pcol) in enumerate(e for e in edges if e[0] == child):
-        parents = tables[parent].select(F.col(pcol).alias(f"_p{i}")).distinct()
-        df = df.join(parents, df[ccol] == parents[f"_p{i}"], "left")
-        flags.append(F.col(ccol).isNotNull() & F.col(f"_p{i}").isNull())
-    broken = reduce(lambda a, b: a | b, flags)
-    return df.agg(F.count_if(broken).cast("bigint").alias("violations"))
+    """Rows of ``child`` with at least one non-null reference that has no parent.
 
+    Each reference is a correlated ``EXISTS`` that Spark plans as an
+    existence join: the child streams through once per edge with no
+    de-duplication of the parent keys and no fan-out, and a small parent
+    side is broadcast by Spark's own size check.
+    """
+    def orphan(ccol: str, parent: str, pcol: str) -> Column:
+        found = tables[parent].where(F.col(pcol) == F.col(ccol).outer()).exists()
+        return F.col(ccol).isNotNull() & ~found
+
+    broken = reduce(lambda a, b: a | b, [orphan(c, p, pc) for ch, c, p, pc in edges if ch == child])
+    return tables[child].agg(F.count_if(broken).cast("bigint").alias("violations"))
 
 def _row_flags(enums: dict[str, list[str]], limits: dict[str, int], money: list[str]) -> tuple[Column, Column]:
     """(enum broken, type broken) per row; each is false when the table has no such constraint."""
