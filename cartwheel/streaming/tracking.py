@@ -2,11 +2,12 @@
 
 Each job is a keyed streaming aggregation run in ``update`` mode: every
 micro-batch emits only the keys whose value changed, with their complete
-new value.  The sink (``ChangeLog``) writes those rows as the folder
-``batch_id=<n>`` of a change log, replacing that folder if a batch is
-replayed after a failure, so a restart from the checkpoint never counts an
-event twice.  The current table is the latest row of each key in the log
-(``read_current``), and ``compact`` folds the log into one version.
+new value.  The sink (``ChangeLog``) adds those rows to a change log as
+the folder ``batch_id=<n>/attempt=<id>``.  A batch replayed after a failure
+recomputes the same rows from the checkpointed state and lands as another
+attempt beside the first, so nothing is overwritten or deleted and no event
+is counted twice.  The current table is the latest row of each key in the
+log (``read_current``), and ``compact`` folds the log into one version.
 
 Re-sent events (same id) are removed with a streaming ``dropDuplicates``
 on the event id.  There is deliberately no watermark: an event older than
@@ -16,6 +17,8 @@ grows with the number of events and lives in the state store.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,20 +76,22 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 
 class ChangeLog:
-    """foreachBatch sink: the changed rows of batch n become folder ``batch_id=n``."""
+    """foreachBatch sink: the changed rows of batch n become folder ``batch_id=n/attempt=<id>``."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}")
 
 
 def read_current(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """The latest row of every key in a change log."""
+    """The latest row of every key in a change log (attempts of one batch hold the same rows)."""
     log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in key and c != "batch_id"]
-    latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    values = [c for c in log.columns if c not in key and c not in ("batch_id", "attempt")]
+    latest = log.groupBy(*key).agg(
+        F.max_by(F.struct(*values), F.struct(F.col("batch_id").cast("bigint"), F.col("attempt"))).alias("_v"))
     return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
