@@ -2,15 +2,19 @@
 
 A window ``PARTITION BY user ORDER BY t`` sorts each group inside a single
 task, so one user holding a third of all orders would stall the whole job.
-Here every group larger than ``rows_per_chunk`` is cut into contiguous
-ranges of its order key (``_chunk``, equal-width buckets between the
-group's smallest and largest key).  Each chunk is windowed on its own, and
-the totals of the earlier chunks of the same group are added back from a
-small per-chunk table.  Equal keys always share a chunk, so ``RANGE`` frames
-and rank ties come out exactly as with one window over the whole group.
-
-The order key must be numeric (``timestamp_key`` turns a timestamp into
-one); a null key sorts first, as Spark's ascending order does.
+Here the largest groups (at most ``max_hot`` of them, and only those above
+``rows_per_chunk`` rows) are cut into contiguous ranges of their order key
+(``_chunk``: equal-width buckets between the group's smallest and largest
+key).  Every (group, chunk) is windowed on its own; for the cut groups the
+totals of earlier chunks come from a small table of at most
+``max_hot * (chunks + 2)`` rows, which is broadcast because that bound is
+fixed by parameters, not by the data.  Equal keys always share a chunk, so
+``RANGE`` frames and rank ties come out exactly as with one window over the
+whole group.  Other groups stay whole and need no extra join at all.
+
+Group columns are compared as one struct, so a null group is a group like
+any other.  The order key must be numeric (``timestamp_key`` turns a
+timestamp into one); a null key sorts first, as Spark's ascending order does.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 
 ROWS_PER_CHUNK = 1_000_000
 CHUNKS = 256
+MAX_HOT = 1000
 
 
 def timestamp_key(col: Column) -> Column:
@@ -27,102 +32,130 @@ def timestamp_key(col: Column) -> Column:
     return F.unix_micros(col.cast("timestamp"))
 
 
-def _join_on(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    """Inner join on ``cols`` where a null matches a null, keeping the left's copy of each column."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c) for c in right.columns])
-    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols]
-    return left.join(renamed, cond).drop(*[f"_r_{c}" for c in cols])
-
-
 def with_chunks(df: DataFrame, group: list[str], key: Column, rows_per_chunk: int = ROWS_PER_CHUNK,
-                chunks: int = CHUNKS) -> DataFrame:
-    """Add ``_chunk``: 0 for a null key, else 1 for a small group, else a range of the key in 1..chunks+1.
+                chunks: int = CHUNKS, max_hot: int = MAX_HOT) -> DataFrame:
+    """Add ``_gk`` (the group as a struct), ``_hot`` and ``_chunk``.
 
-    The chunk rises with the key inside a group.  Only the groups above
-    ``rows_per_chunk`` rows reach the bounds table, so it holds at most
-    ``rows / rows_per_chunk`` rows.
+    A group that is not cut has ``_chunk`` 1 for all its rows.  A cut group
+    has 0 for a null key and a key range in 1..chunks+1 otherwise, rising
+    with the key.
     """
-    keyed = df.withColumn("_ck", key.cast("double"))
-    if not group:
-        # One group: its bounds are scalar subqueries, so no join is needed.
-        stats = keyed.agg(F.count(F.lit(1)).alias("n"), F.min("_ck").alias("lo"), F.max("_ck").alias("hi"))
-        n, lo, hi = (stats.select(c).scalar() for c in ("n", "lo", "hi"))
-        chunk = (F.when(F.col("_ck").isNull(), F.lit(0))
-                 .when((n <= rows_per_chunk) | (hi <= lo), F.lit(1))
-                 .otherwise(F.width_bucket(F.col("_ck"), lo, hi, F.lit(chunks))))
-        return keyed.withColumn("_chunk", chunk.cast("int")).drop("_ck")
-    bounds = (keyed.groupBy(*group)
-              .agg(F.count(F.lit(1)).alias("_gn"), F.min("_ck").alias("_lo"), F.max("_ck").alias("_hi"))
-              .where((F.col("_gn") > rows_per_chunk) & (F.col("_hi") > F.col("_lo")))
-              .drop("_gn"))
-    chunk = (F.when(F.col("_ck").isNull(), F.lit(0))
-             .when(F.col("_lo").isNull(), F.lit(1))
+    keyed = (df.withColumn("_gk", F.struct(*[F.col(g) for g in group]) if group else F.lit(0))
+             .withColumn("_ck", key.cast("double")))
+    hot = (keyed.groupBy("_gk")
+           .agg(F.count(F.lit(1)).alias("_gn"), F.min("_ck").alias("_lo"), F.max("_ck").alias("_hi"))
+           .where((F.col("_gn") > rows_per_chunk) & (F.col("_hi") > F.col("_lo")))
+           .orderBy(F.desc("_gn")).limit(max_hot).drop("_gn"))
+    chunk = (F.when(F.col("_lo").isNull(), F.lit(1))
+             .when(F.col("_ck").isNull(), F.lit(0))
              .otherwise(F.width_bucket(F.col("_ck"), F.col("_lo"), F.col("_hi"), F.lit(chunks))))
-    bounds = bounds.select(*[F.col(g).alias(f"_b_{g}") for g in group], "_lo", "_hi")
-    cond = [keyed[g].eqNullSafe(bounds[f"_b_{g}"]) for g in group]
-    return (keyed.join(bounds, cond, "left").drop(*[f"_b_{g}" for g in group])
+    return (keyed.join(F.broadcast(hot), "_gk", "left")
+            .withColumn("_hot", F.col("_lo").isNotNull())
             .withColumn("_chunk", chunk.cast("int")).drop("_ck", "_lo", "_hi"))
 
 
-def _earlier_chunks(per_chunk: DataFrame, group: list[str], measure: str, name: str) -> DataFrame:
-    """Per (group, chunk): the sum of ``measure`` over the group's earlier chunks (null when none)."""
-    earlier = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    return per_chunk.select(*group, "_chunk", F.sum(measure).over(earlier).alias(name))
+def _hot_offsets(c: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """Per chunk of a cut group: each measure over its earlier chunks and over the whole group.
+
+    Built from the cut groups only, by a partial aggregation, so it holds
+    at most ``max_hot * (chunks + 2)`` rows.  Columns ``_offset_<m>`` and
+    ``_group_<m>``.
+    """
+    per_chunk = c.where(F.col("_hot")).groupBy("_gk", "_chunk").agg(
+        *[agg.alias(f"_part_{m}") for m, agg in measures.items()])
+    earlier = Window.partitionBy("_gk").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("_gk")
+    cols = []
+    for m in measures:
+        cols += [F.sum(f"_part_{m}").over(earlier).alias(f"_offset_{m}"),
+                 F.sum(f"_part_{m}").over(whole).alias(f"_group_{m}")]
+    return per_chunk.select("_gk", "_chunk", *cols)
+
+
+def _finish(local: DataFrame, offsets: DataFrame) -> DataFrame:
+    return local.join(F.broadcast(offsets), ["_gk", "_chunk"], "left")
 
 
 def running_sum(df: DataFrame, group: list[str], key: Column, order: list[Column], value: str, name: str,
-                rows_frame: bool = False, rows_per_chunk: int = ROWS_PER_CHUNK, chunks: int = CHUNKS) -> DataFrame:
+                rows_frame: bool = False, group_sum: str | None = None, group_count: str | None = None,
+                null_count: str | None = None, rows_per_chunk: int = ROWS_PER_CHUNK, chunks: int = CHUNKS, max_hot: int = MAX_HOT) -> DataFrame:
     """Add ``name``: the sum of ``value`` from the group's first row in ``order`` up to this row.
 
     ``order`` must start with the column ``key`` is computed from.  With
     ``rows_frame`` the frame ends at this row; otherwise it takes in every
     row with the same order values (SQL's default ``RANGE`` frame).  Nulls
     are skipped; the sum is null while every value so far is null.
+    ``group_sum`` and ``group_count`` name optional whole-group sum and row
+    count columns, and ``null_count`` a running count of null values over
+    the same frame; all come out of the same pass.
     """
-    c = with_chunks(df, group, key, rows_per_chunk, chunks)
-    frame = Window.partitionBy(*group, "_chunk").orderBy(*order)
+    c = with_chunks(df, group, key, rows_per_chunk, chunks, max_hot)
+    part = Window.partitionBy("_gk", "_chunk")
+    frame = part.orderBy(*order)
     frame = (frame.rowsBetween(Window.unboundedPreceding, Window.currentRow) if rows_frame
              else frame.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     local = c.withColumn("_local", F.sum(value).over(frame))
-    offsets = _earlier_chunks(c.groupBy(*group, "_chunk").agg(F.sum(value).alias("_part")),
-                              group, "_part", "_offset")
-    total = (F.when(F.col("_local").isNull() & F.col("_offset").isNull(), F.lit(None))
-             .otherwise(F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_offset"), F.lit(0))))
-    return (_join_on(local, offsets, [*group, "_chunk"])
-            .withColumn(name, total.cast(local.schema["_local"].dataType))
-            .drop("_local", "_offset", "_chunk"))
+    if null_count:
+        local = local.withColumn("_lnull", F.count_if(F.col(value).isNull()).over(frame))
+    if group_sum:
+        local = local.withColumn("_psum", F.sum(value).over(part))
+    if group_count:
+        local = local.withColumn("_pcnt", F.count(F.lit(1)).over(part))
+    offsets = _hot_offsets(c, {"s": F.sum(value), "n": F.count(F.lit(1)),
+                               "z": F.count_if(F.col(value).isNull())})
+    out = _finish(local, offsets.drop("_offset_n", "_group_z"))
+    dtype = local.schema["_local"].dataType
+    total = (F.when(F.col("_local").isNull() & F.col("_offset_s").isNull(), F.lit(None))
+             .otherwise(F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_offset_s"), F.lit(0))))
+    out = out.withColumn(name, total.cast(dtype))
+    if group_sum:
+        out = out.withColumn(group_sum, F.when(F.col("_hot"), F.col("_group_s")).otherwise(F.col("_psum"))
+                             .cast(dtype))
+    if group_count:
+        out = out.withColumn(group_count, F.when(F.col("_hot"), F.col("_group_n")).otherwise(F.col("_pcnt"))
+                             .cast("bigint"))
+    if null_count:
+        out = out.withColumn(null_count, (F.col("_lnull") + F.coalesce(F.col("_offset_z"), F.lit(0))).cast("bigint"))
+    return out.drop("_gk", "_hot", "_chunk", "_local", "_lnull", "_psum", "_pcnt", "_offset_s", "_offset_z",
+                    "_group_s", "_group_n")
 
 
 def running_count(df: DataFrame, group: list[str], key: Column, order: list[Column], condition: Column,
-                  name: str, rows_per_chunk: int = ROWS_PER_CHUNK, chunks: int = CHUNKS) -> DataFrame:
+                  name: str, rows_per_chunk: int = ROWS_PER_CHUNK, chunks: int = CHUNKS,
+                  max_hot: int = MAX_HOT) -> DataFrame:
     """Add ``name``: rows meeting ``condition`` from the group's first row up to this one (rows frame)."""
     flagged = df.withColumn("_flag", F.when(condition, F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
-    return running_sum(flagged, group, key, order, "_flag", name, True, rows_per_chunk, chunks).drop("_flag")
+    return running_sum(flagged, group, key, order, "_flag", name, True, rows_per_chunk=rows_per_chunk,
+                       chunks=chunks, max_hot=max_hot).drop("_flag")
 
 
-def rank_in_group(df: DataFrame, group: list[str], key: Column, order: list[Column], name: str,
-                  dense_on: list[str] | None = None, rows_per_chunk: int = ROWS_PER_CHUNK,
-                  chunks: int = CHUNKS) -> DataFrame:
+def rank_in_group(df: DataFrame, group: list[str], key: Column, order: list[Column], name: str | None,
+                  dense_name: str | None = None, dense_on: list[str] | None = None,
+                  rows_per_chunk: int = ROWS_PER_CHUNK, chunks: int = CHUNKS, max_hot: int = MAX_HOT) -> DataFrame:
     """Add ``name``: ``rank()`` within the group in ``order`` (1 + rows strictly before, ties share).
 
-    With ``dense_on`` (the columns ``order`` sorts by) it is ``dense_rank()``
-    instead: 1 + distinct values strictly before.  ``key`` must rise with
-    ``order`` and keep nulls where ``order`` puts them first: for
-    ``desc_nulls_first(v)`` pass ``-v``.  An empty ``group`` ranks the whole
-    frame, still spread over the chunks.
+    ``dense_name`` adds ``dense_rank()`` in the same pass (1 + distinct
+    values strictly before); ``dense_on`` lists the columns ``order`` sorts
+    by.  ``key`` must rise with ``order`` and keep nulls where ``order``
+    puts them first: for ``desc_nulls_first(v)`` pass ``-v``.  An empty
+    ``group`` ranks the whole frame, still spread over the chunks.
     """
-    c = with_chunks(df, group, key, rows_per_chunk, chunks)
-    within = Window.partitionBy(*group, "_chunk").orderBy(*order)
-    if dense_on:
-        local = c.withColumn("_local", F.dense_rank().over(within))
-        before = F.count_distinct(F.struct(*dense_on))
-    else:
-        local = c.withColumn("_local", F.rank().over(within))
-        before = F.count(F.lit(1))
-    offsets = _earlier_chunks(c.groupBy(*group, "_chunk").agg(before.alias("_rows")), group, "_rows", "_offset")
-    return (_join_on(local, offsets, [*group, "_chunk"])
-            .withColumn(name, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int"))
-            .drop("_local", "_offset", "_chunk"))
+    c = with_chunks(df, group, key, rows_per_chunk, chunks, max_hot)
+    within = Window.partitionBy("_gk", "_chunk").orderBy(*order)
+    local, measures, outputs = c, {}, []
+    if name:
+        local = local.withColumn("_local_r", F.rank().over(within))
+        measures["r"] = F.count(F.lit(1))
+        outputs.append((name, "r"))
+    if dense_name:
+        local = local.withColumn("_local_d", F.dense_rank().over(within))
+        measures["d"] = F.count_distinct(F.struct(*dense_on))
+        outputs.append((dense_name, "d"))
+    offsets = _hot_offsets(c, measures)
+    out = _finish(local, offsets.select("_gk", "_chunk", *[f"_offset_{m}" for m in measures]))
+    for col, m in outputs:
+        out = out.withColumn(col, (F.col(f"_local_{m}") + F.coalesce(F.col(f"_offset_{m}"), F.lit(0))).cast("int"))
+    return out.drop("_gk", "_hot", "_chunk", *[f"_local_{m}" for m in measures], *[f"_offset_{m}" for m in measures])
 
 
 def top_ties(df: DataFrame, measure: str, nulls_first: bool = False) -> DataFrame:
@@ -137,13 +170,3 @@ def top_ties(df: DataFrame, measure: str, nulls_first: bool = False) -> DataFram
         nulls = df.agg(F.count_if(F.col(measure).isNull())).scalar()
         best = F.when(nulls > 0, F.col(measure).isNull()).otherwise(F.coalesce(best, F.lit(False)))
     return df.where(best)
-
-
-def with_group_totals(df: DataFrame, group: list[str], **aggs: Column) -> DataFrame:
-    """Add whole-group aggregates (``name=aggregate``) by a partial aggregation joined back.
-
-    The aggregation combines map-side, so a large group never meets in one
-    task; the join back splits a skewed group under adaptive execution.
-    """
-    totals = df.groupBy(*group).agg(*[agg.alias(name) for name, agg in aggs.items()])
-    return _join_on(df, totals, group)

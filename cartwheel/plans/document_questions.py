@@ -157,11 +157,10 @@ def running_spend_from(orders: DataFrame, users: DataFrame, min_orders: int = 2)
                  F.col("discounted_total").alias("order_value"))
          .join(u, "user_id"))
     cents = lambda c: (c * 100).cast("decimal(38,0)")
-    j = (G.with_group_totals(v, ["user_id"], _n=F.count(F.lit(1)), _total=F.sum("order_value"))
-         .where(F.col("_n") >= min_orders))
     key, fold = G.timestamp_key(F.col("created_at")), [F.col("created_at"), F.col("order_id")]
-    j = G.running_count(j, ["user_id"], key, fold, F.col("order_value").isNull(), "_nulls")
-    j = G.running_sum(j, ["user_id"], key, fold, "order_value", "_run", rows_frame=True)
+    j = G.running_sum(v, ["user_id"], key, fold, "order_value", "_run", rows_frame=True,
+                      group_sum="_total", group_count="_n", null_count="_nulls")
+    j = j.where(F.col("_n") >= min_orders)
     pct = F.when(F.col("_total") != 0,
                  (cents(F.col("order_value")) * 100).cast("double") / cents(F.col("_total")).cast("double"))
     return (j.select("first_name", "last_name", F.col("user_source_id").alias("user_id"), "order_id",

@@ -60,9 +60,13 @@ def test_running_count_and_totals(spark):
     w = Window.partitionBy("user_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = df.withColumn("nulls", F.count_if(F.col("order_value").isNull()).over(w))
     assert rows_of(got.select(*want.columns)) == rows_of(want)
-    totals = G.with_group_totals(df, ["user_id"], n=F.count(F.lit(1)))
-    want = df.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
-    assert rows_of(totals.select(*want.columns)) == rows_of(want)
+    got = G.running_sum(df, ["user_id"], key, order, "order_value", "run", rows_frame=True,
+                        group_sum="total", group_count="n", null_count="nulls", rows_per_chunk=50, chunks=16)
+    per_user = Window.partitionBy("user_id")
+    want = (df.withColumn("run", F.sum("order_value").over(w)).withColumn("total", F.sum("order_value").over(per_user))
+            .withColumn("n", F.count(F.lit(1)).over(per_user))
+            .withColumn("nulls", F.count_if(F.col("order_value").isNull()).over(w)))
+    assert rows_of(got.select(*want.columns)) == rows_of(want)
 
 
 def test_large_group_is_split(spark):
@@ -70,14 +74,16 @@ def test_large_group_is_split(spark):
     chunks = G.with_chunks(df, ["user_id"], G.timestamp_key(F.col("created_at")), rows_per_chunk=50, chunks=16)
     per = {r["user_id"]: r["c"] for r in chunks.groupBy("user_id").agg(F.count_distinct("_chunk").alias("c")).collect()}
     assert per[1] > 8
-    assert all(c <= 2 for u, c in per.items() if u != 1)
+    assert all(c == 1 for u, c in per.items() if u != 1)
+    capped = G.with_chunks(df, ["user_id"], G.timestamp_key(F.col("created_at")), rows_per_chunk=5, chunks=16,
+                           max_hot=2)
+    assert capped.where("_hot").select("user_id").distinct().count() == 2
 
 
 def test_whole_frame_rank_and_dense_rank(spark):
     df = _orders(spark)
     order = [F.desc_nulls_first("order_value")]
-    got = G.rank_in_group(df, [], -F.col("order_value"), order, "r", rows_per_chunk=50, chunks=16)
-    got = G.rank_in_group(got, [], -F.col("order_value"), order, "d", dense_on=["order_value"],
+    got = G.rank_in_group(df, [], -F.col("order_value"), order, "r", "d", dense_on=["order_value"],
                           rows_per_chunk=50, chunks=16)
     w = Window.orderBy(*order)
     want = df.withColumn("r", F.rank().over(w)).withColumn("d", F.dense_rank().over(w))

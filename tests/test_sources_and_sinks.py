@@ -150,6 +150,12 @@ def test_migration_resumes_after_a_stop(spark, scratch):
     assert store.table_path(pending, "users") == first_users
     for name in load.COLLECTIONS:
         assert store.read(name).count() == built[name].count()
+    from cartwheel import schemas
+    from cartwheel.sources.collections import read_collection
+
+    orders = read_collection(spark, scratch, "orders")
+    assert orders.schema == schemas.collection_schema("orders")
+    assert orders.count() == built["orders"].count()
     again = load.migrate_documents_into(spark, root, scratch)
     assert again != pending
     assert rows_of(store.read("orders")) == rows_of(store.read("orders", pending))
