@@ -92,3 +92,20 @@ def apply_column_defaults(batch: DataFrame, table: str, as_of: dt.datetime) -> D
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return batch.select(*cols)
+
+
+def merge_into_store(store, name: str, merge) -> DataFrame:
+    """Merge into table ``name`` of a snapshot store as a new published version; return it read back.
+
+    ``merge`` maps the stored table (None when the store has none) to the
+    merged table.  The result is written as a new version beside the one it
+    was read from, never over it, and only then published, so a failure
+    leaves the stored table as it was.  Example::
+
+        merge_into_store(store, "orders", lambda stored: insert_if_absent(stored, batch, "id"))
+    """
+    merged = merge(store.read(name))
+    version = store.new_version()
+    store.write(version, name, merged)
+    store.publish(version)
+    return store.read(name, version)
