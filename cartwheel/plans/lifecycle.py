@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from cartwheel.operators import feeds
 from cartwheel.operators import lifecycle as L
 from cartwheel.operators import sampling as S
+from cartwheel.session import fresh_run_dir
+from cartwheel.sinks.snapshots import SnapshotStore
 from cartwheel.sources.tables import ShopTables
 
 SEED = 42
@@ -41,10 +43,19 @@ def derive_order_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def derive_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Orders from a repeatable 70% sample of carts whose owners have an address."""
+    """Orders from a repeatable 70% sample of carts whose owners have an address.
+
+    The orders and their order items are written together as one published
+    version of a fresh store, so a reader never sees orders without their
+    lines; the orders are returned as written.
+    """
     t = ShopTables(spark, root)
-    orders, _ = L.derive_orders(t.cart_feed, t.addresses, t.product_feed, AS_OF, 0.7, SEED)
-    return orders
+    orders, items = L.derive_orders(t.cart_feed, t.addresses, t.product_feed, AS_OF, 0.7, SEED)
+    store = SnapshotStore(spark, fresh_run_dir(spark, "derived-orders"))
+    version = store.new_version()
+    store.write_all(version, {"orders": orders, "order_items": items}, [["orders"], ["order_items"]])
+    store.publish(version)
+    return store.read("orders", version)
 
 
 def derive_payments(spark: SparkSession, root: str) -> DataFrame:
