@@ -175,3 +175,66 @@ def test_sketches_merge_across_batches(spark):
     whole = sketches.monthly_buyer_sketches(orders).select(
         "month", F.hll_sketch_estimate("buyers_sketch").alias("b"))
     assert sorted(merged.collect()) == sorted(whole.collect())
+
+
+EARLIEST_CARTS_SQL = """
+WITH c AS (SELECT id, arg_min(products, fetched_at) AS products FROM cart_feed GROUP BY id)
+SELECT c.id AS cart_id, CAST(g.i - 1 AS INTEGER) AS position, c.products[g.i].id AS product_id,
+       c.products[g.i].quantity AS quantity
+FROM c, LATERAL (SELECT unnest(range(1, len(c.products) + 1)) AS i) g
+"""
+
+REVIEWS_SQL = """
+WITH p AS (SELECT id, arg_min(reviews, fetched_at) AS reviews FROM product_feed GROUP BY id),
+r AS (SELECT p.id AS product_id, CAST(g.i - 1 AS INTEGER) AS position, p.reviews[g.i] AS e
+      FROM p, LATERAL (SELECT unnest(range(1, coalesce(len(p.reviews), 0) + 1)) AS i) g),
+owner AS (SELECT email, max(id) AS uid FROM shop_users WHERE email IS NOT NULL GROUP BY email)
+SELECT product_id, position, e.rating AS rating, e.comment AS comment,
+       CASE WHEN regexp_full_match(e.date, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}\\.\\d{3}Z')
+            THEN try_cast(replace(replace(e.date, 'T', ' '), 'Z', '') AS TIMESTAMP) END AS review_date,
+       o.uid IS NOT NULL AS matched, o.uid AS owner
+FROM r LEFT JOIN owner o ON o.email = e.reviewerEmail
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_cart_feed_lines(spark, folder):
+    root = _root(folder)
+    lines = ingest.ingest_cart_feed(spark, root)
+    assert lines.columns == ["id", "cart_id", "position", "product_id", "quantity"]
+    assert lines.select("id").distinct().count() == lines.count()
+    assert_same(lines.select("cart_id", "position", "product_id", "quantity"), duck_views(root), EARLIEST_CARTS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_product_reviews(spark, folder):
+    root = _root(folder)
+    got = ingest.ingest_product_reviews(spark, root)
+    assert got.select("id").distinct().count() == got.count()
+    con = duck_views(root)
+    real = {r[0] for r in con.execute(
+        "SELECT id FROM shop_users WHERE first_name IS DISTINCT FROM 'Unknown'").fetchall()}
+    chosen = {(r.product_id, r.position): r.user_id for r in got.collect()}
+    want = con.execute(REVIEWS_SQL).fetchall()
+    for product_id, position, _, _, _, matched, owner in want:
+        user = chosen[(product_id, position)]
+        assert user == owner if matched else user in real
+    assert_same(got.select("product_id", "position", "rating", "comment", "review_date", "matched"), con,
+                REVIEWS_SQL.replace(", o.uid AS owner", ""))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_product_documents_embed_every_child(spark, folder):
+    from cartwheel.operators import documents as D
+    from cartwheel.sources.tables import ShopTables
+
+    root = _root(folder)
+    docs = D.docs_products(ShopTables(spark, root))
+    got = docs.select("source_id", F.size("reviews").alias("r"), F.size("inventory").alias("i"),
+                      F.length("_id").alias("n"))
+    assert_same(got, duck_views(root), """
+        WITH p AS (SELECT id, arg_min(reviews, fetched_at) AS reviews FROM product_feed GROUP BY id),
+        inv AS (SELECT product_id, count(*) AS c FROM inventory GROUP BY product_id)
+        SELECT p.id AS source_id, CAST(coalesce(len(p.reviews), 0) AS INTEGER) AS r,
+               CAST(coalesce(inv.c, 0) AS INTEGER) AS i, 24 AS n
+        FROM p LEFT JOIN inv ON inv.product_id = p.id""")
