@@ -11,6 +11,7 @@ new one, never a mixture.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,11 +168,19 @@ def create_table_catalog(spark: SparkSession, root: str) -> DataFrame:
     first = set(declare_tables(spark, namespace, location))
     second = set(declare_tables(spark, namespace, location))
     tables = loaded_tables(ShopTables(spark, root))
+
+    def insert(name: str) -> None:
+        tables[name].select(*schemas.loaded_schema(name).fieldNames()).write.insertInto(f"{namespace}.{name}")
+
+    # Parents before children; the tables of one wave are inserted by concurrent jobs.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        for wave in load_waves(schemas.LOAD_ORDER, schemas.LOADED_FOREIGN_KEYS):
+            for done in [pool.submit(insert, name) for name in wave]:
+                done.result()
     parts = []
     for name in schemas.LOAD_ORDER:
         qualified = f"{namespace}.{name}"
         columns = schemas.loaded_schema(name).fieldNames()
-        tables[name].select(*columns).write.insertInto(qualified)
         parts.append(spark.table(qualified).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.lit(len(columns)).alias("columns"),
             F.lit(name in first).alias("created_first"), F.lit(name in second).alias("created_again"),
