@@ -16,7 +16,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
     Timestamps are wall-clock ``timestamp_ntz`` values, so the session runs
     in UTC; adaptive execution coalesces small shuffles and splits skewed
-    partitions at run time.
+    partitions at run time.  Streaming state (the ids of every event seen)
+    lives in RocksDB, so it can outgrow executor memory.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -29,6 +30,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
