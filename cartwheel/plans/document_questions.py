@@ -22,7 +22,7 @@ from cartwheel.sources.tables import ShopTables
 
 
 def _not_placeholder(first_name):
-    """Mongo-style ``$ne``: a null first name is kept."""
+    """Not-equal that keeps nulls, as document filters compare: a null first name is kept."""
     return ~F.coalesce(first_name == PLACEHOLDER_FIRST_NAME, F.lit(False))
 
 
