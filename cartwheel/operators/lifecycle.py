@@ -78,9 +78,18 @@ def derive_orders(cart_feed: DataFrame, addresses: DataFrame, product_feed: Data
         F.bround(total * (F.lit(Decimal("1")) - discount), 2).cast("decimal(20,2)").alias("discounted_total"),
         weighted_choice(uniform(seed, "order-status", F.col("id")), ORDER_STATUS_WEIGHTS).alias("status"),
         created.alias("created_at"))
-    order_lines = lines.join(orders.select(F.col("id").alias("cart_id")), "cart_id", "left_semi").select(
+    return orders, lines_of_orders(orders, lines)
+
+
+def lines_of_orders(orders: DataFrame, priced_lines: DataFrame) -> DataFrame:
+    """The priced cart lines of the carts that became ``orders`` (an order's id is its cart's id)."""
+    return priced_lines.join(orders.select(F.col("cart_id")), "cart_id", "left_semi").select(
         F.col("cart_id").alias("order_id"), "position", "product_id", "quantity", "price")
-    return orders, order_lines
+
+
+def priced_cart_lines(cart_feed: DataFrame, product_feed: DataFrame) -> DataFrame:
+    """Every line of each first-pulled cart, priced from the catalogue."""
+    return price_lines(feeds.cart_lines(feeds.carts(cart_feed)), feeds.catalogue(product_feed))
 
 
 def _uuid_text(seed: int, tag: str, key: Column) -> Column:

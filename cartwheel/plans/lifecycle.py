@@ -50,12 +50,16 @@ def derive_orders(spark: SparkSession, root: str) -> DataFrame:
     lines; the orders are returned as written.
     """
     t = ShopTables(spark, root)
-    orders, items = L.derive_orders(t.cart_feed, t.addresses, t.product_feed, AS_OF, 0.7, SEED)
+    orders, _ = L.derive_orders(t.cart_feed, t.addresses, t.product_feed, AS_OF, 0.7, SEED)
     store = SnapshotStore(spark, fresh_run_dir(spark, "derived-orders"))
     version = store.new_version()
-    store.write_all(version, {"orders": orders, "order_items": items}, [["orders"], ["order_items"]])
+    store.write(version, "orders", orders)
+    written = store.read("orders", version)
+    # The lines follow the written orders, so the sample is not drawn a second time.
+    store.write(version, "order_items",
+                L.lines_of_orders(written, L.priced_cart_lines(t.cart_feed, t.product_feed)))
     store.publish(version)
-    return store.read("orders", version)
+    return written
 
 
 def derive_payments(spark: SparkSession, root: str) -> DataFrame:
