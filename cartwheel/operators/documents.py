@@ -44,7 +44,7 @@ def review_rows(t: ShopTables, seed: int = 42) -> DataFrame:
 
 def docs_products(t: ShopTables, seed: int = 42) -> DataFrame:
     """Products (first pull) embedding their reviews in array order and stock per warehouse."""
-    cat = feeds.catalogue(t.product_feed).select(*_ids("products"), "title", "price", "id")
+    cat = feeds.catalogue(t.product_feed, ["title", "price"]).select(*_ids("products"), "title", "price", "id")
     reviews = review_rows(t, seed)
     with_reviews = embed_many(
         cat, "id", reviews, "product_id", "reviews", [F.col("position")],
@@ -66,11 +66,11 @@ def docs_users(users: DataFrame, addresses: DataFrame) -> DataFrame:
 
 def docs_carts(t: ShopTables, as_of: dt.datetime) -> DataFrame:
     """Carts (first pull) embedding the lines of known products with the catalogue's title and price."""
-    carts = feeds.carts(t.cart_feed)
+    carts = feeds.carts(t.cart_feed, ["userId", "products"])
     base = remap_keys(carts.select(*_ids("carts"), "id", F.col("userId").alias("user_id")),
                       "user_id", "users", t.shop_users)
     base = base.withColumn("updated_at", F.lit(as_of).cast("timestamp_ntz"))
-    cat = feeds.catalogue(t.product_feed).select(F.col("id").alias("product_id"),
+    cat = feeds.catalogue(t.product_feed, ["title", "price"]).select(F.col("id").alias("product_id"),
                                                 F.col("title").alias("cat_title"),
                                                 F.col("price").alias("cat_price"))
     lines = feeds.cart_lines(carts).join(cat, "product_id")
@@ -107,7 +107,7 @@ def docs_orders(t: ShopTables, items: bool = True, payment: bool = True, shipmen
 
     indexed = None
     if items or shipment:
-        known = feeds.catalogue(t.product_feed).select(F.col("id").alias("product_id"), F.col("title"))
+        known = feeds.catalogue(t.product_feed, ["title"]).select(F.col("id").alias("product_id"), F.col("title"))
         sold = t.order_items.join(known, "product_id")
         indexed = positional_index(sold, "order_id", [F.col("id")], "order_item_index")
     if items:

@@ -15,24 +15,27 @@ from pyspark.sql import functions as F
 from cartwheel.functions.dates import parse_iso_instant
 
 
-def earliest_records(feed: DataFrame, key: str = "id", order: str = "fetched_at") -> DataFrame:
+def earliest_records(feed: DataFrame, key: str = "id", order: str = "fetched_at",
+                     columns: list[str] | None = None) -> DataFrame:
     """One row per ``key``: the record with the smallest ``order`` value.
 
     Rows equal in key and order are copies, so any of them may be kept.
+    ``columns`` names the fields to carry (all by default): a job that needs
+    only a price should not read and shuffle every nested review.
     """
-    others = [c for c in feed.columns if c != key]
+    others = [c for c in (columns or feed.columns) if c != key]
     picked = feed.groupBy(key).agg(F.min_by(F.struct(*others), F.col(order)).alias("_r"))
     return picked.select(key, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
-def catalogue(product_feed: DataFrame) -> DataFrame:
-    """Products as first pulled: id, fetched_at, title, price, reviews."""
-    return earliest_records(product_feed)
+def catalogue(product_feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Products as first pulled: id and ``columns`` (default fetched_at, title, price, reviews)."""
+    return earliest_records(product_feed, columns=columns)
 
 
-def carts(cart_feed: DataFrame) -> DataFrame:
-    """Carts as first pulled: id, fetched_at, userId, products."""
-    return earliest_records(cart_feed)
+def carts(cart_feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Carts as first pulled: id and ``columns`` (default fetched_at, userId, products)."""
+    return earliest_records(cart_feed, columns=columns)
 
 
 def cart_lines(cart_records: DataFrame) -> DataFrame:

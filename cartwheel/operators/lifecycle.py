@@ -44,8 +44,8 @@ def price_lines(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def derive_order_items(cart_feed: DataFrame, product_feed: DataFrame) -> DataFrame:
     """cart_id, position, product_id, quantity, price for every line of each first-pulled cart."""
-    lines = feeds.cart_lines(feeds.carts(cart_feed))
-    return price_lines(lines, feeds.catalogue(product_feed)).select(
+    lines = feeds.cart_lines(feeds.carts(cart_feed, ["userId", "products"]))
+    return price_lines(lines, feeds.catalogue(product_feed, ["price"])).select(
         "cart_id", "position", "product_id", "quantity", "price")
 
 
@@ -57,13 +57,13 @@ def derive_orders(cart_feed: DataFrame, addresses: DataFrame, product_feed: Data
     so fewer than ``fraction`` of the carts may become orders.  Returns
     ``(orders, order_lines)``; both are meant to be written together.
     """
-    carts = feeds.carts(cart_feed)
+    carts = feeds.carts(cart_feed, ["userId", "products"])
     sampled = sample_exact_fraction(carts, "id", fraction, seed, "cart-sample")
     chosen = carts.join(sampled, "id", "left_semi")
     address = sample_per_key(addresses, "user_id", "id", 1, seed, "delivery-address").select(
         F.col("user_id").alias("userId"), F.col("id").alias("delivery_address_id"))
     headers = chosen.select("id", "userId").join(address, "userId")
-    lines = price_lines(feeds.cart_lines(chosen), feeds.catalogue(product_feed))
+    lines = price_lines(feeds.cart_lines(chosen), feeds.catalogue(product_feed, ["price"]))
     totals = lines.groupBy(F.col("cart_id").alias("id")).agg(
         F.sum(F.col("price") * F.col("quantity")).alias("_total"))
     discount = (F.lit(Decimal("0.05")) + uniform_int(seed, "discount", 0, 2000, F.col("id")).cast("decimal(10,0)")
@@ -89,7 +89,8 @@ def lines_of_orders(orders: DataFrame, priced_lines: DataFrame) -> DataFrame:
 
 def priced_cart_lines(cart_feed: DataFrame, product_feed: DataFrame) -> DataFrame:
     """Every line of each first-pulled cart, priced from the catalogue."""
-    return price_lines(feeds.cart_lines(feeds.carts(cart_feed)), feeds.catalogue(product_feed))
+    lines = feeds.cart_lines(feeds.carts(cart_feed, ["userId", "products"]))
+    return price_lines(lines, feeds.catalogue(product_feed, ["price"]))
 
 
 def _uuid_text(seed: int, tag: str, key: Column) -> Column:

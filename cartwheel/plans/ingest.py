@@ -30,7 +30,7 @@ def serial_ids(df: DataFrame, key_cols: list[str], start_after: int | F.Column =
 
 def product_candidates(product_feed: DataFrame) -> DataFrame:
     """products rows: one per feed id, first pull wins; title and price exactly as sent."""
-    return feeds.catalogue(product_feed).select("id", "title", "price")
+    return feeds.catalogue(product_feed, ["title", "price"]).select("id", "title", "price")
 
 
 def review_candidates(t: ShopTables, seed: int = 42, stored_max_id: int = 0) -> DataFrame:
@@ -42,13 +42,13 @@ def review_candidates(t: ShopTables, seed: int = 42, stored_max_id: int = 0) ->
 
 def cart_candidates(cart_feed: DataFrame, as_of: dt.datetime) -> DataFrame:
     """carts rows: one per distinct cart id (first pull), stamped with the load time."""
-    return feeds.carts(cart_feed).select(
+    return feeds.carts(cart_feed, ["userId"]).select(
         "id", F.col("userId").alias("user_id"), F.lit(as_of).cast("timestamp_ntz").alias("updated_at"))
 
 
 def cart_line_candidates(cart_feed: DataFrame, stored_max_id: int = 0) -> DataFrame:
     """cart_items rows: one per element of each cart's first-pulled products array."""
-    lines = feeds.cart_lines(feeds.carts(cart_feed)).select("cart_id", "position", "product_id", "quantity")
+    lines = feeds.cart_lines(feeds.carts(cart_feed, ["userId", "products"])).select("cart_id", "position", "product_id", "quantity")
     return serial_ids(lines, ["cart_id", "position"], stored_max_id).select(
         "id", "cart_id", "position", "product_id", "quantity")
 

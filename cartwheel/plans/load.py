@@ -40,7 +40,7 @@ def normalized_batch(t: ShopTables) -> dict[str, DataFrame]:
     """The landed tables as one batch, with both feeds normalised as their ingest jobs store them."""
     tables = {name: t.table(name) for name in Q.LANDED_KEYED_TABLES}
     tables["product_feed"] = ingest.product_candidates(t.product_feed)
-    tables["cart_feed"] = feeds.carts(t.cart_feed).select("id", F.col("userId").alias("user_id"))
+    tables["cart_feed"] = feeds.carts(t.cart_feed, ["userId"]).select("id", F.col("userId").alias("user_id"))
     return tables
 
 
