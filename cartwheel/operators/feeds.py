@@ -33,6 +33,18 @@ def catalogue(product_feed: DataFrame, columns: list[str] | None = None) -> Data
     return earliest_records(product_feed, columns=columns)
 
 
+def rated_catalogue(product_feed: DataFrame) -> DataFrame:
+    """Products as first pulled with only the ratings of their reviews: id, title, price, reviews.
+
+    Review text is dropped before the pick, so questions about ratings never
+    shuffle comments.
+    """
+    slim = product_feed.select(
+        "id", "fetched_at", "title", "price",
+        F.transform("reviews", lambda r: F.struct(r["rating"].alias("rating"))).alias("reviews"))
+    return earliest_records(slim, columns=["title", "price", "reviews"])
+
+
 def carts(cart_feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Carts as first pulled: id and ``columns`` (default fetched_at, userId, products)."""
     return earliest_records(cart_feed, columns=columns)
