@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -59,10 +59,5 @@ def shared_work_dir(spark: SparkSession) -> str:
 
 
 def fresh_run_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique sub-folder of the shared work folder for one run of a job."""
-    import uuid
-
-    path = f"{shared_work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder, under the shared work folder, for one run of a job; Spark's writers create it."""
+    return f"{shared_work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
