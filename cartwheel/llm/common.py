@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ from cartwheel.session import fresh_run_dir
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Largest table that is sent to every executor, in rows; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 200_000
+#: Texts that Python holds at once.
+TEXTS_AT_ONCE = 256
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,6 +47,29 @@ def fold(key: Column, folds: int = 5) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def with_columns_of_text(docs: DataFrame, added: dict[str, str], compute: Callable[[list[str | None]], list[tuple]]) -> DataFrame:
+    """Add columns that Python computes from the column ``text``, a batch of rows at a time.
+
+    ``added`` maps names to SQL types (``string``, ``double`` or
+    ``bigint``); ``compute`` returns one tuple of their values per text.  A
+    column of ``docs`` is never overwritten: a clash of names is an error.
+    """
+    if clash := sorted(set(added) & set(docs.columns)):
+        raise ValueError(f"columns would be overwritten: {clash}")
+    at, names = docs.columns.index("text"), [*docs.columns, *added]
+    kinds = [{"string": pa.string(), "double": pa.float64(), "bigint": pa.int64()}[t] for t in added.values()]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(k, TEXTS_AT_ONCE)
+                values = zip(*compute(part.column(at).to_pylist()))
+                yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, values, kinds)], names=names)
+
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema] + [f"`{n}` {t}" for n, t in added.items()]
+    return docs.mapInArrow(run, ", ".join(fields))
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """The smallest id reachable from each linked id: columns ``node`` and ``root``, one row per linked id.
 

@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import read_table
+from cartwheel.llm.common import fold, read_table
+from cartwheel.llm.language import fit_languages, identify_language
 from cartwheel.llm.packing import pack_documents
 from cartwheel.llm.sharding import shuffle_into_shards
+from cartwheel.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 
 def vocabulary() -> str:
@@ -30,3 +32,24 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     return shuffle_into_shards(sized, 8).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of those whose language is known."""
+    docs = read_table(spark, root, "documents")
+    model = fit_languages(docs.where(fold(F.col("doc_id")) != 0))
+    return identify_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> ToxicityModel:
+    """A model learnt from the labels of four fifths of ``docs``; a document with several labels is toxic if one says so."""
+    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return fit_toxicity(docs.where(fold(F.col("doc_id")) != 0).select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return score_toxicity(docs, toxicity_model(spark, docs, root)).select(
+        "doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
