@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import fold, read_table
+from cartwheel.llm.extraction import extract_main_text
 from cartwheel.llm.language import fit_languages, identify_language
 from cartwheel.llm.packing import pack_documents
 from cartwheel.llm.sharding import shuffle_into_shards
@@ -53,3 +54,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return score_toxicity(docs, toxicity_model(spark, docs, root)).select(
         "doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_main_text(read_table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("bigint"))
