@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm.common import fold, read_table
 from cartwheel.llm.extraction import extract_main_text
 from cartwheel.llm.language import fit_languages, identify_language
+from cartwheel.llm.lm_scoring import fit_scorer, score_texts
 from cartwheel.llm.packing import pack_documents
 from cartwheel.llm.sharding import shuffle_into_shards
 from cartwheel.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -59,3 +60,12 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The article text of every web page."""
     return extract_main_text(read_table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is under a language model learnt from four fifths of them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    scorer = fit_scorer(docs.where(fold(F.col("doc_id")) != 1))
+    return score_texts(docs, scorer).select(
+        "doc_id", (fold(F.col("doc_id")) == 1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(scorer.model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
