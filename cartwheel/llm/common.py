@@ -42,6 +42,15 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once per row however often it is used.
+
+    A plain column may be copied by the optimiser into every place that
+    names it, even into the body of a loop over an array.
+    """
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def fold(key: Column, folds: int = 5) -> Column:
     """A repeatable fold in ``[0, folds)`` from the CRC-32 of the key written as text; a null key counts as empty."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds

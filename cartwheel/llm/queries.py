@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import fold, read_table
+from cartwheel.llm.decontamination import find_contamination
 from cartwheel.llm.extraction import extract_main_text
 from cartwheel.llm.language import fit_languages, identify_language
 from cartwheel.llm.lm_scoring import fit_scorer, score_texts
@@ -69,3 +70,11 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     return score_texts(docs, scorer).select(
         "doc_id", (fold(F.col("doc_id")) == 1).alias("held_out"), "n_tokens", "n_known",
         F.lit(scorer.model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents repeat passages of the benchmark, and how much of them does."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = find_contamination(docs, read_table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
