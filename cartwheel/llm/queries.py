@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import fold, read_table
@@ -13,6 +13,7 @@ from cartwheel.llm.extraction import extract_main_text
 from cartwheel.llm.language import fit_languages, identify_language
 from cartwheel.llm.lm_scoring import fit_scorer, score_texts
 from cartwheel.llm.packing import pack_documents
+from cartwheel.llm.secret_scan import BASE_RULES, scan_secrets
 from cartwheel.llm.sharding import shuffle_into_shards
 from cartwheel.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
@@ -78,3 +79,15 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     found = find_contamination(docs, read_table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
                         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where credentials stand in every document."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    base = F.filter("secrets", lambda s: s["rank"] < len(BASE_RULES))
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, r.kind))).cast("bigint").alias(f"n_{r.kind}") for r in BASE_RULES]
+    found = scan_secrets(read_table(spark, root, "documents").select("doc_id", "text")).select("doc_id", "secrets")
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
