@@ -13,6 +13,7 @@ from cartwheel.llm.extraction import extract_main_text
 from cartwheel.llm.language import fit_languages, identify_language
 from cartwheel.llm.lm_scoring import fit_scorer, score_texts
 from cartwheel.llm.packing import pack_documents
+from cartwheel.llm.prob_minhash import near_duplicates
 from cartwheel.llm.secret_scan import BASE_RULES, scan_secrets
 from cartwheel.llm.sharding import shuffle_into_shards
 from cartwheel.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -91,3 +92,9 @@ def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, r.kind))).cast("bigint").alias(f"n_{r.kind}") for r in BASE_RULES]
     found = scan_secrets(read_table(spark, root, "documents").select("doc_id", "text")).select("doc_id", "secrets")
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates each document belongs to, and which one of each group to keep."""
+    found = near_duplicates(read_table(spark, root, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("group_id"))
