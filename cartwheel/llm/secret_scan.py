@@ -156,3 +156,22 @@ def scan_secrets(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     parts = [spans_of(text, r, n) if r.kind not in queries else F.when(F.array_contains(found, r.kind), spans_of(text, r, n)).otherwise(nothing)
              for n, r in enumerate(rules)]
     return keyed.withColumn("secrets", F.array_sort(F.concat(*parts))).select(*docs.columns, "secrets")
+
+
+def mask_secrets(docs: DataFrame, rules: list[Rule] = RULES, mark: str = "[secret]") -> DataFrame:
+    """The same rows with every found span of ``text`` replaced by ``mark``; spans that overlap share one.
+
+    A column ``n_chars`` follows the new text.
+    """
+    text, spans = F.col("text"), F.col("secrets")
+    apart = F.aggregate(  # spans come by start: what begins inside the stretch before it is swallowed by it
+        spans, F.struct(F.lit("").alias("out"), F.lit(0).alias("upto")),
+        lambda done, s: F.struct(
+            F.when(s["start"] >= done["upto"], F.concat(done["out"], F.substring(text, done["upto"] + 1, s["start"] - done["upto"]), F.lit(mark)))
+            .otherwise(done["out"]).alias("out"),
+            F.greatest(done["upto"], s["end"]).alias("upto")),
+        lambda done: F.concat(done["out"], F.substring(text, done["upto"] + 1, F.char_length(text))))
+    masked = scan_secrets(docs, rules).withColumn("text", F.when(F.size(spans) > 0, apart).otherwise(text))
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.when(F.size(spans) > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return masked.select(*docs.columns)
