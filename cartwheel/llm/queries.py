@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import fold, read_table
+from cartwheel.llm.cover_tree import link_vectors
 from cartwheel.llm.decontamination import find_contamination
 from cartwheel.llm.extraction import extract_main_text
 from cartwheel.llm.language import fit_languages, identify_language
@@ -98,3 +99,9 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates each document belongs to, and which one of each group to keep."""
     found = near_duplicates(read_table(spark, root, "documents"))
     return found.withColumn("kept", F.col("doc_id") == F.col("group_id"))
+
+
+def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Which embeddings are near copies of each other, and which one of each component to keep."""
+    found = link_vectors(read_table(spark, root, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
