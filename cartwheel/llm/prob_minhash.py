@@ -7,7 +7,7 @@ run stops once its next dart would be later than all places' first ones.  Two
 texts agree in a place with the probability Jaccard similarity of their runs.
 
 Texts that agree in all places of a band share a bucket.  Linking every text
-of a bucket with one centre, another one in each band, connects a group of
+of a bucket with one centre, one of a few over all bands, connects a group of
 near copies with few links.  Buckets that still hold unconnected texts are
 compared signature by signature in blocks.  A link counts only if the two
 texts' sets of runs have a Jaccard similarity of at least ``SIMILARITY``.
@@ -33,6 +33,8 @@ BANDS, BAND_PLACES = 25, 5
 PLACES = BANDS * BAND_PLACES
 #: Signatures that agree less than this are not worth verifying: four standard deviations below the threshold.
 LIKELY = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / PLACES) ** 0.5
+#: Orders in which a bucket's centre is chosen; a group of near copies gets about as many centres.
+CENTRES = 3
 BLOCK = 1_024
 TILE_ROWS = 20_000
 
@@ -164,9 +166,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = staged(sign(docs), "signatures")
     same = signed.groupBy("same").agg(F.min("doc_id").alias("id"))
     kinds = staged(signed.join(same, "same").where("doc_id = id").dropDuplicates(["id"]).select("id", "runs", "bands", "signature"), "distinct-texts")
-    members = kinds.select("id", F.posexplode("bands").alias("band", "value")).select(F.xxhash64("band", "value").alias("bucket"), "id")
-    centre = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min_by("id", F.xxhash64("id", "bucket")).alias("centre")).where("n > 1")
-    shared = staged(members.join(centre, "bucket"), "buckets")
+    members = kinds.select("id", F.posexplode("bands").alias("band", "value")).select(
+        F.xxhash64("band", "value").alias("bucket"), "id", (F.col("band") % CENTRES).alias("turn"))
+    centre = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min_by("id", F.xxhash64("id", "turn")).alias("centre")).where("n > 1")
+    shared = staged(members.drop("turn").join(centre, "bucket"), "buckets")
     stars = staged(shared.where("id <> centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct(), "stars")
     links = staged(verified(stars, docs), "near-links")
 
