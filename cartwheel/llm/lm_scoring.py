@@ -35,15 +35,22 @@ SEGMENTS, SEGMENT_BITS = 64, 1 << 22  # 32 MB in all
 PROBES = 3
 TUNING_TEXTS = 200
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+BLANKS = r"[\x20\x09-\x0D]+"
+TEXTS = 1_024  # whose tokens a task holds at once
 END = 0  # stands before and after every text; no word hashes to it in practice
 
 
 def token_keys(text: Column) -> Column:
     """64-bit keys of a text's words (runs without blanks, A-Z in lower case) and of the end mark."""
-    words = F.filter(F.split(ascii_lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    words = F.filter(F.split(ascii_lower(F.coalesce(text, F.lit(""))), BLANKS), lambda w: w != "")
     return F.concat(F.transform(words, lambda w: F.xxhash64(w)), F.array(F.lit(END).cast("bigint")))
 
 
+def token_count(text: Column) -> Column:
+    """How many keys ``token_keys`` gives."""
+    return F.size(F.filter(F.split(F.coalesce(text, F.lit("")), BLANKS), lambda w: w != "")) + 1
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit keys evenly over all their bits."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -77,6 +84,12 @@ def flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(zero_copy_only=False).view(np.uint64), (offsets - offsets[0]).astype(np.int64)
 
 
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(at, TEXTS)
+
+
 @dataclass
 class FrequencyFilter:
     bits: np.ndarray  # SEGMENTS x SEGMENT_BITS / 8 bytes
@@ -138,7 +151,7 @@ class LanguageScorer:
 def count_ngrams(texts: DataFrame) -> DataFrame:
     """``pair`` (is it a word pair), ``key`` and count ``n`` of every word and pair in all of ``texts``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             tokens, offsets = flat(batch.column(0))
             for pair, keys in ((False, tokens), (True, pair_keys(tokens, offsets[:-1])[0])):
                 keys, n = np.unique(keys, return_counts=True)
@@ -154,7 +167,7 @@ def fit_scorer(texts: DataFrame) -> LanguageScorer:
     spark = texts.sparkSession
     grams = count_ngrams(texts)
     # One pass: all words are kept for the exact counts, pairs only as far as any floor could keep them.
-    total = texts.select(F.sum(F.size(token_keys(F.col("text")))).alias("n")).first()["n"] or 0
+    total = texts.select(F.sum(token_count(F.col("text"))).alias("n")).first()["n"] or 0
     lowest = max(1.0, total * FLOOR)
     kept = staged(grams.where(~F.col("pair") | (F.col("n") >= lowest)), "ngram-counts")
     words = kept.where(~F.col("pair")).select("key", "n")
@@ -202,7 +215,7 @@ def score_texts(docs: DataFrame, scorer: LanguageScorer) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, common, counts = shared.value
-        for batch in batches:
+        for batch in portions(batches):
             tokens, offsets = flat(batch.column(1))
             n, text = len(offsets) - 1, np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
             at = np.minimum(np.searchsorted(common, tokens), max(0, len(common) - 1))
