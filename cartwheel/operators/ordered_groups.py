@@ -28,8 +28,9 @@ MAX_HOT = 1000
 
 
 def timestamp_key(col: Column) -> Column:
-    """Microseconds since the epoch of a ``timestamp_ntz`` (the session runs in UTC)."""
-    return F.unix_micros(col.cast("timestamp"))
+    """Microseconds of wall-clock time since 1970, whatever the session's time zone."""
+    minutes = F.date_diff(col, F.lit("1970-01-01")).cast("bigint") * 1440 + F.hour(col) * 60 + F.minute(col)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), col) * 1_000_000).cast("bigint")
 
 
 def with_chunks(df: DataFrame, group: list[str], key: Column, rows_per_chunk: int = ROWS_PER_CHUNK,

@@ -237,7 +237,7 @@ def city_vs_average_from(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("warehouse_count"), F.sum("orders").alias("order_count"),
         F.sum("value").alias("total_value")))
     cents = (F.col("total_value") * 100).cast("decimal(38,0)")
-    stats = per_city.agg(F.sum(cents).alias("s"), F.count(F.lit(1)).alias("n"))
+    stats = per_city.agg(F.sum(cents).alias("s"), F.count(cents).alias("n"))
     j = (per_city.withColumn("_s", stats.select("s").scalar())
          .withColumn("_n", stats.select("n").scalar()))
     return (j.select(

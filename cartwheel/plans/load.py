@@ -30,6 +30,10 @@ from cartwheel.sources.tables import ShopTables
 AS_OF = dt.datetime(2026, 1, 5, 0, 0, 0)
 
 
+#: Tables whose rows have no id of their own before they are loaded.
+SERIAL_TABLES = frozenset({"cart_items", "reviews", "shipment_items"})
+
+
 class LoadRejected(RuntimeError):
     """A batch broke at least one constraint; the report says which."""
 
@@ -52,8 +56,12 @@ def validation_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 def publish_validated(spark: SparkSession, tables: dict[str, DataFrame], store_root: str,
                       report: DataFrame, strict: bool = True,
-                      edges: list[tuple[str, str, str, str]] | None = None) -> tuple[str, DataFrame]:
-    """Stage every table as a new version, write the report, publish only when it is empty.
+                      edges: list[tuple[str, str, str, str]] | None = None,
+                      appended: frozenset[str] = frozenset()) -> tuple[str, DataFrame]:
+    """Merge every table with the published version, stage the result, write the report, publish only when it is empty.
+
+    Stored rows stay as they are and the batch adds rows with new ids; rows
+    of ``appended`` tables are always added, numbered after the stored ones.
 
     Parents are staged before children (waves over ``edges``); the tables
     of one wave are written concurrently.  Returns ``(version, report read
@@ -61,6 +69,8 @@ def publish_validated(spark: SparkSession, tables: dict[str, DataFrame], store_r
     after it has been written.
     """
     store = SnapshotStore(spark, store_root)
+    if store.current():
+        tables = {name: merged(store.read(name), df, name in appended) for name, df in tables.items()}
     version = store.new_version()
     store.write_all(version, tables, load_waves(list(tables), edges or []))
     staged = {name: store.read(name, version) for name in tables}
@@ -73,6 +83,16 @@ def publish_validated(spark: SparkSession, tables: dict[str, DataFrame], store_r
     return version, result
 
 
+def merged(stored: DataFrame | None, batch: DataFrame, append: bool) -> DataFrame:
+    """The stored rows and what the batch adds to them; repeated new ids are left for the checks to report."""
+    if stored is None:
+        return batch
+    if append:
+        last = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+        return stored.unionByName(batch.withColumn("id", (F.col("id") + last).cast(batch.schema["id"].dataType)))
+    return stored.unionByName(batch.join(stored.select("id"), "id", "left_anti"))
+
+
 def report_on(staged: dict[str, DataFrame], report) -> DataFrame:
     return report(staged) if callable(report) else report
 
@@ -138,7 +158,8 @@ def ingest_shop_data_into(spark: SparkSession, root: str, store_root: str, stric
     """The whole ingest run into the snapshot store at ``store_root``; returns (version, report)."""
     tables = loaded_tables(ShopTables(spark, root), as_of)
     ordered = {name: tables[name] for name in schemas.LOAD_ORDER}
-    return publish_validated(spark, ordered, store_root, loaded_report, strict, schemas.LOADED_FOREIGN_KEYS)
+    return publish_validated(spark, ordered, store_root, loaded_report, strict, schemas.LOADED_FOREIGN_KEYS,
+                             SERIAL_TABLES)
 
 
 def ingest_shop_data(spark: SparkSession, root: str) -> DataFrame:

@@ -59,12 +59,11 @@ def monthly_sales_state(orders: DataFrame) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """New Parquet files of one landed table in ``folder`` as a stream, with the declared schema."""
-    reader = (spark.readStream.schema(schemas.source_schema(name))
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """New Parquet files of one landed table in ``folder`` as a stream: files beside each other or parts in a table's own folder."""
+    reader = spark.readStream.schema(schemas.source_schema(name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -102,7 +101,12 @@ def compact(spark: SparkSession, path: str, key: list[str], target: str) -> str:
 
 
 def run_available(aggregate: DataFrame, changes: str, checkpoint: str, name: str | None = None) -> None:
-    """Process everything available now, then stop; a later call resumes from the checkpoint."""
+    """Process everything available now, then stop; a later call resumes from the checkpoint.
+
+    The log starts with an empty batch, so that it can be read when nothing has arrived.
+    """
+    empty = aggregate.sparkSession.createDataFrame([], aggregate.schema)
+    empty.write.mode("ignore").parquet(f"{changes}/batch_id=-1/attempt=0")
     writer = (aggregate.writeStream.outputMode("update").foreachBatch(ChangeLog(changes))
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if name:
