@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm.common import ascii_lower, staged
 
 FLOOR = 2.0 ** -25
-COMMON_WORDS = 1 << 22
+COMMON_WORDS = 1 << 23
 SEGMENTS, SEGMENT_BITS = 64, 1 << 22  # 32 MB in all
 PROBES = 3
 TUNING_TEXTS = 200
