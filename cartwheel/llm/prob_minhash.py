@@ -9,8 +9,9 @@ texts agree in a place with the probability Jaccard similarity of their runs.
 Texts that agree in all places of a band share a bucket.  Linking every text
 of a bucket with one centre, one of a few over all bands, connects a group of
 near copies with few links.  Buckets that still hold unconnected texts are
-compared signature by signature in blocks.  A link counts only if the two
-texts' sets of runs have a Jaccard similarity of at least ``SIMILARITY``.
+compared in blocks, by signature and then by their runs, and give only the
+links that connect something new.  A link counts only if the two texts' sets of
+runs have a Jaccard similarity of at least ``SIMILARITY``.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ LIKELY = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / PLACES) ** 0.5
 #: Orders in which a bucket's centre is chosen; a group of near copies gets about as many centres.
 CENTRES = 3
 BLOCK = 1_024
-TILE_ROWS = 20_000
+TILE_ROWS = 4_000
 
 
 def shingles(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,30 +106,36 @@ def sign(docs: DataFrame) -> DataFrame:
             .mapInArrow(run, "doc_id bigint, same bigint, runs bigint, bands array<bigint>, signature binary"))
 
 
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of document ids whose sets of word runs are similar enough."""
+def text_runs(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and the distinct ``words`` runs of the documents that ``ids`` names."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens, offsets = flat(batch.column(1))
             text, keys, _ = shingles(tokens, offsets)
             ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=batch.num_rows))]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64)))], names=["id", "runs"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64)))], names=["id", "words"])
 
-    asked = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "asked-texts")
+    asked = staged(ids.select("id").distinct(), "asked-texts")
     words = F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w))
-    sets = staged(docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(broadcast_if_small(asked), "id", "left_semi")
-                  .dropDuplicates(["id"]).select("id", words.alias("words")).mapInArrow(run, "id bigint, runs array<bigint>"), "text-runs")
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("runs").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("runs").alias("y")), "b"))
+    return staged(docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(broadcast_if_small(asked), "id", "left_semi")
+                  .dropDuplicates(["id"]).select("id", words.alias("words")).mapInArrow(run, "id bigint, words array<bigint>"), "text-runs")
+
+
+def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of document ids whose sets of word runs are similar enough."""
+    sets = text_runs(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("words").alias("x")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("words").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
     return both.where(shared >= SIMILARITY * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
-def close_signatures(rows: DataFrame) -> DataFrame:
-    """Pairs of texts of one bucket (``bucket``, ``id``, ``part``, ``runs``, ``signature``) in different parts whose signatures are close.
+def connecting_links(rows: DataFrame) -> DataFrame:
+    """Links that join different parts of a bucket (``bucket``, ``id``, ``part``, ``runs``, ``signature``, ``words``).
 
     A bucket is cut into blocks and each pair of blocks compared apart, so
-    the work on a large bucket is spread over many tasks.
+    the work on a large bucket is spread over many tasks.  Two parts need
+    one link between them, so a block gives fewer links than it has texts.
     """
     sized = rows.join(rows.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")), "bucket")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
@@ -140,18 +147,24 @@ def close_signatures(rows: DataFrame) -> DataFrame:
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values(["group", "id"], ignore_index=True)
-        found: list[np.ndarray] = []
-        ids, part, runs = (tile[c].to_numpy() for c in ("id", "part", "runs"))
+        found: list[tuple[int, int]] = []
+        ids, part, runs, words = (tile[c].to_numpy() for c in ("id", "part", "runs", "words"))
         signs = np.frombuffer(b"".join(tile["signature"]), np.uint16).reshape(-1, PLACES)
         edges = np.flatnonzero(np.diff(tile["group"].to_numpy())) + 1
         for lo, hi in zip([0, *edges], [*edges, len(tile)]):
+            joined = part[lo:hi].copy()  # the part each text belongs to by now
             for i in range(lo, hi - 1):
                 rest = slice(i + 1, hi)
-                near = (part[rest] != part[i]) & (np.minimum(runs[rest], runs[i]) >= SIMILARITY * np.maximum(runs[rest], runs[i]))
+                near = (joined[i + 1 - lo:] != joined[i - lo]) & (np.minimum(runs[rest], runs[i]) >= SIMILARITY * np.maximum(runs[rest], runs[i]))
                 at = i + 1 + np.flatnonzero(near)
-                at = at[(signs[at] == signs[i]).mean(axis=1) >= LIKELY]
-                found.append(np.column_stack([np.full(len(at), ids[i]), ids[at]]))
-        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"])
+                for j in at[(signs[at] == signs[i]).mean(axis=1) >= LIKELY]:
+                    if joined[j - lo] == joined[i - lo]:
+                        continue
+                    shared = len(np.intersect1d(words[i], words[j], assume_unique=True))
+                    if shared >= SIMILARITY * (runs[i] + runs[j] - shared):
+                        found.append((ids[i], ids[j]))
+                        joined[joined == joined[j - lo]] = joined[i - lo]
+        return pd.DataFrame(np.array(found, np.int64).reshape(-1, 2), columns=["a", "b"])
 
     return (dealt.groupBy(F.pmod("group", F.lit(tiles)).alias("tile")).applyInPandas(compare, "a bigint, b bigint").distinct())
 
@@ -177,10 +190,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = shared.where("n > 2").join(parts.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("part"))
     still_open = placed.groupBy("bucket").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("bucket")
     rows = placed.join(still_open, "bucket").join(kinds.select("id", "runs", "signature"), "id")
-    more = staged(close_signatures(rows).join(stars, ["a", "b"], "left_anti"), "close-pairs")
+    rows = staged(rows, "open-parts")
+    more = staged(connecting_links(rows.join(text_runs(docs, rows), "id")), "more-links")
     if not more.isEmpty():
-        links = links.unionByName(verified(more, docs))
-        parts = linked_groups(links)
+        parts = linked_groups(links.unionByName(more))
     of_text = same.join(parts, F.col("id") == F.col("node"), "left").select("same", F.coalesce("root", "id").alias("group_id"))
     grouped = signed.where("doc_id is not null").select("doc_id", "same").distinct().join(of_text, "same").groupBy("doc_id").agg(F.min("group_id").alias("group_id"))
     return docs.select(F.col("doc_id").cast("bigint")).join(grouped, "doc_id", "left").select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
