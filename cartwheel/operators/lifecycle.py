@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.draws import hash_bits, uniform, uniform_int, weighted_choice
-from cartwheel.functions.ordinal import hash_bucket, with_ordinal
+from cartwheel.functions.ordinal import hash_spread, with_ordinal
 from cartwheel.operators import feeds
 from cartwheel.operators.sampling import sample_exact_fraction, sample_per_key
 
@@ -119,7 +119,7 @@ def derive_payments(orders: DataFrame, seed: int = 42) -> DataFrame:
 def pick_from(rows: DataFrame, draw: Column, id_col: str, name: str) -> tuple[DataFrame, Column]:
     """Join target for a uniform pick among ``rows``: (numbered rows, index column to join on)."""
     ids = rows.select(F.col(id_col).alias(name)).where(F.col(name).isNotNull()).distinct()
-    numbered = with_ordinal(ids, hash_bucket(F.col(name)), [F.col(name)], f"_{name}_pick")
+    numbered = with_ordinal(ids, hash_spread(F.col(name)), [F.col(name)], f"_{name}_pick")
     n = ids.agg(F.count(F.lit(1))).scalar()
     return numbered, F.when(n > 0, F.pmod(draw, n))
 

@@ -2,19 +2,14 @@
 
 A window ``PARTITION BY user ORDER BY t`` sorts each group inside a single
 task, so one user holding a third of all orders would stall the whole job.
-Here the largest groups (at most ``max_hot`` of them, and only those above
-``rows_per_chunk`` rows) are cut into contiguous ranges of their order key
-(``_chunk``: equal-width buckets between the group's smallest and largest
-key).  Every (group, chunk) is windowed on its own; for the cut groups the
-totals of earlier chunks come from a small table of at most
-``max_hot * (chunks + 2)`` rows, which is broadcast because that bound is
-fixed by parameters, not by the data.  Equal keys always share a chunk, so
-``RANGE`` frames and rank ties come out exactly as with one window over the
-whole group.  Other groups stay whole and need no extra join at all.
-
-Group columns are compared as one struct, so a null group is a group like
-any other.  The order key must be numeric (``timestamp_key`` turns a
-timestamp into one); a null key sorts first, as Spark's ascending order does.
+Here all rows are range-partitioned by group and order together: Spark cuts
+the sorted rows into pieces of about equal size, inside a group wherever a
+piece is full.  Each piece is summed on its own, and the totals of the same
+group's earlier pieces are added.  Every group follows this one rule.
+
+Where rows with equal order values share a result (ranks, SQL's default
+``RANGE`` frame), they are totalled first, so ties cannot fill a piece either.
+Nulls are a group, and an order value, like any other.
 """
 
 from __future__ import annotations
@@ -22,141 +17,79 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_CHUNK = 1_000_000
-CHUNKS = 256
-MAX_HOT = 1000
+from cartwheel.session import written
 
 
-def timestamp_key(col: Column) -> Column:
-    """Microseconds of wall-clock time since 1970, whatever the session's time zone."""
-    minutes = F.date_diff(col, F.lit("1970-01-01")).cast("bigint") * 1440 + F.hour(col) * 60 + F.minute(col)
-    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), col) * 1_000_000).cast("bigint")
+def _accumulate(rows: DataFrame, group: list[str], order: list[Column], sums: list[str], pieces: int | None) -> DataFrame:
+    """Add, for each column of ``sums``, its total up to each row (``<s>_upto``) and over the row's group (``<s>_all``).
 
-
-def with_chunks(df: DataFrame, group: list[str], key: Column, rows_per_chunk: int = ROWS_PER_CHUNK,
-                chunks: int = CHUNKS, max_hot: int = MAX_HOT) -> DataFrame:
-    """Add ``_gk`` (the group as a struct), ``_hot`` and ``_chunk``.
-
-    A group that is not cut has ``_chunk`` 1 for all its rows.  A cut group
-    has 0 for a null key and a key range in 1..chunks+1 otherwise, rising
-    with the key.
+    The pieces are written before they are used, because Spark may draw
+    other borders when it computes them again.
     """
-    keyed = (df.withColumn("_gk", F.struct(*[F.col(g) for g in group]) if group else F.lit(0))
-             .withColumn("_ck", key.cast("double")))
-    hot = (keyed.groupBy("_gk")
-           .agg(F.count(F.lit(1)).alias("_gn"), F.min("_ck").alias("_lo"), F.max("_ck").alias("_hi"))
-           .where((F.col("_gn") > rows_per_chunk) & (F.col("_hi") > F.col("_lo")))
-           .orderBy(F.desc("_gn")).limit(max_hot).drop("_gn"))
-    chunk = (F.when(F.col("_lo").isNull(), F.lit(1))
-             .when(F.col("_ck").isNull(), F.lit(0))
-             .otherwise(F.width_bucket(F.col("_ck"), F.col("_lo"), F.col("_hi"), F.lit(chunks))))
-    return (keyed.join(F.broadcast(hot), "_gk", "left")
-            .withColumn("_hot", F.col("_lo").isNotNull())
-            .withColumn("_chunk", chunk.cast("int")).drop("_ck", "_lo", "_hi"))
-
-
-def _hot_offsets(c: DataFrame, measures: dict[str, Column]) -> DataFrame:
-    """Per chunk of a cut group: each measure over its earlier chunks and over the whole group.
-
-    Built from the cut groups only, by a partial aggregation, so it holds
-    at most ``max_hot * (chunks + 2)`` rows.  Columns ``_offset_<m>`` and
-    ``_group_<m>``.
-    """
-    per_chunk = c.where(F.col("_hot")).groupBy("_gk", "_chunk").agg(
-        *[agg.alias(f"_part_{m}") for m, agg in measures.items()])
-    earlier = Window.partitionBy("_gk").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("_gk")
-    cols = []
-    for m in measures:
-        cols += [F.sum(f"_part_{m}").over(earlier).alias(f"_offset_{m}"),
-                 F.sum(f"_part_{m}").over(whole).alias(f"_group_{m}")]
-    return per_chunk.select("_gk", "_chunk", *cols)
-
-
-def _finish(local: DataFrame, offsets: DataFrame) -> DataFrame:
-    return local.join(F.broadcast(offsets), ["_gk", "_chunk"], "left")
-
-
-def running_sum(df: DataFrame, group: list[str], key: Column, order: list[Column], value: str, name: str,
-                rows_frame: bool = False, group_sum: str | None = None, group_count: str | None = None,
-                null_count: str | None = None, rows_per_chunk: int = ROWS_PER_CHUNK, chunks: int = CHUNKS, max_hot: int = MAX_HOT) -> DataFrame:
+    by = [*map(F.col, group), *order]
+    dealt = rows.repartitionByRange(pieces, *by) if pieces else rows.repartitionByRange(*by)
+    dealt = written(dealt.withColumn("_piece", F.spark_partition_id()), "ordered-rows")
+    dealt = dealt.withColumn("_part", F.struct(*group, "_piece"))
+
+    per_piece = dealt.groupBy("_part").agg(*[F.sum(s).alias(s) for s in sums])
+    whole = Window.partitionBy(*[F.col(f"_part.{g}") for g in group])
+    earlier = whole.orderBy("_part._piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_piece.select("_part", *[F.sum(s).over(earlier).alias(f"{s}_before") for s in sums],
+                               *[F.sum(s).over(whole).alias(f"{s}_all") for s in sums])
+
+    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = dealt.select("*", *[F.sum(s).over(so_far).alias(f"{s}_here") for s in sums]).join(offsets, "_part")
+    for s in sums:
+        here, before = F.col(f"{s}_here"), F.col(f"{s}_before")
+        out = out.withColumn(f"{s}_upto", F.coalesce(here + before, here, before))
+    return out.drop("_part", "_piece", *[f"{s}_{x}" for s in sums for x in ("here", "before")])
+
+
+def _join_back(df: DataFrame, positions: DataFrame, columns: list[str], added: list[Column]) -> DataFrame:
+    """Give every row of ``df`` what was computed for its values of ``columns``; structs make nulls equal."""
+    found = positions.select(F.struct(*columns).alias("_at"), *added)
+    return df.withColumn("_at", F.struct(*columns)).join(found, "_at").drop("_at")
+
+
+def running_sum(df: DataFrame, group: list[str], order: list[Column], value: str, name: str, ties: list[str] | None = None,
+                group_sum: str | None = None, group_count: str | None = None, null_count: str | None = None,
+                pieces: int | None = None) -> DataFrame:
     """Add ``name``: the sum of ``value`` from the group's first row in ``order`` up to this row.
 
-    ``order`` must start with the column ``key`` is computed from.  With
-    ``rows_frame`` the frame ends at this row; otherwise it takes in every
-    row with the same order values (SQL's default ``RANGE`` frame).  Nulls
-    are skipped; the sum is null while every value so far is null.
-    ``group_sum`` and ``group_count`` name optional whole-group sum and row
-    count columns, and ``null_count`` a running count of null values over
-    the same frame; all come out of the same pass.
+    ``ties`` names the columns that ``order`` sorts by, if rows with equal
+    values there share one sum (SQL's default ``RANGE`` frame); without it
+    the sum ends at each row itself.  Nulls are skipped; the sum is null
+    while every value so far is null.  ``group_sum`` and ``group_count``
+    name optional whole-group columns, and ``null_count`` a running count of
+    null values.  ``pieces`` fixes how many pieces the rows are cut into;
+    by default Spark's shuffle settings decide.
     """
-    c = with_chunks(df, group, key, rows_per_chunk, chunks, max_hot)
-    part = Window.partitionBy("_gk", "_chunk")
-    frame = part.orderBy(*order)
-    frame = (frame.rowsBetween(Window.unboundedPreceding, Window.currentRow) if rows_frame
-             else frame.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    local = c.withColumn("_local", F.sum(value).over(frame))
-    if null_count:
-        local = local.withColumn("_lnull", F.count_if(F.col(value).isNull()).over(frame))
-    if group_sum:
-        local = local.withColumn("_psum", F.sum(value).over(part))
-    if group_count:
-        local = local.withColumn("_pcnt", F.count(F.lit(1)).over(part))
-    offsets = _hot_offsets(c, {"s": F.sum(value), "n": F.count(F.lit(1)),
-                               "z": F.count_if(F.col(value).isNull())})
-    out = _finish(local, offsets.drop("_offset_n", "_group_z"))
-    dtype = local.schema["_local"].dataType
-    total = (F.when(F.col("_local").isNull() & F.col("_offset_s").isNull(), F.lit(None))
-             .otherwise(F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_offset_s"), F.lit(0))))
-    out = out.withColumn(name, total.cast(dtype))
-    if group_sum:
-        out = out.withColumn(group_sum, F.when(F.col("_hot"), F.col("_group_s")).otherwise(F.col("_psum"))
-                             .cast(dtype))
-    if group_count:
-        out = out.withColumn(group_count, F.when(F.col("_hot"), F.col("_group_n")).otherwise(F.col("_pcnt"))
-                             .cast("bigint"))
-    if null_count:
-        out = out.withColumn(null_count, (F.col("_lnull") + F.coalesce(F.col("_offset_z"), F.lit(0))).cast("bigint"))
-    return out.drop("_gk", "_hot", "_chunk", "_local", "_lnull", "_psum", "_pcnt", "_offset_s", "_offset_z",
-                    "_group_s", "_group_n")
-
-
-def running_count(df: DataFrame, group: list[str], key: Column, order: list[Column], condition: Column,
-                  name: str, rows_per_chunk: int = ROWS_PER_CHUNK, chunks: int = CHUNKS,
-                  max_hot: int = MAX_HOT) -> DataFrame:
-    """Add ``name``: rows meeting ``condition`` from the group's first row up to this one (rows frame)."""
-    flagged = df.withColumn("_flag", F.when(condition, F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
-    return running_sum(flagged, group, key, order, "_flag", name, True, rows_per_chunk=rows_per_chunk,
-                       chunks=chunks, max_hot=max_hot).drop("_flag")
-
-
-def rank_in_group(df: DataFrame, group: list[str], key: Column, order: list[Column], name: str | None,
-                  dense_name: str | None = None, dense_on: list[str] | None = None,
-                  rows_per_chunk: int = ROWS_PER_CHUNK, chunks: int = CHUNKS, max_hot: int = MAX_HOT) -> DataFrame:
+    kind = df.select(F.sum(value)).schema[0].dataType
+    measures = {"_s": F.col(value), "_n": F.lit(1), "_z": F.col(value).isNull().cast("int")}
+    wanted = {name: F.col("_s_upto").cast(kind), group_sum: F.col("_s_all").cast(kind),
+              group_count: F.col("_n_all").cast("bigint"), null_count: F.col("_z_upto").cast("bigint")}
+    added = [column.alias(label) for label, column in wanted.items() if label]
+    if ties is None:
+        rows = df.select("*", *[m.alias(s) for s, m in measures.items()])
+        return _accumulate(rows, group, order, list(measures), pieces).select(*df.columns, *added)
+    at = [*group, *ties]
+    rows = df.groupBy(*at).agg(*[F.sum(m).alias(s) for s, m in measures.items()])
+    return _join_back(df, _accumulate(rows, group, order, list(measures), pieces), at, added)
+
+
+def rank_in_group(df: DataFrame, group: list[str], by: list[str], order: list[Column], name: str | None,
+                  dense_name: str | None = None, pieces: int | None = None) -> DataFrame:
     """Add ``name``: ``rank()`` within the group in ``order`` (1 + rows strictly before, ties share).
 
-    ``dense_name`` adds ``dense_rank()`` in the same pass (1 + distinct
-    values strictly before); ``dense_on`` lists the columns ``order`` sorts
-    by.  ``key`` must rise with ``order`` and keep nulls where ``order``
-    puts them first: for ``desc_nulls_first(v)`` pass ``-v``.  An empty
-    ``group`` ranks the whole frame, still spread over the chunks.
+    ``by`` names the columns that ``order`` sorts by.  ``dense_name`` adds
+    ``dense_rank()`` (1 + distinct values strictly before).  An empty
+    ``group`` ranks the whole frame.
     """
-    c = with_chunks(df, group, key, rows_per_chunk, chunks, max_hot)
-    within = Window.partitionBy("_gk", "_chunk").orderBy(*order)
-    local, measures, outputs = c, {}, []
-    if name:
-        local = local.withColumn("_local_r", F.rank().over(within))
-        measures["r"] = F.count(F.lit(1))
-        outputs.append((name, "r"))
-    if dense_name:
-        local = local.withColumn("_local_d", F.dense_rank().over(within))
-        measures["d"] = F.count_distinct(F.struct(*dense_on))
-        outputs.append((dense_name, "d"))
-    offsets = _hot_offsets(c, measures)
-    out = _finish(local, offsets.select("_gk", "_chunk", *[f"_offset_{m}" for m in measures]))
-    for col, m in outputs:
-        out = out.withColumn(col, (F.col(f"_local_{m}") + F.coalesce(F.col(f"_offset_{m}"), F.lit(0))).cast("int"))
-    return out.drop("_gk", "_hot", "_chunk", *[f"_local_{m}" for m in measures], *[f"_offset_{m}" for m in measures])
+    at = [*group, *by]
+    rows = df.groupBy(*at).agg(F.count(F.lit(1)).alias("_n")).withColumn("_d", F.lit(1))
+    ranks = {name: F.col("_n_upto") - F.col("_n") + 1, dense_name: F.col("_d_upto")}
+    return _join_back(df, _accumulate(rows, group, order, ["_n", "_d"], pieces), at,
+                      [rank.cast("int").alias(label) for label, rank in ranks.items() if label])
 
 
 def top_ties(df: DataFrame, measure: str, nulls_first: bool = False) -> DataFrame:

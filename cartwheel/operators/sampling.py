@@ -8,15 +8,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.draws import uniform, weighted_choice
-from cartwheel.functions.ordinal import DEFAULT_BUCKETS, with_ordinal
+from cartwheel.functions.ordinal import with_ordinal
 
 
-def sample_exact_fraction(df: DataFrame, key: str, fraction: float, seed: int, tag: str = "sample",
-                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def sample_exact_fraction(df: DataFrame, key: str, fraction: float, seed: int, tag: str = "sample") -> DataFrame:
     """Exactly ``floor(n * fraction)`` distinct keys, without replacement.
 
     Keys are ranked by their draw (ties by key) with a distributed ordinal
@@ -26,8 +25,7 @@ def sample_exact_fraction(df: DataFrame, key: str, fraction: float, seed: int, t
     keys = df.select(key).where(F.col(key).isNotNull()).distinct()
     u = uniform(seed, tag, F.col(key))
     drawn = keys.withColumn("_u", u)
-    ranked = with_ordinal(drawn, F.least(F.floor(F.col("_u") * buckets), F.lit(buckets - 1)),
-                          [F.col("_u"), F.col(key)], "_rank", buckets)
+    ranked = with_ordinal(drawn, F.col("_u"), [F.col("_u"), F.col(key)], "_rank")
     n = keys.agg(F.count(F.lit(1)).cast("decimal(38,0)")).scalar()
     cut = F.floor(n * F.lit(Decimal(str(fraction))))
     return ranked.where(F.col("_rank") < cut).select(key)
@@ -48,7 +46,3 @@ def assign_weighted_category(df: DataFrame, key: str, weights: list[tuple[str, f
                              tag: str = "category", name: str = "label") -> DataFrame:
     """Label each row by its own repeatable draw against cumulative weights."""
     return df.withColumn(name, weighted_choice(uniform(seed, tag, F.col(key)), weights))
-
-
-def draw_label(seed: int, tag: str, key: Column, weights: list[tuple[str, float]]) -> Column:
-    return weighted_choice(uniform(seed, tag, key), weights)

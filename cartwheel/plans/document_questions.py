@@ -157,8 +157,7 @@ def running_spend_from(orders: DataFrame, users: DataFrame, min_orders: int = 2)
                  F.col("discounted_total").alias("order_value"))
          .join(u, "user_id"))
     cents = lambda c: (c * 100).cast("decimal(38,0)")
-    key, fold = G.timestamp_key(F.col("created_at")), [F.col("created_at"), F.col("order_id")]
-    j = G.running_sum(v, ["user_id"], key, fold, "order_value", "_run", rows_frame=True,
+    j = G.running_sum(v, ["user_id"], [F.col("created_at"), F.col("order_id")], "order_value", "_run",
                       group_sum="_total", group_count="_n", null_count="_nulls")
     j = j.where(F.col("_n") >= min_orders)
     pct = F.when(F.col("_total") != 0,

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.ordinal import hash_bucket, with_ordinal
+from cartwheel.functions.ordinal import hash_spread, with_ordinal
 from cartwheel.operators import feeds, normalize
 from cartwheel.sources.tables import ShopTables
 
@@ -23,7 +23,7 @@ LOAD_TIME = dt.datetime(2026, 1, 5, 0, 0, 0)
 def serial_ids(df: DataFrame, key_cols: list[str], start_after: int | F.Column = 0, name: str = "id") -> DataFrame:
     """Append fresh serial ids ``start_after + 1, start_after + 2, ...`` (dense, order not implied)."""
     key = F.struct(*key_cols)
-    numbered = with_ordinal(df, hash_bucket(key), [F.col(c) for c in key_cols], "_ordinal")
+    numbered = with_ordinal(df, hash_spread(key), [F.col(c) for c in key_cols], "_ordinal")
     return numbered.withColumn(name, (F.lit(start_after) if not isinstance(start_after, F.Column)
                                       else start_after) + F.col("_ordinal") + 1).drop("_ordinal")
 

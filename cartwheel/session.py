@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -61,3 +61,10 @@ def shared_work_dir(spark: SparkSession) -> str:
 def fresh_run_dir(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder, under the shared work folder, for one run of a job; Spark's writers create it."""
     return f"{shared_work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared work folder and read it back, so that later steps use finished files."""
+    path = fresh_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartwheel import schemas
 from cartwheel.functions.draws import document_id
-from cartwheel.functions.ordinal import hash_bucket, with_ordinal
+from cartwheel.functions.ordinal import hash_spread, with_ordinal
 
 
 def first_per_key(batch: DataFrame, key: str, order: str | None = None) -> DataFrame:
@@ -41,7 +41,7 @@ def insert_if_absent(target: DataFrame | None, batch: DataFrame, key: str = "id"
 def append_serial(target: DataFrame | None, batch: DataFrame, key_cols: list[str], name: str = "id") -> DataFrame:
     """Append the batch with new ids above the stored maximum (no conflict guard: reruns duplicate)."""
     start = F.lit(0) if target is None else target.agg(F.coalesce(F.max(name), F.lit(0))).scalar()
-    numbered = with_ordinal(batch, hash_bucket(F.struct(*key_cols)), [F.col(c) for c in key_cols], "_ordinal")
+    numbered = with_ordinal(batch, hash_spread(F.struct(*key_cols)), [F.col(c) for c in key_cols], "_ordinal")
     rows = numbered.withColumn(name, (start + F.col("_ordinal") + 1).cast("bigint")).drop("_ordinal")
     return rows if target is None else target.unionByName(rows.select(*target.columns))
 

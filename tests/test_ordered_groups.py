@@ -1,4 +1,4 @@
-"""Chunked running totals and ranks against plain whole-group windows, with one very large group."""
+"""Running totals and ranks in pieces against plain whole-group windows, with one very large group."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators import ordered_groups as G
+from cartwheel.session import written
 
 from tests.compare import rows_of
 
@@ -31,63 +32,42 @@ def _orders(spark):
 
 def test_running_sum_matches_window(spark):
     df = _orders(spark)
-    key = G.timestamp_key(F.col("created_at"))
-    for rows_frame in (False, True):
-        order = [F.col("created_at"), F.col("order_id")] if rows_frame else [F.col("created_at")]
-        got = G.running_sum(df, ["user_id"], key, order, "order_value", "run", rows_frame,
-                            rows_per_chunk=50, chunks=16)
+    for ties in (["created_at"], None):
+        order = [F.col("created_at")] if ties else [F.col("created_at"), F.col("order_id")]
+        got = G.running_sum(df, ["user_id"], order, "order_value", "run", ties, group_sum="total", group_count="n",
+                            null_count="nulls", pieces=16)
         w = Window.partitionBy("user_id").orderBy(*order)
-        w = (w.rowsBetween(Window.unboundedPreceding, Window.currentRow) if rows_frame
-             else w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-        want = df.withColumn("run", F.sum("order_value").over(w))
+        w = (w.rangeBetween(Window.unboundedPreceding, Window.currentRow) if ties
+             else w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        per_user = Window.partitionBy("user_id")
+        want = (df.withColumn("run", F.sum("order_value").over(w)).withColumn("total", F.sum("order_value").over(per_user))
+                .withColumn("n", F.count(F.lit(1)).over(per_user))
+                .withColumn("nulls", F.count_if(F.col("order_value").isNull()).over(w)))
+        assert got.schema["run"].dataType == want.schema["run"].dataType
         assert rows_of(got.select(*want.columns)) == rows_of(want)
 
 
 def test_rank_matches_window(spark):
     df = _orders(spark)
-    got = G.rank_in_group(df, ["user_id"], -F.col("order_value"), [F.desc_nulls_first("order_value")], "r",
-                          rows_per_chunk=50, chunks=16)
-    want = df.withColumn("r", F.rank().over(Window.partitionBy("user_id").orderBy(F.desc_nulls_first("order_value"))))
-    assert rows_of(got.select(*want.columns)) == rows_of(want)
-
-
-def test_running_count_and_totals(spark):
-    df = _orders(spark)
-    key = G.timestamp_key(F.col("created_at"))
-    order = [F.col("created_at"), F.col("order_id")]
-    got = G.running_count(df, ["user_id"], key, order, F.col("order_value").isNull(), "nulls",
-                          rows_per_chunk=50, chunks=16)
-    w = Window.partitionBy("user_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    want = df.withColumn("nulls", F.count_if(F.col("order_value").isNull()).over(w))
-    assert rows_of(got.select(*want.columns)) == rows_of(want)
-    got = G.running_sum(df, ["user_id"], key, order, "order_value", "run", rows_frame=True,
-                        group_sum="total", group_count="n", null_count="nulls", rows_per_chunk=50, chunks=16)
-    per_user = Window.partitionBy("user_id")
-    want = (df.withColumn("run", F.sum("order_value").over(w)).withColumn("total", F.sum("order_value").over(per_user))
-            .withColumn("n", F.count(F.lit(1)).over(per_user))
-            .withColumn("nulls", F.count_if(F.col("order_value").isNull()).over(w)))
-    assert rows_of(got.select(*want.columns)) == rows_of(want)
-
-
-def test_large_group_is_split(spark):
-    df = _orders(spark)
-    chunks = G.with_chunks(df, ["user_id"], G.timestamp_key(F.col("created_at")), rows_per_chunk=50, chunks=16)
-    per = {r["user_id"]: r["c"] for r in chunks.groupBy("user_id").agg(F.count_distinct("_chunk").alias("c")).collect()}
-    assert per[1] > 8
-    assert all(c == 1 for u, c in per.items() if u != 1)
-    capped = G.with_chunks(df, ["user_id"], G.timestamp_key(F.col("created_at")), rows_per_chunk=5, chunks=16,
-                           max_hot=2)
-    assert capped.where("_hot").select("user_id").distinct().count() == 2
+    order = [F.desc_nulls_first("order_value")]
+    for group in (["user_id"], []):
+        got = G.rank_in_group(df, group, ["order_value"], order, "r", "d", pieces=16)
+        w = Window.partitionBy(*group).orderBy(*order)
+        want = df.withColumn("r", F.rank().over(w)).withColumn("d", F.dense_rank().over(w))
+        assert rows_of(got.select(*want.columns)) == rows_of(want)
 
 
-def test_whole_frame_rank_and_dense_rank(spark):
-    df = _orders(spark)
-    order = [F.desc_nulls_first("order_value")]
-    got = G.rank_in_group(df, [], -F.col("order_value"), order, "r", "d", dense_on=["order_value"],
-                          rows_per_chunk=50, chunks=16)
-    w = Window.orderBy(*order)
-    want = df.withColumn("r", F.rank().over(w)).withColumn("d", F.dense_rank().over(w))
-    assert rows_of(got.select(*want.columns)) == rows_of(want)
+def test_no_piece_holds_most_of_a_skewed_group(spark, monkeypatch):
+    """One user, values close together but for one that is very large, and many more users of some size."""
+    pieces = []
+    monkeypatch.setattr(G, "written", lambda df, purpose: pieces.append(written(df, purpose)) or pieces[-1])
+    one = spark.range(20_000).select(F.lit(0).alias("user_id"), F.when(F.col("id") == 7, 10 ** 9).otherwise(F.col("id")).alias("v"))
+    many = spark.range(60_000).select((1 + F.col("id") % 1_200).cast("int").alias("user_id"), F.col("id").alias("v"))
+    df = one.unionByName(many)
+    got = G.rank_in_group(df, ["user_id"], ["v"], [F.col("v")], "r", pieces=40)
+    want = df.withColumn("r", F.rank().over(Window.partitionBy("user_id").orderBy("v")))
+    assert got.exceptAll(want).isEmpty() and got.count() == 80_000
+    assert pieces[0].groupBy("_piece").count().agg(F.max("count")).first()[0] < 6_000
 
 
 def test_top_ties(spark):
