@@ -143,29 +143,3 @@ def docs_orders(t: ShopTables, items: bool = True, payment: bool = True, shipmen
         base = base.join(packed, base["id"] == packed["_ship_order"], "left").drop("_ship_order")
         cols.append("shipment")
     return base.select(*cols)
-
-
-# Jobs of (spark, root) --------------------------------------------------------------
-
-LOAD_TIME = dt.datetime(2026, 1, 5, 0, 0, 0)
-
-
-def docs_warehouses_job(spark, root: str) -> DataFrame:
-    return docs_warehouses(ShopTables(spark, root).warehouses)
-
-
-def docs_couriers_job(spark, root: str) -> DataFrame:
-    return docs_couriers(ShopTables(spark, root).couriers)
-
-
-def docs_products_job(spark, root: str) -> DataFrame:
-    return docs_products(ShopTables(spark, root))
-
-
-def docs_users_job(spark, root: str) -> DataFrame:
-    t = ShopTables(spark, root)
-    return docs_users(t.shop_users, t.addresses)
-
-
-def docs_carts_job(spark, root: str) -> DataFrame:
-    return docs_carts(ShopTables(spark, root), LOAD_TIME)

@@ -1,4 +1,4 @@
-"""Ingest jobs: landed feeds -> rows of the loaded model.
+"""Landed feeds -> rows of the loaded model.
 
 The catalogue and cart feeds are normalised the way an insert-if-absent
 load in pull order would store them: the first pull of each id wins.
@@ -10,16 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.ordinal import hash_spread, with_ordinal
 from cartwheel.operators import feeds, normalize
 from cartwheel.sources.tables import ShopTables
 
-LOAD_TIME = dt.datetime(2026, 1, 5, 0, 0, 0)
-
-
 def serial_ids(df: DataFrame, key_cols: list[str], start_after: int | F.Column = 0, name: str = "id") -> DataFrame:
     """Append fresh serial ids ``start_after + 1, start_after + 2, ...`` (dense, order not implied)."""
     key = F.struct(*key_cols)
@@ -33,7 +30,7 @@ def product_candidates(product_feed: DataFrame) -> DataFrame:
     return feeds.catalogue(product_feed, ["title", "price"]).select("id", "title", "price")
 
 
-def review_candidates(t: ShopTables, seed: int = 42, stored_max_id: int = 0) -> DataFrame:
+def review_candidates(t: ShopTables, seed: int = 42, stored_max_id: int | F.Column = 0) -> DataFrame:
     """reviews rows from the first pull of each product, reviewer resolved by e-mail."""
     rows = normalize.resolve_reviewers(feeds.review_elements(feeds.catalogue(t.product_feed)), t.shop_users, seed)
     rows = serial_ids(rows, ["product_id", "position"], stored_max_id)
@@ -46,42 +43,13 @@ def cart_candidates(cart_feed: DataFrame, as_of: dt.datetime) -> DataFrame:
         "id", F.col("userId").alias("user_id"), F.lit(as_of).cast("timestamp_ntz").alias("updated_at"))
 
 
-def cart_line_candidates(cart_feed: DataFrame, stored_max_id: int = 0) -> DataFrame:
+def cart_line_candidates(cart_feed: DataFrame, stored_max_id: int | F.Column = 0) -> DataFrame:
     """cart_items rows: one per element of each cart's first-pulled products array."""
     lines = feeds.cart_lines(feeds.carts(cart_feed, ["userId", "products"])).select("cart_id", "position", "product_id", "quantity")
     return serial_ids(lines, ["cart_id", "position"], stored_max_id).select(
         "id", "cart_id", "position", "product_id", "quantity")
 
 
-# Jobs of (spark, root) -----------------------------------------------------------------------
-
-def ingest_product_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Candidate products table from the landed product feed."""
-    return product_candidates(ShopTables(spark, root).product_feed)
-
-
-def ingest_product_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Review rows flattened from the product feed, dates parsed, reviewers resolved."""
-    return review_candidates(ShopTables(spark, root))
-
-
-def ingest_cart_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Cart lines flattened from the landed cart feed."""
-    return cart_line_candidates(ShopTables(spark, root).cart_feed)
-
-
-def infer_placeholder_users(spark: SparkSession, root: str) -> DataFrame:
-    """Placeholder users for cart owners the users table does not know."""
-    t = ShopTables(spark, root)
-    return normalize.placeholder_users(t.cart_feed, t.shop_users, LOAD_TIME)
-
-
-def backfill_products(spark: SparkSession, root: str) -> DataFrame:
-    """Products that appear only in cart lines, from their first line."""
-    t = ShopTables(spark, root)
-    return normalize.backfill_products(t.product_feed, t.cart_feed)
-
-
 INGEST_PRODUCT_FEED_SQL = """
 SELECT id, arg_min(title, fetched_at) AS title, arg_min(price, fetched_at) AS price
 FROM product_feed GROUP BY id

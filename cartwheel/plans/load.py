@@ -148,8 +148,12 @@ def loaded_tables(t: ShopTables, as_of: dt.datetime = AS_OF, seed: int = 42) ->
 
 
 def loaded_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violations of the loaded model's declared constraints, per table and check."""
-    return Q.batch_report(tables, schemas.LOAD_ORDER, schemas.LOADED_FOREIGN_KEYS, schemas.LOADED_ENUMS,
+    """Violations of the loaded model's declared constraints, per table and check.
+
+    References are checked between the tables given, so that a part of the model can be loaded alone.
+    """
+    edges = [e for e in schemas.LOADED_FOREIGN_KEYS if e[0] in tables and e[2] in tables]
+    return Q.batch_report(tables, schemas.LOAD_ORDER, edges, schemas.LOADED_ENUMS,
                           schemas.LOADED_LENGTH_LIMITS, schemas.LOADED_MONEY_COLUMNS)
 
 

@@ -35,17 +35,16 @@ class SnapshotStore:
         name = f"{time.time_ns() // 1000:020d}-{version}"
         self._fs.create(self._path(f"{self.root}/{kind}/{name}"), False).close()
 
-    def _latest(self, kind: str) -> tuple[str, str] | None:
-        """(stamp, version) of the newest marker of a kind, or None."""
+    def _marks(self, kind: str) -> list[tuple[str, str]]:
+        """(stamp, version) of every marker of a kind, newest first."""
         folder = self._path(f"{self.root}/{kind}")
         if not self._fs.exists(folder):
-            return None
+            return []
         names = [st.getPath().getName() for st in self._fs.listStatus(folder) if st.isFile()]
-        names = [n for n in names if not n.startswith(".")]
-        if not names:
-            return None
-        stamp, version = max(names).split("-", 1)
-        return stamp, version
+        return [tuple(n.split("-", 1)) for n in sorted(names, reverse=True) if not n.startswith(".")]
+
+    def _latest(self, kind: str) -> tuple[str, str] | None:
+        return next(iter(self._marks(kind)), None)
 
     def current(self) -> str | None:
         """Id of the published version, or None for an empty store."""
@@ -97,7 +96,9 @@ class SnapshotStore:
         return done[0] if done else None
 
     def read(self, name: str, version: str | None = None) -> DataFrame | None:
-        path = self.table_path(version or self.current(), name)
+        """A table of one version, or as last published: a load may bring only some of the tables."""
+        versions = [version] if version else [v for _, v in self._marks("published")]
+        path = next(filter(None, (self.table_path(v, name) for v in versions)), None)
         return None if path is None else self.spark.read.parquet(path)
 
     def has_table(self, version: str | None, name: str) -> bool:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.plans import checks, ingest, lifecycle, load
-from cartwheel.plans import sketches
+from cartwheel.plans import sketches, stored
 from cartwheel.streaming import tracking
 
 from tests.compare import assert_same
@@ -20,9 +20,9 @@ SQL_CASES = {
     "check_foreign_keys": (checks.check_foreign_keys, checks.CHECK_FOREIGN_KEYS_SQL),
     "check_enum_domains": (checks.check_enum_domains, checks.CHECK_ENUM_DOMAINS_SQL),
     "check_column_types": (checks.check_column_types, checks.CHECK_COLUMN_TYPES_SQL),
-    "ingest_product_feed": (ingest.ingest_product_feed, ingest.INGEST_PRODUCT_FEED_SQL),
-    "infer_placeholder_users": (ingest.infer_placeholder_users, ingest.INFER_PLACEHOLDER_USERS_SQL),
-    "backfill_products": (ingest.backfill_products, ingest.BACKFILL_PRODUCTS_SQL),
+    "ingest_product_feed": (stored.ingest_product_feed, ingest.INGEST_PRODUCT_FEED_SQL),
+    "infer_placeholder_users": (stored.infer_placeholder_users, ingest.INFER_PLACEHOLDER_USERS_SQL),
+    "backfill_products": (stored.backfill_products, ingest.BACKFILL_PRODUCTS_SQL),
     "sample_exact_fraction": (lifecycle.sample_exact_fraction, lifecycle.SAMPLE_EXACT_FRACTION_SQL),
     "sample_per_key": (lifecycle.sample_per_key, lifecycle.SAMPLE_PER_KEY_SQL),
     "assign_weighted_category": (lifecycle.assign_weighted_category, lifecycle.ASSIGN_WEIGHTED_CATEGORY_SQL),
@@ -200,7 +200,7 @@ FROM r LEFT JOIN owner o ON o.email = e.reviewerEmail
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_ingest_cart_feed_lines(spark, folder):
     root = _root(folder)
-    lines = ingest.ingest_cart_feed(spark, root)
+    lines = stored.ingest_cart_feed(spark, root)
     assert lines.columns == ["id", "cart_id", "position", "product_id", "quantity"]
     assert lines.select("id").distinct().count() == lines.count()
     assert_same(lines.select("cart_id", "position", "product_id", "quantity"), duck_views(root), EARLIEST_CARTS_SQL)
@@ -209,7 +209,7 @@ def test_ingest_cart_feed_lines(spark, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_ingest_product_reviews(spark, folder):
     root = _root(folder)
-    got = ingest.ingest_product_reviews(spark, root)
+    got = stored.ingest_product_reviews(spark, root)
     assert got.select("id").distinct().count() == got.count()
     con = duck_views(root)
     real = {r[0] for r in con.execute(
