@@ -1,11 +1,12 @@
 """Scoring texts with a word-pair language model kept in a log-frequency Bloom filter.
 
 Counts of words and word pairs are gathered from the whole corpus.  The
-filter holds, for every n-gram that makes up at least ``FLOOR`` of all
-tokens, one entry per doubling of its frequency above that floor; probing
-those entries one after the other tells the frequency to within a factor of
-two.  No more than 1 / FLOOR n-grams of each order can be so frequent, so
-the filter's size is fixed whatever the corpus, and it is broadcast.
+filter holds one entry per doubling of an n-gram's count; probing those
+entries one after the other tells the count to within a factor of two.  It
+is broadcast, so it takes the most frequent n-grams, as many as fit.  The
+others stay in a table that grows with the corpus and are looked up by a
+join.  Their counts are rounded as the filter does it, so a score does not
+depend on where an n-gram is kept.
 
 A token's probability mixes the pair's share of its first word with the
 word's own share.  The mixing weight is the one that makes a small sample of
@@ -24,15 +25,16 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import ascii_lower, staged
 
-FLOOR = 2.0 ** -25
 COMMON_WORDS = 1 << 23
 SEGMENTS, SEGMENT_BITS = 64, 1 << 22  # 32 MB in all
 PROBES = 3
+MAX_ENTRIES = SEGMENTS * SEGMENT_BITS // 12  # an n-gram that was never seen then passes for a seen one in 1% of cases
 TUNING_TEXTS = 200
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -46,11 +48,6 @@ def token_keys(text: Column) -> Column:
     return F.concat(F.transform(words, lambda w: F.xxhash64(w)), F.array(F.lit(END).cast("bigint")))
 
 
-def token_count(text: Column) -> Column:
-    """How many keys ``token_keys`` gives."""
-    return F.size(F.filter(F.split(F.coalesce(text, F.lit("")), BLANKS), lambda w: w != "")) + 1
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit keys evenly over all their bits."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -74,8 +71,22 @@ def spots(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
         yield (h + np.uint64(j) * step) & np.uint64(SEGMENT_BITS - 1)
 
 
-def level_of(count: np.ndarray, lowest: float) -> np.ndarray:
-    return 1 + np.floor(np.log2(np.maximum(count / lowest, 1))).astype(np.int64)
+def level_of(count: np.ndarray) -> np.ndarray:
+    """1 for a count of 1, and one more for each doubling."""
+    return np.frexp(count)[1].astype(np.int64)
+
+
+def rounded(level: np.ndarray) -> np.ndarray:
+    """The count that stands for all counts of a level; 0 for level 0."""
+    return np.where(level > 1, 1.4 * 2.0 ** (level - 1), level)
+
+
+def first_entry(lowest: int) -> int:
+    """The level of an n-gram's first entry in a filter from level ``lowest`` on.
+
+    One entry below ``lowest`` makes it rare that an unseen n-gram passes for a frequent one.
+    """
+    return max(1, lowest - 1)
 
 
 def flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,17 +101,22 @@ def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, TEXTS)
 
 
+#: Sorted keys of n-grams outside the filter, and their levels.
+Looked = tuple[np.ndarray, np.ndarray]
+NOTHING: Looked = (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+
+
 @dataclass
 class FrequencyFilter:
     bits: np.ndarray  # SEGMENTS x SEGMENT_BITS / 8 bytes
-    lowest: float  # the count that FLOOR stands for
+    lowest: int  # the level from which n-grams are in the filter
     tokens: int
     words: int
     weight: float = 0.5
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Estimated counts, 0 below the floor."""
-        level, alive, i = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each n-gram's count, 0 for those that are not in the filter."""
+        level, alive, i = np.zeros(len(keys), np.int64), np.arange(len(keys)), first_entry(self.lowest) - 1
         segment = ((mix(keys) >> np.uint64(58)) * np.uint64(SEGMENT_BITS)).astype(np.int64)
         bits = self.bits.reshape(-1)
         while len(alive):
@@ -111,20 +127,27 @@ class FrequencyFilter:
                 there &= (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
             alive = alive[there]
             level[alive] = i
-        middle = self.lowest * 2.0 ** (level - 1) * np.where((level == 1) & (self.lowest == 1), 1.0, 1.4)
-        return np.where(level > 0, middle, 0.0)
+        return np.where(level >= self.lowest, level, 0)
+
+    def counts(self, keys: np.ndarray, others: Looked = NOTHING) -> np.ndarray:
+        """Rounded counts, from the filter or else from ``others``; 0 for n-grams never seen."""
+        level = self.levels(keys)
+        if len(others[0]):
+            at = np.minimum(np.searchsorted(others[0], keys), len(others[0]) - 1)
+            level = np.where((level == 0) & (others[0][at] == keys), others[1][at], level)
+        return rounded(level)
 
-    def parts(self, tokens: np.ndarray, starts: np.ndarray, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    def parts(self, tokens: np.ndarray, starts: np.ndarray, others: Looked = NOTHING, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Each token's share after the word before it, and its share of all tokens; ``own`` occurrences do not count."""
         pairs, before = pair_keys(tokens, starts)
         distinct, place = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        single = self.counts(distinct)[place]
+        single = self.counts(distinct, others)[place]
         single, first = np.maximum(single[:len(tokens)] - own, 0), np.maximum(single[len(tokens):] - own, 1)
-        pair = np.maximum(self.counts(pairs) - own, 0)
+        pair = np.maximum(self.counts(pairs, others) - own, 0)
         return np.minimum(pair / first, 1), (single + 0.5) / (self.tokens + 0.5 * (self.words + 1))
 
-    def log10(self, tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        pair, single = self.parts(tokens, starts)
+    def log10(self, tokens: np.ndarray, starts: np.ndarray, others: Looked = NOTHING) -> np.ndarray:
+        pair, single = self.parts(tokens, starts, others)
         return np.log10(self.weight * pair + (1 - self.weight) * single)
 
     def tune(self, texts: list[np.ndarray]) -> None:
@@ -140,9 +163,10 @@ class FrequencyFilter:
 
 @dataclass
 class LanguageScorer:
-    """The filter, and the exact counts of the common words (sorted keys) with a table of the others."""
+    """The filter with a table of the n-grams outside it, and the exact counts of the common words (sorted keys) with a table of the others."""
 
     model: FrequencyFilter
+    outside: DataFrame | None
     common: np.ndarray
     common_counts: np.ndarray
     rare: DataFrame
@@ -162,20 +186,29 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
             .mapInArrow(count, "pair boolean, key bigint, n bigint").groupBy("pair", "key").agg(F.sum("n").alias("n")))
 
 
-def fit_scorer(texts: DataFrame) -> LanguageScorer:
-    """Count the whole of ``text`` in every row; null texts hold only the end mark."""
-    spark = texts.sparkSession
-    grams = count_ngrams(texts)
-    # One pass: all words are kept for the exact counts, pairs only as far as any floor could keep them.
-    total = texts.select(F.sum(token_count(F.col("text"))).alias("n")).first()["n"] or 0
-    lowest = max(1.0, total * FLOOR)
-    kept = staged(grams.where(~F.col("pair") | (F.col("n") >= lowest)), "ngram-counts")
+def lowest_level(sizes: dict[int, int], max_entries: int) -> int:
+    """From which level on the n-grams (``sizes``: how many there are of each level) need at most ``max_entries`` entries."""
+    lowest = 1
+    while sum(n * (level + 1 - first_entry(lowest)) for level, n in sizes.items() if level >= lowest) > max_entries:
+        lowest += 1
+    return lowest
+
+
+def fit_scorer(texts: DataFrame, max_entries: int = MAX_ENTRIES) -> LanguageScorer:
+    """Count the whole of ``text`` in every row; null texts hold only the end mark.
+
+    The filter gets at most ``max_entries`` entries; n-grams beyond that are looked up in a table.
+    """
+    kept = staged(count_ngrams(texts), "ngram-counts")
     words = kept.where(~F.col("pair")).select("key", "n")
+    total = words.agg(F.sum("n")).first()[0] or 0
+    level = F.length(F.bin("n"))
+    lowest = lowest_level({r["level"]: r["count"] for r in kept.groupBy(level.alias("level")).count().collect()}, max_entries)
 
     def fill(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
         bits = np.zeros(SEGMENT_BITS, bool)
-        keys, levels = own["key"].to_numpy().view(np.uint64), level_of(own["n"].to_numpy(), lowest)
-        for i in range(1, int(levels.max()) + 1):
+        keys, levels = own["key"].to_numpy().view(np.uint64), level_of(own["n"].to_numpy())
+        for i in range(first_entry(lowest), int(levels.max()) + 1):
             for spot in spots(keys[levels >= i], i):
                 bits[spot.astype(np.int64)] = True
         return pd.DataFrame({"segment": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
@@ -185,7 +218,7 @@ def fit_scorer(texts: DataFrame) -> LanguageScorer:
             keys = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array((mix(keys) >> np.uint64(58)).astype(np.int32))], names=["key", "n", "segment"])
 
-    filled = (kept.where(F.col("n") >= lowest).select("key", "n").mapInArrow(place, "key bigint, n bigint, segment int")
+    filled = (kept.where(level >= lowest).select("key", "n").mapInArrow(place, "key bigint, n bigint, segment int")
               .groupBy("segment").applyInPandas(fill, "segment int, bits binary"))
     bits = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
     for row in filled.toLocalIterator():
@@ -200,7 +233,27 @@ def fit_scorer(texts: DataFrame) -> LanguageScorer:
     common = words.where(F.col("n") >= bound).toArrow()
     keys = common.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return LanguageScorer(model, keys[order], common.column("n").to_numpy()[order], words.where(F.col("n") < bound))
+    outside = kept.where(level < lowest).select("key", level.alias("level")) if lowest > 1 else None
+    return LanguageScorer(model, outside, keys[order], common.column("n").to_numpy()[order], words.where(F.col("n") < bound))
+
+
+def look_up(texts: DataFrame, outside: DataFrame, model: Broadcast) -> DataFrame:
+    """Add ``others``: key and level of each text's n-grams that are in the table ``outside`` and not in the filter."""
+    texts = staged(texts.withColumn("_text", F.monotonically_increasing_id()), "token-keys")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            tokens, offsets = flat(batch.column(1))
+            keys, place = np.unique(np.concatenate([tokens, pair_keys(tokens, offsets[:-1])[0]]), return_inverse=True)
+            text = np.tile(np.repeat(np.arange(batch.num_rows), np.diff(offsets)), 2)
+            asked = (model.value[0].levels(keys) == 0)[place]
+            once = np.unique(text[asked] * len(keys) + place[asked])  # each n-gram once a text
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(once // len(keys))), pa.array(keys[once % len(keys)].view(np.int64))],
+                                             names=["_text", "key"])
+
+    found = (texts.select("_text", "tokens").mapInArrow(ask, "_text bigint, key bigint").join(outside, "key")
+             .groupBy("_text").agg(F.collect_list(F.struct("key", "level")).alias("others")))
+    return texts.join(found, "_text", "left").select("doc_id", "tokens", F.col("others.key").alias("keys"), F.col("others.level").alias("levels"))
 
 
 def score_texts(docs: DataFrame, scorer: LanguageScorer) -> DataFrame:
@@ -217,6 +270,10 @@ def score_texts(docs: DataFrame, scorer: LanguageScorer) -> DataFrame:
         model, common, counts = shared.value
         for batch in portions(batches):
             tokens, offsets = flat(batch.column(1))
+            others = NOTHING
+            if batch.num_columns > 2:
+                keys, first = np.unique(flat(batch.column(2))[0], return_index=True)
+                others = keys, batch.column(3).flatten().to_numpy()[first].astype(np.int64)
             n, text = len(offsets) - 1, np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
             at = np.minimum(np.searchsorted(common, tokens), max(0, len(common) - 1))
             found = common[at] == tokens if len(common) else np.zeros(len(tokens), bool)
@@ -225,11 +282,13 @@ def score_texts(docs: DataFrame, scorer: LanguageScorer) -> DataFrame:
                                             pa.array(tokens[~found].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.diff(offsets)), pa.array(np.bincount(text[found], minlength=n)),
-                 pa.array(np.bincount(text[found], known, n)), pa.array(np.bincount(text, model.log10(tokens, offsets[:-1]), n)), rare],
+                 pa.array(np.bincount(text[found], known, n)), pa.array(np.bincount(text, model.log10(tokens, offsets[:-1], others), n)), rare],
                 names=["doc_id", "n_tokens", "known", "found", "score", "rare"])
 
-    scored = staged(docs.select(F.col("doc_id").cast("bigint"), token_keys(F.col("text")).alias("tokens"))
-                    .mapInArrow(score, "doc_id bigint, n_tokens bigint, known bigint, found double, score double, rare array<bigint>")
+    texts = docs.select(F.col("doc_id").cast("bigint"), token_keys(F.col("text")).alias("tokens"))
+    if scorer.outside is not None:
+        texts = look_up(texts, scorer.outside, shared)
+    scored = staged(texts.mapInArrow(score, "doc_id bigint, n_tokens bigint, known bigint, found double, score double, rare array<bigint>")
                     .withColumn("_row", F.monotonically_increasing_id()), "common-scores")
     looked_up = (scored.select("_row", F.explode("rare").alias("key")).join(scorer.rare, "key")
                  .groupBy("_row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 0.5)).alias("sum")))

@@ -149,6 +149,15 @@ def test_base_scores_are_exact(docs, texts):
         assert r["base_score"] == pytest.approx(sum(np.log10((every.count(w) + 0.5) / size) for w in own))
 
 
+def test_scores_do_not_depend_on_what_the_filter_holds(docs):
+    seen = docs.where("doc_id <> 3")
+    whole, partly = lm_scoring.fit_scorer(seen), lm_scoring.fit_scorer(seen, max_entries=200)
+    assert whole.outside is None and partly.outside.count() > 1_000
+    partly.model.weight = whole.model.weight
+    score = {r["doc_id"]: r["score"] for r in lm_scoring.score_texts(docs, whole).collect()}
+    assert {r["doc_id"]: r["score"] for r in lm_scoring.score_texts(docs, partly).collect()} == pytest.approx(score)
+
+
 def test_pages_keep_the_article_only():
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body class="with-sidebar"><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies.</div><article><h1>A &amp; B</h1><p>First <b>bold</b>\n line.<p>Second.<div class="ad">Buy now.</div>
