@@ -9,8 +9,8 @@ join.  Their counts are rounded as the filter does it, so a score does not
 depend on where an n-gram is kept.
 
 A token's probability mixes the pair's share of its first word with the
-word's own share.  The mixing weight is the one that makes a small sample of
-training texts likeliest when each pair's own occurrence is not counted.
+word's own share.  The mixing weight is the one that makes all training texts
+likeliest when each token's own occurrence is not counted.
 
 Beside that score stands an exact word-frequency score.  Words that make up
 at least one in ``COMMON_WORDS`` tokens (so at most that many words) are
@@ -29,13 +29,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import ascii_lower, staged
+from cartwheel.llm.common import ascii_lower, broadcast_if_small, staged
 
 COMMON_WORDS = 1 << 23
 SEGMENTS, SEGMENT_BITS = 64, 1 << 22  # 32 MB in all
 PROBES = 3
 MAX_ENTRIES = SEGMENTS * SEGMENT_BITS // 12  # an n-gram that was never seen then passes for a seen one in 1% of cases
-TUNING_TEXTS = 200
+WEIGHTS = 0.001, 0.999  # the least and the greatest mixing weight
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 BLANKS = r"[\x20\x09-\x0D]+"
 TEXTS = 1_024  # whose tokens a task holds at once
@@ -55,6 +55,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def unmix(x: np.ndarray) -> np.ndarray:
+    """The keys that ``mix`` made ``x`` of."""
+    back = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
+    x = (x ^ (x >> np.uint64(32))) * back
+    x = (x ^ (x >> np.uint64(32))) * back
+    return x ^ (x >> np.uint64(32))
+
+
 def pair_keys(tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The key of each token with the one before it, and that one's own key; ``starts``: each text's first token."""
     before = np.empty_like(tokens)
@@ -112,7 +120,7 @@ class FrequencyFilter:
     lowest: int  # the level from which n-grams are in the filter
     tokens: int
     words: int
-    weight: float = 0.5
+    weight: float  # of a pair's share; the rest is the word's own
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each n-gram's count, 0 for those that are not in the filter."""
@@ -137,29 +145,18 @@ class FrequencyFilter:
             level = np.where((level == 0) & (others[0][at] == keys), others[1][at], level)
         return rounded(level)
 
-    def parts(self, tokens: np.ndarray, starts: np.ndarray, others: Looked = NOTHING, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's share after the word before it, and its share of all tokens; ``own`` occurrences do not count."""
+    def parts(self, tokens: np.ndarray, starts: np.ndarray, others: Looked = NOTHING) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's share after the word before it, and its share of all tokens."""
         pairs, before = pair_keys(tokens, starts)
         distinct, place = np.unique(np.concatenate([tokens, before]), return_inverse=True)
         single = self.counts(distinct, others)[place]
-        single, first = np.maximum(single[:len(tokens)] - own, 0), np.maximum(single[len(tokens):] - own, 1)
-        pair = np.maximum(self.counts(pairs, others) - own, 0)
-        return np.minimum(pair / first, 1), (single + 0.5) / (self.tokens + 0.5 * (self.words + 1))
+        single, first = single[:len(tokens)], np.maximum(single[len(tokens):], 1)
+        return np.minimum(self.counts(pairs, others) / first, 1), (single + 0.5) / (self.tokens + 0.5 * (self.words + 1))
 
     def log10(self, tokens: np.ndarray, starts: np.ndarray, others: Looked = NOTHING) -> np.ndarray:
         pair, single = self.parts(tokens, starts, others)
         return np.log10(self.weight * pair + (1 - self.weight) * single)
 
-    def tune(self, texts: list[np.ndarray]) -> None:
-        """Set the mixing weight to the likeliest for these training texts, leaving out each token's own occurrence."""
-        if not texts:
-            return
-        starts = np.cumsum([0, *map(len, texts[:-1])])
-        pair, single = self.parts(np.concatenate(texts), starts, own=1)
-        for _ in range(30):
-            share = self.weight * pair
-            self.weight = float(np.clip(np.mean(share / (share + (1 - self.weight) * single)), 0.001, 0.999))
-
 
 @dataclass
 class LanguageScorer:
@@ -173,17 +170,49 @@ class LanguageScorer:
 
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
-    """``pair`` (is it a word pair), ``key`` and count ``n`` of every word and pair in all of ``texts``."""
+    """``key`` and count ``n`` of every word and word pair in all of ``texts``; ``before``: a pair's first word, null for a word."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             tokens, offsets = flat(batch.column(0))
-            for pair, keys in ((False, tokens), (True, pair_keys(tokens, offsets[:-1])[0])):
-                keys, n = np.unique(keys, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), pair)), pa.array(keys.view(np.int64)), pa.array(n)],
-                                                 names=["pair", "key", "n"])
+            words, n = np.unique(tokens, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(words), pa.int64()), pa.array(words.view(np.int64)), pa.array(n)], names=["before", "key", "n"])
+            pairs, before = pair_keys(tokens, offsets[:-1])
+            pairs, first, n = np.unique(pairs, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(before[first].view(np.int64)), pa.array(pairs.view(np.int64)), pa.array(n)], names=["before", "key", "n"])
 
     return (texts.select(token_keys(F.col("text")).alias("tokens"))
-            .mapInArrow(count, "pair boolean, key bigint, n bigint").groupBy("pair", "key").agg(F.sum("n").alias("n")))
+            .mapInArrow(count, "before bigint, key bigint, n bigint").groupBy("before", "key").agg(F.sum("n").alias("n")))
+
+
+def likeliest_weight(grams: DataFrame, words: DataFrame, tokens: int, n_words: int) -> float:
+    """The mixing weight that makes all training texts likeliest, leaving out each token's own occurrence.
+
+    A pair seen once has no other occurrence, so only the number of such
+    pairs matters.  The likelihood has one peak; each pass sums its slope at
+    several weights and goes on between the two around the peak.
+    """
+    def second_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, pairs = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((unmix(pairs) - before * GOLDEN - np.uint64(1)).view(np.int64)), batch.column(2)],
+                                             names=["before", "word", "n"])
+
+    repeated = grams.where("before is not null and n > 1").select("before", "key", "n").mapInArrow(second_word, "before bigint, word bigint, n bigint")
+    words = broadcast_if_small(words)
+    pair = (F.col("n") - 1) / (F.col("first") - 1)
+    single = (F.col("single") - 0.5) / (tokens + 0.5 * (n_words + 1))
+    shares = staged(repeated.join(words.select(F.col("key").alias("before"), F.col("n").alias("first")), "before")
+                    .join(words.select(F.col("key").alias("word"), F.col("n").alias("single")), "word")
+                    .select("n", pair.alias("pair"), single.alias("single")), "pair-shares")
+    once = tokens - (shares.agg(F.sum("n")).first()[0] or 0)
+    low, high = WEIGHTS
+    for _ in range(4):
+        weights = np.linspace(low, high, 17)
+        slopes = shares.agg(*(F.sum(F.col("n") * (F.col("pair") - F.col("single")) / (w * F.col("pair") + (1 - w) * F.col("single")))
+                              for w in weights.tolist())).first()
+        rising = int(sum((s or 0.0) > once / (1 - w) for s, w in zip(slopes, weights)))
+        low, high = weights[max(0, rising - 1)], weights[min(16, rising)]
+    return float((low + high) / 2)
 
 
 def lowest_level(sizes: dict[int, int], max_entries: int) -> int:
@@ -200,7 +229,7 @@ def fit_scorer(texts: DataFrame, max_entries: int = MAX_ENTRIES) -> LanguageScor
     The filter gets at most ``max_entries`` entries; n-grams beyond that are looked up in a table.
     """
     kept = staged(count_ngrams(texts), "ngram-counts")
-    words = kept.where(~F.col("pair")).select("key", "n")
+    words = kept.where("before is null").select("key", "n")
     total = words.agg(F.sum("n")).first()[0] or 0
     level = F.length(F.bin("n"))
     lowest = lowest_level({r["level"]: r["count"] for r in kept.groupBy(level.alias("level")).count().collect()}, max_entries)
@@ -223,11 +252,8 @@ def fit_scorer(texts: DataFrame, max_entries: int = MAX_ENTRIES) -> LanguageScor
     bits = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
     for row in filled.toLocalIterator():
         bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    model = FrequencyFilter(bits, lowest, total, words.count())
-    share = min(1.0, TUNING_TEXTS / max(1, texts.count()))
-    sample = (texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
-              .select(token_keys(F.col("text")).alias("tokens")).collect())
-    model.tune([np.array(r["tokens"], np.int64).view(np.uint64) for r in sorted(sample)])
+    n_words = words.count()
+    model = FrequencyFilter(bits, lowest, total, n_words, likeliest_weight(kept, words, total, n_words))
 
     bound = total / COMMON_WORDS
     common = words.where(F.col("n") >= bound).toArrow()

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -158,6 +159,18 @@ def test_scores_do_not_depend_on_what_the_filter_holds(docs):
     assert {r["doc_id"]: r["score"] for r in lm_scoring.score_texts(docs, partly).collect()} == pytest.approx(score)
 
 
+def test_mixing_weight_is_the_likeliest_for_all_texts(spark):
+    rows = [prose(i % 25, 40) for i in range(60)] + [None] * 300
+    tokens = [[None, *(t or "").split(), None] for t in rows]
+    pairs = Counter(p for own in tokens for p in zip(own, own[1:]))
+    words = Counter(b for own in tokens for b in own[1:])
+    size = sum(words.values()) + 0.5 * (len(words) + 1)
+    n, pair, single = np.array([(n, (n - 1) / max(1, words[a] - 1), (words[b] - 0.5) / size) for (a, b), n in pairs.items()]).T
+    best = max(np.linspace(0.001, 0.999, 999), key=lambda w: n @ np.log(w * pair + (1 - w) * single))
+    model = lm_scoring.fit_scorer(spark.createDataFrame([(t,) for t in rows], "text string")).model
+    assert model.weight == pytest.approx(best, abs=0.002)
+
+
 def test_pages_keep_the_article_only():
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body class="with-sidebar"><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies.</div><article><h1>A &amp; B</h1><p>First <b>bold</b>\n line.<p>Second.<div class="ad">Buy now.</div>
