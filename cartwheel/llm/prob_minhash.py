@@ -1,10 +1,11 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and verification.
 
-A text is its runs of five words, each weighing more the more often it
-occurs.  Every run throws darts at the signature's places as a Poisson process
-whose rate is its weight; a place keeps the run whose dart came first, and a
-run stops once its next dart would be later than all places' first ones.  Two
-texts agree in a place with the probability Jaccard similarity of their runs.
+A text is the set of its runs of five words.  Every run throws darts at the
+signature's places as a Poisson process of rate 1, however often it occurs; a
+place keeps the run whose dart came first, and a run stops once its next dart
+would be later than all places' first ones.  Two texts agree in a place with a
+probability that is the Jaccard similarity of their sets, which is also what
+links are verified by.
 
 Texts that agree in all places of a band share a bucket.  Linking every text
 of a bucket with one centre, one of a few over all bands, connects a group of
@@ -40,8 +41,8 @@ BLOCK = 1_024
 TILE_ROWS = 4_000
 
 
-def shingles(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, key and count of each distinct run of five words; a shorter text is one run."""
+def shingles(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and key of each distinct run of five words; a shorter text is one run."""
     lengths = np.diff(offsets)
     text = np.repeat(np.arange(len(lengths)), lengths)
     left = np.repeat(offsets[1:], lengths) - np.arange(len(tokens))  # words from here to the text's end
@@ -56,19 +57,17 @@ def shingles(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     text, keys = text[order], keys[order]
     first = np.ones(len(keys), bool)
     first[1:] = (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
-    at = np.flatnonzero(first)
-    return text[at], keys[at], np.diff(np.append(at, len(keys)))
+    return text[first], keys[first]
 
 
-def signatures(text: np.ndarray, keys: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
+def signatures(text: np.ndarray, keys: np.ndarray, texts: int) -> np.ndarray:
     """For each text, the run that arrived first at each place (0 for a text without words)."""
-    rate = 1 + np.log(counts)
     first, winner = np.full(texts * PLACES, np.inf), np.zeros(texts * PLACES, np.uint64)
     alive, clock, dart = np.arange(len(keys)), np.zeros(len(keys)), 0
     while len(alive):
         dart += 1
         h = mix(keys[alive] + np.uint64(int(GOLDEN) * dart % (1 << 64)))
-        clock = clock - np.log(((h >> np.uint64(11)).astype(float) + 0.5) / 2.0 ** 53) / rate[alive]
+        clock = clock - np.log(((h >> np.uint64(11)).astype(float) + 0.5) / 2.0 ** 53)
         place = text[alive] * PLACES + (mix(h) % np.uint64(PLACES)).astype(np.int64)
         np.minimum.at(first, place, clock)
         won = first[place] == clock
@@ -88,8 +87,8 @@ def sign(docs: DataFrame) -> DataFrame:
             for k in range(0, batch.num_rows, 2_048):
                 part = batch.slice(k, 2_048)
                 tokens, offsets = flat(part.column(2))
-                text, keys, counts = shingles(tokens, offsets)
-                own = signatures(text, keys, counts, part.num_rows)
+                text, keys = shingles(tokens, offsets)
+                own = signatures(text, keys, part.num_rows)
                 folded = own.reshape(-1, BANDS, BAND_PLACES)
                 bands = folded[:, :, 0]
                 for j in range(1, BAND_PLACES):
@@ -111,7 +110,7 @@ def text_runs(docs: DataFrame, ids: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens, offsets = flat(batch.column(1))
-            text, keys, _ = shingles(tokens, offsets)
+            text, keys = shingles(tokens, offsets)
             ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=batch.num_rows))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64)))], names=["id", "words"])
 

@@ -114,6 +114,16 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert len(set(group.values())) < len(group)
 
 
+def test_near_copies_are_found_when_one_repeats_a_passage(spark):
+    rows = []
+    for i in range(30):
+        shared = prose(1_000 + i, 224).split()
+        rows += [(2 * i, " ".join(shared) + " " + prose(2_000 + i, 18)),
+                 (2 * i + 1, " ".join(shared[:64] * 50 + shared[64:]) + " " + prose(3_000 + i, 18))]
+    found = prob_minhash.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["group_id"] for r in found} == {i: i - i % 2 for i in range(60)}
+
+
 def test_vectors_link_as_all_pairs_do(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(300, 8))
