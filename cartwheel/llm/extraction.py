@@ -34,15 +34,20 @@ disqus footer form gdpr header masthead menu modal nav navbar navigation newslet
 pagination popup promo promoted promotion related reply replies share sharing sidebar social sponsor sponsored
 subscribe subscription toolbar widget
 """.split())
-UNREAD = "script|style|title|textarea|noscript|template|svg|iframe|select|button|object|canvas|math"
+RAW = "script|style|title|textarea"  # hold no markup, and last to the page's end if they are not closed
+#: Left out up to their end tag; one that has none is only a tag.  An annotation repeats a formula in another notation.
+UNREAD = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in
+          "noscript template svg iframe select button object canvas annotation annotation-xml".split()}
 INLINE = set("""
+math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle
+msub msubsup msup mtable mtd mtext mtr munder munderover semantics
 a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small
 span strike strong sub sup time tt u var wbr
 """.split())
 #: Elements that hold blocks; others (p, h1, li, td and the like) only separate them.
 HOLDERS = CONTENT_TAGS | OTHER_TAGS | set("body div section table ul ol dl figure details blockquote".split())
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNREAD})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>]).*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^>"'])*+)(?:>|\Z)""", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -82,7 +87,8 @@ def blocks_of(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for token in TOKEN.finditer(page):
+    unclosed: set[str] = set()
+    while token := TOKEN.search(page, at):
         if token.start() > at:
             parts.append(page[at:token.start()])
             linked += in_link * len(parts[-1])
@@ -90,7 +96,13 @@ def blocks_of(page: str) -> list[Block]:
         if not token[3]:
             continue
         tag, closing = token[3].lower(), bool(token[2])
-        if tag == "a":
+        if tag in UNREAD:
+            if not closing and tag not in unclosed and not (tag == "svg" and token[4].endswith("/")):
+                if end := UNREAD[tag].search(page, at):
+                    at = end.end()
+                else:
+                    unclosed.add(tag)
+        elif tag == "a":
             in_link = not closing
         elif tag == "br":
             parts.append(" ")

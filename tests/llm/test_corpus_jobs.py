@@ -189,6 +189,12 @@ def test_pages_keep_the_article_only():
     assert extraction.main_text(None, extraction.PLAIN_WEIGHTS) == extraction.main_text("<p", extraction.PLAIN_WEIGHTS) == ""
 
 
+def test_pages_are_read_to_their_end():
+    page = """<article><p>One <svg viewBox="0 0 1 1"/>two.<p><button-group>Three.</button-group><p>If <math><mi>x</mi><mo>=</mo><mn>1</mn>
+    </math> then.<p>Four <button>five.<p>Six <svg><text>not this</text></svg>seven.<script>var a;</article>"""
+    assert extraction.main_text(page, extraction.PLAIN_WEIGHTS) == "One two.\nThree.\nIf x=1 then.\nFour five.\nSix seven."
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(3)
     for _ in range(40):
