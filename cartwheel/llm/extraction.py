@@ -1,12 +1,13 @@
 """The main text of web pages, found by a minimum cut.
 
-A page is read as a row of text blocks.  Containers that say what they hold
-(``article``, ``nav``, a class such as ``sidebar``) give strong evidence for
-their blocks; for the others a small classifier, learnt from the blocks whose
-containers are plain, weighs their shape: length, links, punctuation, place.
-The evidence becomes the capacity of an edge to "content" or "boilerplate",
-and blocks that follow each other or share a container are tied by further
-edges.  The cheapest cut keeps ties whole where evidence is weak.
+A page is read as a row of text blocks.  Two kinds of evidence are added up
+for each: what its containers say they hold (``article``, ``nav``, a class
+such as ``sidebar``), which counts less where their names disagree, and its
+shape (length, links, punctuation, place), weighed by a small classifier that
+is learnt from the blocks whose containers are plain to read.  The sum
+becomes the capacity of an edge to "content" or "boilerplate", and blocks that
+follow each other or share a container are tied by further edges.  The
+cheapest cut keeps ties whole where evidence is weak or contradictory.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from cartwheel.llm.common import with_columns_of_text
 
 MAX_TRAINING_PAGES = 2_000
-CERTAIN = 12.0  # evidence of a container that says what it holds
+SHAPE = 4.0  # the most that a block's shape counts
+NAMED = 6.5  # what a container's clear word counts: against a contrary shape, all ties together can still outweigh it
 NEIGHBOURS, SIBLINGS = 1.0, 0.5  # ties between blocks next to each other, and between blocks of one container
 CONTENT_TAGS = {"article", "main"}
 OTHER_TAGS = {"nav", "footer", "aside", "form", "header", "menu", "dialog"}
@@ -34,6 +36,10 @@ disqus footer form gdpr header masthead menu modal nav navbar navigation newslet
 pagination popup promo promoted promotion related reply replies share sharing sidebar social sponsor sponsored
 subscribe subscription toolbar widget
 """.split())
+DISCUSSION = set("comment comments disqus reply replies".split())
+COMMENTS = -1.5  # what a container of reader comments says, also about articles in it
+#: Class names that tell what stands elsewhere on the page, such as has-sidebar or comments-open.
+ELSEWHERE = re.compile(r"(?:has|with|no|without|hide|show)[-_]|.*[-_](?:open|closed|enabled|disabled)$")
 RAW = "script|style|title|textarea"  # hold no markup, and last to the page's end if they are not closed
 #: Left out up to their end tag; one that has none is only a tag.  An annotation repeats a formula in another notation.
 UNREAD = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in
@@ -49,34 +55,42 @@ HOLDERS = CONTENT_TAGS | OTHER_TAGS | set("body div section table ul ol dl figur
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>]).*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^>"'])*+)(?:>|\Z)""", re.S | re.I)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
 @dataclass
 class Block:
     text: str
     holder: int  # number of the innermost container
-    evidence: int  # 1 content, -1 boilerplate, 0 unknown
+    evidence: float  # what its containers say: 1 content, -1 boilerplate, 0 nothing
     linked: int  # characters inside links
     heading: bool
 
 
-def says(tag: str, attributes: str, inside: int) -> int:
-    """What a container says about its blocks; without a word of its own it is like the one around it."""
-    if tag in CONTENT_TAGS:
-        return 1
-    if tag in OTHER_TAGS:
-        return inside if tag == "header" and inside > 0 else -1  # an article's own head holds its title
-    names = {w for m in NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    if tag != "body" and names & OTHER_NAMES:
-        return -1
-    return 1 if names & CONTENT_NAMES else inside
+def says(tag: str, attributes: str, inside: float) -> float:
+    """What a container says about its blocks; without a word of its own it is like the one around it.
+
+    Its tag has two votes and each of its class names, id and role one.
+    """
+    if inside == COMMENTS or tag == "header" and inside > 0:  # an article's own head holds its title
+        return inside
+    content, other, discussion = 2 * (tag in CONTENT_TAGS), 2 * (tag in OTHER_TAGS), False
+    for name in {n for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()}:
+        words = set() if ELSEWHERE.match(name) else set(re.split(r"[^a-z]+", name))
+        if words & OTHER_NAMES:
+            other += tag != "body"
+            discussion |= tag != "body" and (name in DISCUSSION or tag not in CONTENT_TAGS and bool(words & DISCUSSION))
+        elif words & CONTENT_NAMES:
+            content += 1
+    if discussion and content <= 2 * (tag in CONTENT_TAGS):
+        return COMMENTS
+    return (content - other) / (content + other) if content + other else inside
 
 
 def blocks_of(page: str) -> list[Block]:
     """The page's text blocks in order, character references decoded and white space evened out."""
     out: list[Block] = []
-    stack, count = [("", 0, 0)], 0  # name, number, what it says
+    stack, count = [("", 0, 0.0)], 0  # name, number, what it says
     parts: list[str] = []
     linked, in_link, heading, at = 0, False, False, 0
 
@@ -185,11 +199,9 @@ def main_text(page: str | None, weights: np.ndarray) -> str:
     blocks = blocks_of(page or "")
     if not blocks:
         return ""
-    lean = np.clip(shape(blocks) @ weights, -4, 4)
+    lean = np.clip(shape(blocks) @ weights, -SHAPE, SHAPE) + NAMED * np.array([b.evidence for b in blocks])
     ties, last = {}, {}
     for i, b in enumerate(blocks):
-        if b.evidence:
-            lean[i] = b.evidence * CERTAIN
         if i:
             ties[i - 1, i] = NEIGHBOURS
         if b.holder in last:
@@ -205,7 +217,7 @@ def fit_shapes(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> np.ndar
     share = max_pages / max(1, known.count())
 
     def moments(texts: list[str | None]) -> list[tuple[str]]:
-        return [("".join(f"{b.evidence} {' '.join(f'{v:.4f}' for v in x)}\n" for b, x in zip(own, shape(own)) if b.evidence),)
+        return [("".join(f"{b.evidence} {' '.join(f'{v:.4f}' for v in x)}\n" for b, x in zip(own, shape(own)) if abs(b.evidence) >= 1),)
                 for own in map(blocks_of, texts)]
 
     drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < min(1.0, share) * (1 << 30))

@@ -189,6 +189,13 @@ def test_pages_keep_the_article_only():
     assert extraction.main_text(None, extraction.PLAIN_WEIGHTS) == extraction.main_text("<p", extraction.PLAIN_WEIGHTS) == ""
 
 
+def test_container_names_are_weighed():
+    long = "A long sentence, with a comma, tells what happened on that day."
+    page = f"""<nav class="main-menu"><a href=/>Home</a></nav><div class="content has-sidebar"><p>{long}<p>{long}</div><div class="post widget"><p>{long}
+    <p><a href=/x>More</a></div><section class="comments"><article class="comment"><p>{long}</article></section><footer>{long}</footer>"""
+    assert extraction.main_text(page, extraction.PLAIN_WEIGHTS) == "\n".join([long] * 3)
+
+
 def test_pages_are_read_to_their_end():
     page = """<article><p>One <svg viewBox="0 0 1 1"/>two.<p><button-group>Three.</button-group><p>If <math><mi>x</mi><mo>=</mo><mn>1</mn>
     </math> then.<p>Four <button>five.<p>Six <svg><text>not this</text></svg>seven.<script>var a;</article>"""
