@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.llm.centroids import cluster_vectors
 from cartwheel.llm.common import fold, read_table
 from cartwheel.llm.cover_tree import link_vectors
 from cartwheel.llm.decontamination import find_contamination
@@ -15,9 +16,11 @@ from cartwheel.llm.language import fit_languages, identify_language
 from cartwheel.llm.lm_scoring import fit_scorer, score_texts
 from cartwheel.llm.packing import pack_documents
 from cartwheel.llm.prob_minhash import near_duplicates
+from cartwheel.llm.quality import judge_quality
 from cartwheel.llm.secret_scan import BASE_RULES, scan_secrets
 from cartwheel.llm.sharding import shuffle_into_shards
 from cartwheel.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from cartwheel.llm.whitening import whiten
 
 
 def vocabulary() -> str:
@@ -105,3 +108,21 @@ def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Which embeddings are near copies of each other, and which one of each component to keep."""
     found = link_vectors(read_table(spark, root, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are well-formed text, with the counts that say so."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judge_quality(read_table(spark, root, "documents").select("doc_id", "text"), report=counts).select(
+        "doc_id", *counts, failed.alias("base_failed"), (~failed & F.col("rejected_by").isNull()).alias("kept"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest of forty centroids to every embedding."""
+    return cluster_vectors(read_table(spark, root, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as its sixteen strongest uncorrelated components of unit variance."""
+    return whiten(read_table(spark, root, "embeddings"))
