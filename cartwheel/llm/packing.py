@@ -6,12 +6,15 @@ packed on its own by best-two-fit: a sequence is filled greedily with the
 largest pieces that fit, then its smallest piece is taken out again if two
 waiting pieces together fill the larger gap more tightly.  A pool ends with
 at most a few part-filled sequences, so packing pools apart costs next to
-nothing, and no task holds more than a pool.
+nothing, and no task holds more than a pool.  Only lengths go through the
+pools; the ids themselves are joined to their places afterwards.
 """
 
 from __future__ import annotations
 
 import base64
+import json
+import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
@@ -29,11 +32,16 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 POOL_PIECES = 16_384
 PLACED = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
+PLACED_COLUMNS = [column.split()[0] for column in PLACED.split(", ")]
 
 
 @lru_cache(maxsize=1)
 def encoder(ranks_file: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids, over a byte-level BPE vocabulary given as ranks; names of special tokens are plain text.
+    """A function from a text to its ids, over a byte-level BPE vocabulary given as ranks.
+
+    Marks such as an end-of-text token, which the tokenizer's JSON file of the
+    same name lists as added tokens, become their own id wherever a text
+    contains them; without that file they are plain text.
 
     The usual split pattern looks ahead so that of several white-space
     characters the last one stays with the next word.  Where no two stand
@@ -44,11 +52,21 @@ def encoder(ranks_file: str) -> Callable[[str], np.ndarray]:
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    described, marks = os.path.splitext(ranks_file)[0] + ".json", {}
+    if os.path.exists(described):
+        with open(described, encoding="utf-8") as tokenizer:
+            marks = {t["content"]: t["id"] for t in json.load(tokenizer)["added_tokens"]}
     words = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
-    exact = tiktoken.Encoding("exact", pat_str=words + r"|\s+(?!\S)|\s+", mergeable_ranks=ranks, special_tokens={})
+    exact = tiktoken.Encoding("exact", pat_str=words + r"|\s+(?!\S)|\s+", mergeable_ranks={b: i for b, i in ranks.items() if i not in marks.values()}, special_tokens=marks)
     plain = tiktoken.Encoding("plain", pat_str=words + r"|\s+", mergeable_ranks=ranks, special_tokens={})
     runs = re.compile(r"\s\s")
-    return lambda text: np.array((exact if runs.search(text) else plain).encode_ordinary(text), "<u4")
+
+    def encode(text: str) -> np.ndarray:
+        if any(mark in text for mark in marks):
+            return np.array(exact.encode(text, allowed_special="all"), "<u4")
+        return np.array((exact if runs.search(text) else plain).encode_ordinary(text), "<u4")
+
+    return encode
 
 
 def cut(tokens: int, limit: int) -> list[tuple[int, int]]:
@@ -62,26 +80,27 @@ def token_pieces(docs: DataFrame, vocabulary: str, limit: int = SEQUENCE_TOKENS,
     """Pieces of at most ``limit`` tokens of every document of ``docs`` (``doc_id``, ``text``).
 
     A document is its text's ids and one end mark; a null text is empty.
+    ``row`` numbers the documents, so that repeated ones stay apart;
     ``with_ids`` adds the ids themselves.
     """
-    kinds = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
+    kinds = [("row", pa.int64()), ("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
              ("ids_crc32", pa.int64())] + [("token_ids", pa.list_(pa.int32()))] * with_ids
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", token_ids array<int>" * with_ids
+    schema = "row bigint, doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", token_ids array<int>" * with_ids
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part, rows = batch.slice(at, 512), []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
+                for row, doc_id, text in zip(*(part.column(i).to_pylist() for i in (0, 1)), part.column(2)):
                     ids = np.append(encode(text.as_py() or ""), np.uint32(END_OF_DOCUMENT))
                     for n, (start, length) in enumerate(cut(len(ids), limit)):
                         own = ids[start:start + length]
-                        rows.append((doc_id, n, start, length, zlib.crc32(own)) + (own.view("<i4"),) * with_ids)
+                        rows.append((row, doc_id, n, start, length, zlib.crc32(own)) + (own.view("<i4"),) * with_ids)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, (_, k) in zip(zip(*rows), kinds)],
                                                  names=[n for n, _ in kinds])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(pieces, schema)
+    return docs.select(F.monotonically_increasing_id(), F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(pieces, schema)
 
 
 def best_two_fit(lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,11 +169,13 @@ def pack_documents(docs: DataFrame, vocabulary: str, limit: int = SEQUENCE_TOKEN
     pools = max(1, round(pieces.count() / POOL_PIECES))
 
     def place(key: tuple, pool: pd.DataFrame) -> pd.DataFrame:
-        pool = pool.sort_values(["length", "doc_id", "piece", "ids_crc32"], ignore_index=True)
+        pool = pool.sort_values(["length", "row", "piece"], ignore_index=True)
         sequence, pool["offset"] = best_two_fit(pool["length"].to_numpy(), limit)
         pool["sequence_id"] = (int(key[0]) << 32) + sequence
         return pool
 
-    schema = PLACED + ", token_ids array<int>" * with_ids
-    pool = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(pools))
-    return pieces.groupBy(pool.alias("pool")).applyInPandas(place, schema)
+    pool = F.pmod(F.xxhash64("row", "piece"), F.lit(pools))
+    placed = pieces.drop("token_ids").groupBy(pool.alias("pool")).applyInPandas(place, "row bigint, " + PLACED)
+    if with_ids:
+        placed = placed.join(pieces.select("row", "piece", "token_ids"), ["row", "piece"])
+    return placed.select(*PLACED_COLUMNS, *["token_ids"] * with_ids)
