@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import with_columns_of_text
+from cartwheel.llm.common import distinct_sample, with_columns_of_text
 
 MAX_TRAINING_PAGES = 2_000
 SHAPE = 4.0  # the most that a block's shape counts
@@ -214,13 +214,12 @@ def main_text(page: str | None, weights: np.ndarray) -> str:
 def fit_shapes(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> np.ndarray:
     """Learn the classifier from blocks whose containers say what they are, on at most about ``max_pages`` pages."""
     known = pages.select(F.coalesce("html", F.lit("")).alias("text"))
-    share = max_pages / max(1, known.count())
 
     def moments(texts: list[str | None]) -> list[tuple[str]]:
         return [("".join(f"{b.evidence} {' '.join(f'{v:.4f}' for v in x)}\n" for b, x in zip(own, shape(own)) if abs(b.evidence) >= 1),)
                 for own in map(blocks_of, texts)]
 
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < min(1.0, share) * (1 << 30))
+    drawn = distinct_sample(known, max_pages)
     lines = "".join(sorted(r["rows"] for r in with_columns_of_text(drawn, {"rows": "string"}, moments).select("rows").collect()))
     rows = np.array(lines.split(), float).reshape(-1, 8)
     y, x = rows[:, 0] > 0, rows[:, 1:]

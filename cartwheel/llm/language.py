@@ -6,6 +6,7 @@ per language is fitted on that likeness to a set of landmark texts (the
 Nyström approximation), one language against the rest.  The likeness is a
 product of presence vectors, so the landmarks and the fitted coefficients
 fold into one matrix, and a batch of texts is scored by one matrix product.
+Only the landmarks and sums over the other texts reach the driver.
 """
 
 from __future__ import annotations
@@ -15,14 +16,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import with_columns_of_text
+from cartwheel.llm.common import distinct_sample, staged, with_columns_of_text
 
 UNDETERMINED = "und"
 MAX_PER_LANGUAGE = 1_000
-LANDMARKS_PER_LANGUAGE = 100
+LANDMARKS = 400  # shared out among the languages
+SUMS = 16  # tasks that add up the fit, each a matrix of landmarks by landmarks
 RIDGE = 1e-2
 PAIR_BITS, TRIPLE_BITS = 13, 14
 SIZE = 256 + (1 << PAIR_BITS) + (1 << TRIPLE_BITS)
@@ -66,43 +68,57 @@ class LanguageModel:
         return out
 
 
-def fit_languages(labelled: DataFrame, per_language: int = MAX_PER_LANGUAGE,
-                  landmarks: int = LANDMARKS_PER_LANGUAGE) -> LanguageModel:
-    """Fit to ``text`` and ``lang``; uses at most about ``per_language`` texts of each language, drawn by a hash.
+def packed(texts: list[str]) -> list[bytes]:
+    return [row.tobytes() for row in np.packbits(presence(texts).astype(bool), axis=1)]
+
+
+def unpacked(rows: list[bytes]) -> np.ndarray:
+    bits = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1)
+    return unit(np.unpackbits(bits, axis=1)[:, :SIZE].astype(np.float32))
+
+
+def fit_languages(labelled: DataFrame, per_language: int = MAX_PER_LANGUAGE, landmarks: int = LANDMARKS) -> LanguageModel:
+    """Fit to ``text`` and ``lang``; uses about ``per_language`` distinct texts of each language, drawn by a hash.
 
     Rows without a language or a letter are left out.  Without any row left
     every text is undetermined.
     """
-    known = labelled.select("text", "lang").where("lang is not null and text rlike '\\\\p{L}'")
-    shares = {r["lang"]: min(1.0, per_language / r["n"]) for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not shares:
+    known = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sample = staged(distinct_sample(known, per_language, "lang"), "language-sample")
+    sizes = {r["lang"]: r["count"] for r in sample.groupBy("lang").count().collect()}
+    languages, total = sorted(sizes), sum(sizes.values())
+    if not languages:
         return LanguageModel([], np.zeros((SIZE, 0), np.float32))
-    share = F.lit(0.0)
-    for lang, part in shares.items():
-        share = F.when(F.col("lang") == lang, part).otherwise(share)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, BATCH):
+                yield pa.RecordBatch.from_arrays([pa.array(packed(batch.column(0).slice(at, BATCH).to_pylist()), pa.binary())], names=["bits"])
+
+    first = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
+    chosen = sample.withColumn("place", first).where(F.col("place") <= max(1, landmarks // len(languages)))
+    bits = sorted(r["bits"] for r in chosen.select("text").mapInArrow(reduce, "bits binary").collect())
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = unpacked(bits).T
+        gram, told = np.zeros((len(bits), len(bits))), np.zeros((len(bits), len(languages)))
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH):
                 part = batch.slice(at, BATCH)
-                bits = np.packbits(presence(part.column(0).to_pylist()).astype(bool), axis=1)
-                yield pa.RecordBatch.from_arrays([part.column(1), pa.array([b.tobytes() for b in bits], pa.binary())], names=["lang", "bits"])
-
-    rows = sorted(known.where(draw < share * (1 << 30)).mapInArrow(reduce, "lang string, bits binary").collect(),
-                  key=lambda r: (r["lang"], r["bits"]))
-    languages = sorted({r["lang"] for r in rows})
-    x = unit(np.unpackbits(np.frombuffer(b"".join(r["bits"] for r in rows), np.uint8).reshape(len(rows), -1), axis=1)[:, :SIZE].astype(np.float32))
-    own = np.array([languages.index(r["lang"]) for r in rows])
-    chosen = np.concatenate([np.flatnonzero(own == k)[:: max(1, int((own == k).sum()) // landmarks)][:landmarks]
-                             for k in range(len(languages))])
-    marks = x[chosen].astype(np.float64)
-    likeness, among = x @ marks.T.astype(np.float32), marks @ marks.T
-    even = len(rows) / (len(languages) * np.bincount(own, minlength=len(languages)))[own]  # languages weigh alike
-    left = likeness.T.astype(np.float64) * even
-    alpha = np.linalg.solve(left @ likeness + RIDGE * len(rows) / len(chosen) * among + 1e-6 * np.eye(len(chosen)),
-                            left @ np.eye(len(languages))[own])
-    return LanguageModel(languages, (marks.T @ alpha).astype(np.float32))
+                likeness = (unit(presence(part.column(0).to_pylist())) @ marks).astype(np.float64)
+                own = np.array([languages.index(v) for v in part.column(1).to_pylist()])
+                even = total / (len(languages) * np.array([sizes[v] for v in languages]))[own]  # languages weigh alike
+                gram += (likeness.T * even) @ likeness
+                told += (likeness.T * even) @ np.eye(len(languages))[own]
+        yield pa.RecordBatch.from_arrays([pa.array([gram.tobytes()]), pa.array([told.tobytes()])], names=["gram", "told"])
+
+    gram, told = np.zeros((len(bits), len(bits))), np.zeros((len(bits), len(languages)))
+    for row in sample.select("text", "lang").coalesce(SUMS).mapInArrow(add_up, "gram binary, told binary").collect():
+        gram += np.frombuffer(row["gram"]).reshape(gram.shape)
+        told += np.frombuffer(row["told"]).reshape(told.shape)
+    marks = unpacked(bits)
+    alpha = np.linalg.solve(gram + RIDGE * total / len(bits) * (marks @ marks.T) + 1e-6 * np.eye(len(bits)), told)
+    return LanguageModel(languages, marks.T @ alpha.astype(np.float32))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

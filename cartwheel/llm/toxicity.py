@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import staged, with_columns_of_text
+from cartwheel.llm.common import distinct_sample, staged, with_columns_of_text
 
 MAX_LABELLED = 20_000
 MAX_FEATURES = 2_000
@@ -104,14 +104,10 @@ def fit_logistic(rows: list[list[int]], twins: list[list[int]], labels: np.ndarr
 def fit_toxicity(labelled: DataFrame, max_labelled: int = MAX_LABELLED, max_features: int = MAX_FEATURES) -> ToxicityModel:
     """Fit a model to ``text`` and ``toxic`` (0 or 1); rows with a null label are left out.
 
-    At most about ``max_labelled`` rows are used, drawn by a hash of the
+    About ``max_labelled`` distinct rows are used, drawn by a hash of the
     text.  Without any labelled row the model scores every text 0.5.
     """
     known = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    total = known.count()
-    if not total:
-        return ToxicityModel({}, 0.0)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,10 +117,11 @@ def fit_toxicity(labelled: DataFrame, max_labelled: int = MAX_LABELLED, max_feat
                  pa.array([sorted(features(swapped(w))) if w & SWAPS.keys() else None for w in words], pa.list_(pa.string()))],
                 names=["toxic", "features", "twin"])
 
-    sample = staged(known.where(draw < min(1.0, max_labelled / total) * (1 << 30))
-                    .mapInArrow(split, "toxic int, features array<string>, twin array<string>"), "toxicity-sample")
+    sample = staged(distinct_sample(known, max_labelled).select("text", "toxic").mapInArrow(split, "toxic int, features array<string>, twin array<string>"), "toxicity-sample")
     n, toxic = sample.agg(F.count(F.lit(1)), F.sum("toxic")).first()
-    if not n or toxic in (0, n):  # nothing to tell apart
+    if not n:
+        return ToxicityModel({}, 0.0)
+    if toxic in (0, n):  # nothing to tell apart
         return ToxicityModel({}, float(np.log(((toxic or 0) + 0.5) / (n - (toxic or 0) + 0.5))))
     a, both = F.col("a").cast("double"), F.col("both").cast("double")
     chi2 = (n * F.pow(a * (n - toxic) - (both - a) * toxic, 2)
