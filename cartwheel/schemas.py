@@ -35,6 +35,8 @@ SOURCE_DDL = {
                     "reviews array<struct<rating:int,comment:string,date:string,reviewerEmail:string>>",
     "cart_feed": "fetched_at timestamp_ntz, id bigint, userId bigint, "
                  "products array<struct<id:bigint,title:string,price:decimal(12,2),quantity:int>>",
+    "cart_history": "fetched_at timestamp_ntz, id bigint, userId bigint",
+    "product_history": "fetched_at timestamp_ntz, id bigint, title string, price decimal(12,2)",
     "shop_orders": "id bigint, user_id bigint, cart_id bigint, delivery_address_id bigint, "
                    "total decimal(10,2), discounted_total decimal(10,2), status string, "
                    "created_at timestamp_ntz",

@@ -51,6 +51,10 @@ class SnapshotStore:
         latest = self._latest("published")
         return latest[1] if latest else None
 
+    def versions(self) -> list[str]:
+        """Ids of all published versions, newest first."""
+        return [version for _, version in self._marks("published")]
+
     def publish(self, version: str) -> None:
         """Make ``version`` current."""
         self._mark("published", version)
@@ -97,10 +101,15 @@ class SnapshotStore:
 
     def read(self, name: str, version: str | None = None) -> DataFrame | None:
         """A table of one version, or as last published: a load may bring only some of the tables."""
-        versions = [version] if version else [v for _, v in self._marks("published")]
+        versions = [version] if version else self.versions()
         path = next(filter(None, (self.table_path(v, name) for v in versions)), None)
         return None if path is None else self.spark.read.parquet(path)
 
+    def read_all(self, name: str) -> DataFrame | None:
+        """What all published versions hold of a table to which each version only adds rows."""
+        paths = [p for p in (self.table_path(v, name) for v in self.versions()) if p]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def has_table(self, version: str | None, name: str) -> bool:
         return self.table_path(version, name) is not None
 

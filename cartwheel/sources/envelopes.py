@@ -31,6 +31,19 @@ def read_envelope(spark: SparkSession, path: str, field: str, record_schema: T.S
     return raw.select(F.inline(F.col(field))).select(*record_schema.fieldNames())
 
 
+def read_pulls(spark: SparkSession, path: str, field: str, record_schema: T.StructType) -> DataFrame:
+    """One row per element of ``field`` over all response files under ``path``, each with its file's ``fetched_at``.
+
+    A file is one object that the landing job stamped with the time of the
+    pull; a pull may take many files.  Unknown keys are ignored and absent
+    ones are null, but a file that is no such object fails the read, so that
+    no response is lost unseen.
+    """
+    envelope = T.StructType([T.StructField("fetched_at", T.StringType()), T.StructField(field, T.ArrayType(record_schema))])
+    files = spark.read.schema(envelope).json(path, multiLine=True, mode="FAILFAST")
+    return (files.select(F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), F.inline(field)))
+
+
 def parse_envelopes(bodies: DataFrame, body_col: str, field: str, record_schema: T.StructType | str) -> DataFrame:
     """The same for response bodies held in a string column (for example a landed HTTP log)."""
     if isinstance(record_schema, str):

@@ -9,7 +9,7 @@ import pytest
 from cartwheel.session import build_session
 
 SHOP_TABLES = [
-    "shop_users", "addresses", "product_feed", "cart_feed", "shop_orders", "order_items",
+    "shop_users", "addresses", "product_feed", "product_history", "cart_feed", "shop_orders", "order_items",
     "payments", "shipments", "shipment_status", "inventory", "warehouses", "couriers",
 ]
 

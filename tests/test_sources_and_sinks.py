@@ -159,3 +159,22 @@ def test_migration_resumes_after_a_stop(spark, scratch):
     again = load.migrate_documents_into(spark, root, scratch)
     assert again != pending
     assert rows_of(store.read("orders")) == rows_of(store.read("orders", pending))
+
+
+def test_responses_become_feed_tables(spark, scratch):
+    """The records are made up for this test."""
+    from cartwheel.plans.pulls import ingest_responses
+
+    files = [("2026-01-03T00:00:00.000001", [{"id": 1, "title": " Căni \n\"two\" ", "price": 10.1, "reviews": [], "brand": "x"}]),
+             ("2026-01-03T00:00:00.000001", [{"id": 2}, {"id": 2}]), ("2026-01-04", [])]
+    os.makedirs(f"{scratch}/products")
+    for i, (at, records) in enumerate(files):
+        with open(f"{scratch}/products/{i}.json", "w", encoding="utf-8") as out:
+            json.dump({"total": 3, "products": records, "fetched_at": at}, out, ensure_ascii=i % 2 == 0, indent=i)
+    stored = ingest_responses(spark, {"product_feed": f"{scratch}/products"}, f"{scratch}/store").read("product_feed")
+    rows = sorted((r["id"], r["title"], str(r["price"]), r["reviews"], r["fetched_at"].microsecond) for r in stored.collect())
+    assert rows == [(1, " Căni \n\"two\" ", "10.10", [], 1), (2, None, "None", None, 1), (2, None, "None", None, 1)]
+    with open(f"{scratch}/products/cut.json", "w", encoding="utf-8") as out:
+        out.write('{"products": [{"id": 3')
+    with pytest.raises(Exception, match="(?i)malformed"):
+        ingest_responses(spark, {"product_feed": f"{scratch}/products"}, f"{scratch}/store")
