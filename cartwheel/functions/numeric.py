@@ -46,18 +46,3 @@ def ratio_half_even(num: Column, den: Column, places: int) -> Column:
     q = F.when(exact_half & (F.pmod(q, F.lit(2)) == 1), q - 1).otherwise(q)
     signed = F.when(num.cast(_BIG) < 0, -q).otherwise(q)
     return (signed / F.lit(scale)).cast("double")
-
-
-def mean_double(total: Column, count: Column) -> Column:
-    """Unrounded mean as a double; null when there is nothing to average."""
-    return F.when(count > 0, total.cast("double") / count.cast("double"))
-
-
-def round_half_up(value: Column, places: int) -> Column:
-    """Half away from zero on a decimal value (Spark's ``round`` on decimals)."""
-    return F.round(value, places)
-
-
-def round_half_even(value: Column, places: int) -> Column:
-    """Half to even on a decimal value (``bround`` on decimals is exact)."""
-    return F.bround(value, places)

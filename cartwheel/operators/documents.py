@@ -42,16 +42,26 @@ def review_rows(t: ShopTables, seed: int = 42) -> DataFrame:
     return resolve_reviewers(feeds.review_elements(feeds.catalogue(t.product_feed)), t.shop_users, seed)
 
 
-def docs_products(t: ShopTables, seed: int = 42) -> DataFrame:
-    """Products (first pull) embedding their reviews in array order and stock per warehouse."""
+def docs_products(t: ShopTables, seed: int = 42, ratings_only: bool = False) -> DataFrame:
+    """Products (first pull) embedding their reviews in array order and stock per warehouse.
+
+    With ``ratings_only`` a review is its rating: no text is read and no reviewer looked up.
+    """
+    if ratings_only:
+        rated = feeds.rated_catalogue(t.product_feed).withColumn("reviews", F.coalesce("reviews", F.array()))
+        return _with_stock(rated.select(*_ids("products"), "title", "price", "id", "reviews"), t)
     cat = feeds.catalogue(t.product_feed, ["title", "price"]).select(*_ids("products"), "title", "price", "id")
     reviews = review_rows(t, seed)
     with_reviews = embed_many(
         cat, "id", reviews, "product_id", "reviews", [F.col("position")],
         [F.col("user_id").alias("user_source_id"), "rating", "comment", F.col("review_date").alias("date")])
+    return _with_stock(with_reviews, t)
+
+
+def _with_stock(products: DataFrame, t: ShopTables) -> DataFrame:
     stock = remap_keys(t.inventory, "warehouse_id", "warehouses", t.warehouses)
     out = embed_many(
-        with_reviews, "id", stock, "product_id", "inventory", [F.col("id")],
+        products, "id", stock, "product_id", "inventory", [F.col("id")],
         ["warehouse_id", "stock_level", "reserved_quantity", "min_stock_level"])
     return out.select("_id", "source_id", "title", "price", "reviews", "inventory")
 
@@ -84,18 +94,21 @@ ADDRESS_FIELDS = ["street", "city", "postal_code", "country"]
 
 
 def docs_orders(t: ShopTables, items: bool = True, payment: bool = True, shipment: bool = True,
-                history: bool = True, address: bool = True) -> DataFrame:
+                history: bool = True, address: bool = True, checked: bool = False) -> DataFrame:
     """Orders embedding address, items at purchase price, first payment and first shipment.
 
     The flags leave out parts a caller does not read, so a question asked of
     the documents assembles only the arrays it needs.  An order keeps its
     lowest-id payment and lowest-id shipment (with that shipment's lines and
-    its full, time-ordered tracking history).
+    its full, time-ordered tracking history).  With ``checked``, references
+    to documents that do not exist are null, at the cost of a join each;
+    questions that join the referenced documents anyway need no check.
     """
-    o = t.shop_orders
-    base = o.select(*_ids("orders"), "id",
-                    document_id("users", F.col("user_id")).alias("user_id"),
-                    document_id("carts", F.col("cart_id")).alias("cart_id"),
+    def referring(df: DataFrame, column: str, collection: str, documents: DataFrame) -> DataFrame:
+        return remap_keys(df, column, collection, documents if checked else None)
+
+    base = referring(referring(t.shop_orders, "user_id", "users", t.shop_users), "cart_id", "carts", t.cart_feed)
+    base = base.select(*_ids("orders"), "id", "user_id", "cart_id",
                     "delivery_address_id", "total", "discounted_total", "status", "created_at")
     cols = ["_id", "source_id", "user_id", "cart_id"]
     if address:
@@ -124,10 +137,10 @@ def docs_orders(t: ShopTables, items: bool = True, payment: bool = True, shipmen
                  .agg(F.min_by(F.struct("id", "courier_id", "origin_warehouse_id", "tracking_number",
                                         "created_at"), F.col("id")).alias("s"))
                  .select("order_id", "s.*"))
-        first = first.select("order_id", F.col("id").alias("shipment_id"),
-                             document_id("couriers", F.col("courier_id")).alias("courier_id"),
-                             document_id("warehouses", F.col("origin_warehouse_id")).alias("warehouse_id"),
-                             "tracking_number", "created_at")
+        first = first.select("order_id", F.col("id").alias("shipment_id"), "courier_id",
+                             F.col("origin_warehouse_id").alias("warehouse_id"), "tracking_number", "created_at")
+        first = referring(referring(first, "courier_id", "couriers", t.couriers.where("company is not null")),
+                          "warehouse_id", "warehouses", t.warehouses)
         line_index = t.order_items.select(F.col("id").alias("item_id"), "order_id", "quantity").join(
             indexed.select(F.col("id").alias("item_id"), "order_item_index"), "item_id", "left")
         first = embed_many(first, "order_id", line_index, "order_id", "items", [F.col("item_id")],

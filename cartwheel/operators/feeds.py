@@ -39,12 +39,18 @@ def rated_catalogue(product_feed: DataFrame) -> DataFrame:
     Review text is dropped before the pick, so questions about ratings never
     shuffle comments.
     """
-    slim = product_feed.select(
+    slim = product_feed.select(  # a path, which Spark prunes the scan to; it reads whole structs for a lambda over them
         "id", "fetched_at", "title", "price",
-        F.transform("reviews", lambda r: F.struct(r["rating"].alias("rating"))).alias("reviews"))
+        F.transform(F.col("reviews.rating"), lambda rating: F.struct(rating.alias("rating"))).alias("reviews"))
     return earliest_records(slim, columns=["title", "price", "reviews"])
 
 
+def reviewer_emails(product_feed: DataFrame) -> DataFrame:
+    """``reviewer_email`` of every review of the products as first pulled, without reading the reviews' text; nulls drop out."""
+    first = earliest_records(product_feed.select("id", "fetched_at", F.col("reviews.reviewerEmail").alias("emails")))
+    return first.select(F.explode("emails").alias("reviewer_email")).where("reviewer_email is not null")
+
+
 def carts(cart_feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Carts as first pulled: id and ``columns`` (default fetched_at, userId, products)."""
     return earliest_records(cart_feed, columns=columns)

@@ -192,11 +192,13 @@ def table_row_checks(df: DataFrame, keyed: bool, enums: dict[str, list[str]], li
     return totals.select(rows).select("r.*")
 
 
-def batch_report(tables: dict[str, DataFrame], keyed: list[str], edges, enums, limits, money) -> DataFrame:
+def batch_report(tables: dict[str, DataFrame], keyed: list[str], edges, enums, limits, money,
+                 parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """One row per table and check with at least one offending row; a row counts once per check.
 
     Each table is read once for its key, enum and type checks together,
-    and once more per table with references.
+    and once more per table with references, which may lead to ``parents``,
+    tables that are not checked themselves.
     """
     spark = next(iter(tables.values())).sparkSession
     parts = []
@@ -208,7 +210,7 @@ def batch_report(tables: dict[str, DataFrame], keyed: list[str], edges, enums, l
                                           money.get(name, [])).select(F.lit(name).alias("table_name"),
                                                                       "check", "violations"))
         if any(e[0] == name for e in edges):
-            parts.append(rows_breaking_references(tables, name, edges).select(
+            parts.append(rows_breaking_references({**(parents or {}), **tables}, name, edges).select(
                 F.lit(name).alias("table_name"), F.lit("foreign_key").alias("check"), "violations"))
     report = _union(parts, spark.createDataFrame([], "table_name string, check string, violations bigint"))
     rank = F.array_position(F.array(*[F.lit(c) for c in order]), F.col("check"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.numeric import ratio_half_even
 from cartwheel.operators import documents as D
+from cartwheel.operators import feeds
 from cartwheel.operators import ordered_groups as G
 from cartwheel.plans.relational import TIER_ORDER, tier_expr, tier_rank
 from cartwheel.schemas import PLACEHOLDER_FIRST_NAME, VALID_ORDER_STATUSES
@@ -101,7 +102,7 @@ def top_products_from(products: DataFrame, k: int = 5) -> DataFrame:
 
 def top_products_doc(spark: SparkSession, root: str) -> DataFrame:
     """The five most expensive products whose documents hold reviews, with mean rating."""
-    return top_products_from(D.docs_products(ShopTables(spark, root)))
+    return top_products_from(D.docs_products(ShopTables(spark, root), ratings_only=True))
 
 
 def product_tiers_from(orders: DataFrame, products: DataFrame,
@@ -128,7 +129,7 @@ def product_tiers_doc(spark: SparkSession, root: str) -> DataFrame:
     """Sold and reviewed products tiered from order-document lines and product-document arrays."""
     t = ShopTables(spark, root)
     orders = D.docs_orders(t, payment=False, shipment=False, address=False)
-    return product_tiers_from(orders, D.docs_products(t))
+    return product_tiers_from(orders, D.docs_products(t, ratings_only=True))
 
 
 # Customers ----------------------------------------------------------------------------
@@ -326,8 +327,8 @@ def top_review_cities_from(reviews: DataFrame, users: DataFrame, k: int = 3) ->
 def top_review_cities_doc(spark: SparkSession, root: str) -> DataFrame:
     """The three cities with the most reviews by reviewers matched on their exact e-mail."""
     t = ShopTables(spark, root)
-    reviews = (D.review_rows(t).where(F.col("matched"))
-               .select(F.col("user_id").alias("user_source_id")))
+    owners = feeds.email_owner(t.shop_users).withColumnRenamed("email", "reviewer_email")
+    reviews = feeds.reviewer_emails(t.product_feed).join(owners, "reviewer_email").select(F.col("user_id").alias("user_source_id"))
     return top_review_cities_from(reviews, D.docs_users(t.shop_users, t.addresses))
 
 

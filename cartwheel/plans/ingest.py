@@ -2,8 +2,8 @@
 
 The catalogue and cart feeds are normalised the way an insert-if-absent
 load in pull order would store them: the first pull of each id wins.
-Serial ids of appended rows are dense ordinals computed without a global
-sort (``functions.ordinal``).
+Rows of appended tables are written once and numbered by the tasks that
+wrote them (``functions.ordinal``).
 """
 
 from __future__ import annotations
@@ -13,17 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.ordinal import hash_spread, with_ordinal
+from cartwheel.functions.ordinal import number_rows
 from cartwheel.operators import feeds, normalize
 from cartwheel.sources.tables import ShopTables
 
-def serial_ids(df: DataFrame, key_cols: list[str], start_after: int | F.Column = 0, name: str = "id") -> DataFrame:
-    """Append fresh serial ids ``start_after + 1, start_after + 2, ...`` (dense, order not implied)."""
-    key = F.struct(*key_cols)
-    numbered = with_ordinal(df, hash_spread(key), [F.col(c) for c in key_cols], "_ordinal")
-    return numbered.withColumn(name, (F.lit(start_after) if not isinstance(start_after, F.Column)
-                                      else start_after) + F.col("_ordinal") + 1).drop("_ordinal")
-
 
 def product_candidates(product_feed: DataFrame) -> DataFrame:
     """products rows: one per feed id, first pull wins; title and price exactly as sent."""
@@ -33,7 +26,7 @@ def product_candidates(product_feed: DataFrame) -> DataFrame:
 def review_candidates(t: ShopTables, seed: int = 42, stored_max_id: int | F.Column = 0) -> DataFrame:
     """reviews rows from the first pull of each product, reviewer resolved by e-mail."""
     rows = normalize.resolve_reviewers(feeds.review_elements(feeds.catalogue(t.product_feed)), t.shop_users, seed)
-    rows = serial_ids(rows, ["product_id", "position"], stored_max_id)
+    rows = number_rows(rows, "id", stored_max_id)
     return rows.select("id", "product_id", "position", "user_id", "rating", "comment", "review_date", "matched")
 
 
@@ -46,7 +39,7 @@ def cart_candidates(cart_feed: DataFrame, as_of: dt.datetime) -> DataFrame:
 def cart_line_candidates(cart_feed: DataFrame, stored_max_id: int | F.Column = 0) -> DataFrame:
     """cart_items rows: one per element of each cart's first-pulled products array."""
     lines = feeds.cart_lines(feeds.carts(cart_feed, ["userId", "products"])).select("cart_id", "position", "product_id", "quantity")
-    return serial_ids(lines, ["cart_id", "position"], stored_max_id).select(
+    return number_rows(lines, "id", stored_max_id).select(
         "id", "cart_id", "position", "product_id", "quantity")
 
 

@@ -12,17 +12,20 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
+from cartwheel.functions.ordinal import number_rows
 from cartwheel.operators import documents as D
 from cartwheel.operators import feeds, lifecycle, normalize
 from cartwheel.operators import quality as Q
 from cartwheel.plans import ingest
 from cartwheel.session import fresh_run_dir
 from cartwheel.sinks.catalog import create_table_catalog as declare_tables
+from cartwheel.sinks.catalog import point_tables
 from cartwheel.sinks.merge import first_per_key, upsert_documents
 from cartwheel.sinks.snapshots import SnapshotStore, load_waves
 from cartwheel.sources.tables import ShopTables
@@ -48,10 +51,10 @@ def normalized_batch(t: ShopTables) -> dict[str, DataFrame]:
     return tables
 
 
-def validation_report(tables: dict[str, DataFrame]) -> DataFrame:
+def validation_report(tables: dict[str, DataFrame], parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Violations per landed table and check (primary_key, foreign_key, enum, type)."""
     return Q.batch_report(tables, Q.LANDED_KEYED_TABLES, Q.LANDED_FOREIGN_KEYS, Q.LANDED_ENUMS,
-                          Q.LANDED_LENGTH_LIMITS, Q.LANDED_MONEY_COLUMNS)
+                          Q.LANDED_LENGTH_LIMITS, Q.LANDED_MONEY_COLUMNS, parents)
 
 
 def publish_validated(spark: SparkSession, tables: dict[str, DataFrame], store_root: str,
@@ -64,7 +67,8 @@ def publish_validated(spark: SparkSession, tables: dict[str, DataFrame], store_r
     of ``appended`` tables are always added, numbered after the stored ones.
 
     Parents are staged before children (waves over ``edges``); the tables
-    of one wave are written concurrently.  Returns ``(version, report read
+    of one wave are written concurrently.  References to tables that the
+    batch lacks are checked against the stored ones.  Returns ``(version, report read
     back)``.  With ``strict`` a non-empty report raises ``LoadRejected``
     after it has been written.
     """
@@ -74,7 +78,8 @@ def publish_validated(spark: SparkSession, tables: dict[str, DataFrame], store_r
     version = store.new_version()
     store.write_all(version, tables, load_waves(list(tables), edges or []))
     staged = {name: store.read(name, version) for name in tables}
-    written = store.write(version, "_report", report_on(staged, report))
+    parents = {parent: store.read(parent) for child, _, parent, _ in edges or [] if child in tables and parent not in tables}
+    written = store.write(version, "_report", report_on(staged, {name: df for name, df in parents.items() if df is not None}, report))
     result = spark.read.parquet(written)
     if result.limit(1).count() == 0:
         store.publish(version)
@@ -93,8 +98,8 @@ def merged(stored: DataFrame | None, batch: DataFrame, append: bool) -> DataFram
     return stored.unionByName(batch.join(stored.select("id"), "id", "left_anti"))
 
 
-def report_on(staged: dict[str, DataFrame], report) -> DataFrame:
-    return report(staged) if callable(report) else report
+def report_on(staged: dict[str, DataFrame], parents: dict[str, DataFrame], report) -> DataFrame:
+    return report(staged, parents) if callable(report) else report
 
 
 def load_validated_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -107,63 +112,63 @@ def load_validated_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 # The sixteen loaded tables ---------------------------------------------------------------------
 
-def loaded_tables(t: ShopTables, as_of: dt.datetime = AS_OF, seed: int = 42) -> dict[str, DataFrame]:
-    """Candidate rows of the sixteen tables, parents before children."""
-    users = t.shop_users.select(*schemas.loaded_schema("users").fieldNames())
-    placeholders = normalize.placeholder_users(t.cart_feed, t.shop_users, as_of)
-    products = ingest.product_candidates(t.product_feed).unionByName(
-        normalize.backfill_products(t.product_feed, t.cart_feed))
-    reviews = ingest.review_candidates(t, seed).select(
-        "id", "product_id", "user_id", "rating", "comment", F.col("review_date").alias("date"))
-    couriers = first_per_key(t.couriers, "id")
-    companies = (couriers.where(F.col("company.id").isNotNull())
-                 .groupBy(F.col("company.id").alias("id"))
-                 .agg(F.min_by(F.struct(F.col("company.name").alias("name"),
-                                        F.col("company.contact_email").alias("contact_email")),
-                               F.col("id")).alias("c"))
-                 .select("id", "c.name", "c.contact_email"))
-    shipments = first_per_key(t.shipments, "id")
-    order_items = first_per_key(t.order_items, "id")
-    lines = lifecycle.derive_shipment_items(shipments, order_items)
-    return {
-        "users": users.unionByName(placeholders),
-        "products": products,
-        "carts": ingest.cart_candidates(t.cart_feed, as_of),
-        "cart_items": ingest.cart_line_candidates(t.cart_feed).drop("position"),
-        "reviews": reviews,
-        "addresses": first_per_key(t.addresses, "id"),
-        "orders": first_per_key(t.shop_orders, "id"),
-        "order_items": order_items,
-        "payments": first_per_key(t.payments, "id"),
+def loaded_tables(t: ShopTables, names: list[str] = schemas.LOAD_ORDER, as_of: dt.datetime = AS_OF, seed: int = 42) -> dict[str, DataFrame]:
+    """Candidate rows of the tables ``names``; only these are built.
+
+    Rows of appended tables are numbered by writing them once.  Rows that repeat an id count once.
+    """
+    def companies() -> DataFrame:
+        named = F.min_by(F.struct(F.col("company.name").alias("name"), F.col("company.contact_email").alias("contact_email")), F.col("id"))
+        return (t.couriers.where(F.col("company.id").isNotNull()).groupBy(F.col("company.id").alias("id"))
+                .agg(named.alias("c")).select("id", "c.name", "c.contact_email"))
+
+    build = {
+        "users": lambda: t.shop_users.select(*schemas.loaded_schema("users").fieldNames()).unionByName(
+            normalize.placeholder_users(t.cart_feed, t.shop_users, as_of)),
+        "products": lambda: ingest.product_candidates(t.product_feed).unionByName(
+            normalize.backfill_products(t.product_feed, t.cart_feed)),
+        "carts": lambda: ingest.cart_candidates(t.cart_feed, as_of),
+        "cart_items": lambda: ingest.cart_line_candidates(t.cart_feed).drop("position"),
+        "reviews": lambda: ingest.review_candidates(t, seed).select(
+            "id", "product_id", "user_id", "rating", "comment", F.col("review_date").alias("date")),
+        "orders": lambda: first_per_key(t.shop_orders, "id"),
         "courier_companies": companies,
-        "couriers": couriers.select("id", F.col("company.id").alias("company_id"), "full_name", "phone",
-                                    "vehicle_type"),
-        "warehouses": first_per_key(t.warehouses, "id"),
-        "inventory": first_per_key(t.inventory, "id"),
-        "shipments": shipments,
-        "shipment_items": ingest.serial_ids(lines, ["shipment_id", "order_item_id"]).select(
+        "couriers": lambda: first_per_key(t.couriers, "id").select(
+            "id", F.col("company.id").alias("company_id"), "full_name", "phone", "vehicle_type"),
+        "shipment_items": lambda: number_rows(lifecycle.derive_shipment_items(
+            first_per_key(t.shipments, "id"), first_per_key(t.order_items, "id")), "id").select(
             "id", "shipment_id", "order_item_id", "quantity"),
-        "shipment_status": first_per_key(t.shipment_status, "id"),
     }
+    return {name: build[name]() if name in build else first_per_key(t.table(name), "id") for name in names}
 
 
-def loaded_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violations of the loaded model's declared constraints, per table and check.
+def loaded_report(tables: dict[str, DataFrame], parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Violations of the loaded model's declared constraints, per table of ``tables`` and check.
 
-    References are checked between the tables given, so that a part of the model can be loaded alone.
+    References are checked against ``tables`` and ``parents``, tables that were loaded earlier; one
+    to a table that was never loaded is not checked, so that a part of the model can be loaded alone.
     """
-    edges = [e for e in schemas.LOADED_FOREIGN_KEYS if e[0] in tables and e[2] in tables]
+    known = {**(parents or {}), **tables}
+    edges = [e for e in schemas.LOADED_FOREIGN_KEYS if e[0] in tables and e[2] in known]
     return Q.batch_report(tables, schemas.LOAD_ORDER, edges, schemas.LOADED_ENUMS,
-                          schemas.LOADED_LENGTH_LIMITS, schemas.LOADED_MONEY_COLUMNS)
+                          schemas.LOADED_LENGTH_LIMITS, schemas.LOADED_MONEY_COLUMNS, parents)
 
 
 def ingest_shop_data_into(spark: SparkSession, root: str, store_root: str, strict: bool = True,
                           as_of: dt.datetime = AS_OF) -> tuple[str, DataFrame]:
-    """The whole ingest run into the snapshot store at ``store_root``; returns (version, report)."""
-    tables = loaded_tables(ShopTables(spark, root), as_of)
-    ordered = {name: tables[name] for name in schemas.LOAD_ORDER}
-    return publish_validated(spark, ordered, store_root, loaded_report, strict, schemas.LOADED_FOREIGN_KEYS,
-                             SERIAL_TABLES)
+    """The whole ingest run into the snapshot store at ``store_root``; returns (version, report).
+
+    The sixteen tables are declared in a namespace of the store's own if
+    absent, and show what was last published.
+    """
+    namespace = "shop_" + md5(store_root.encode()).hexdigest()[:12]
+    declare_tables(spark, namespace, f"{store_root.rstrip('/')}/declared")
+    version, report = publish_validated(spark, loaded_tables(ShopTables(spark, root), as_of=as_of), store_root, loaded_report,
+                                        strict, schemas.LOADED_FOREIGN_KEYS, SERIAL_TABLES)
+    store = SnapshotStore(spark, store_root)
+    if store.current() == version:
+        point_tables(spark, namespace, {name: store.table_path(version, name) for name in schemas.LOAD_ORDER})
+    return version, report
 
 
 def ingest_shop_data(spark: SparkSession, root: str) -> DataFrame:
@@ -228,21 +233,20 @@ def build_collections(t: ShopTables, as_of: dt.datetime = AS_OF) -> dict[str, Da
         "products": D.docs_products(t),
         "users": D.docs_users(t.shop_users, t.addresses),
         "carts": D.docs_carts(t, as_of),
-        "orders": D.docs_orders(t),
+        "orders": D.docs_orders(t, checked=True),
     }
 
 
 def migrate_documents_into(spark: SparkSession, root: str, store_root: str, as_of: dt.datetime = AS_OF) -> str:
     """Upsert all six collections into the document store at ``store_root``.
 
-    Each collection is merged with its stored version and written as a new
-    version; the pointer moves once all six are written.  A rerun after a
+    Each collection is merged with what was last published of it, whichever
+    version that was, and written as a new version; the pointer moves once all six are written.  A rerun after a
     stop finds the collections already written for the pending version in
     the store's pending marker and skips them; the collections are written
     by concurrent Spark jobs.
     """
     store = SnapshotStore(spark, store_root)
-    previous = store.current()
     pending = store.pending()
     if pending is None:
         pending = store.new_version()
@@ -250,7 +254,7 @@ def migrate_documents_into(spark: SparkSession, root: str, store_root: str, as_o
     todo = {}
     for name, batch in build_collections(ShopTables(spark, root), as_of).items():
         if not store.has_table(pending, name):
-            todo[name] = upsert_documents(store.read(name, previous) if previous else None, batch, name)
+            todo[name] = upsert_documents(store.read(name), batch, name)
     store.write_all(pending, todo)
     store.publish(pending)
     return pending

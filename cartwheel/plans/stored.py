@@ -45,7 +45,7 @@ def ingest_product_feed(spark: SparkSession, root: str, store_root: str | None =
 
 def ingest_product_reviews(spark: SparkSession, root: str, store_root: str | None = None, strict: bool = False) -> DataFrame:
     """Append the reviews nested in the product feed; a second run appends them again."""
-    rows = written(ingest.review_candidates(ShopTables(spark, root), stored_max_id=_last_id(spark, store_root, "reviews")), "review-rows")
+    rows = ingest.review_candidates(ShopTables(spark, root), stored_max_id=_last_id(spark, store_root, "reviews"))
     _publish(spark, {"reviews": rows.select("id", "product_id", "user_id", "rating", "comment", F.col("review_date").alias("date"))},
              store_root, strict)
     return rows
@@ -54,9 +54,8 @@ def ingest_product_reviews(spark: SparkSession, root: str, store_root: str | Non
 def ingest_cart_feed(spark: SparkSession, root: str, store_root: str | None = None, strict: bool = False) -> DataFrame:
     """Load the users and products that carts name, then the carts, then append their lines, which are returned."""
     t = ShopTables(spark, root)
-    lines = written(ingest.cart_line_candidates(t.cart_feed, _last_id(spark, store_root, "cart_items")), "cart-lines")
-    tables = loaded_tables(t) | {"cart_items": lines.drop("position")}
-    _publish(spark, {name: tables[name] for name in ("users", "products", "carts", "cart_items")}, store_root, strict)
+    lines = ingest.cart_line_candidates(t.cart_feed, _last_id(spark, store_root, "cart_items"))
+    _publish(spark, loaded_tables(t, ["users", "products", "carts"]) | {"cart_items": lines.drop("position")}, store_root, strict)
     return lines
 
 
@@ -107,7 +106,7 @@ def cart_documents(spark: SparkSession, root: str, store_root: str | None = None
 
 def order_documents(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Orders with their address, items, payment, and shipment with its tracking history."""
-    return _upsert(spark, "orders", D.docs_orders(ShopTables(spark, root)), store_root)
+    return _upsert(spark, "orders", D.docs_orders(ShopTables(spark, root), checked=True), store_root)
 
 
 def stored_monthly_sales(spark: SparkSession, root: str) -> DataFrame:

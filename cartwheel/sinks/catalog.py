@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import SparkSession
 
 from cartwheel import schemas
 
 
-def _default_sql(value) -> str:
-    if value is schemas.NOW:
-        return "current_timestamp()"
-    return repr(value)
-
-
 def table_ddl(namespace: str, name: str, location: str) -> str:
     """``CREATE TABLE IF NOT EXISTS`` with column types and declared defaults."""
     defaults = schemas.LOADED_DEFAULTS.get(name, {})
@@ -42,3 +34,10 @@ def create_table_catalog(spark: SparkSession, namespace: str, location: str) ->
             spark.sql(table_ddl(namespace, name, location))
             created.append(name)
     return created
+
+
+def point_tables(spark: SparkSession, namespace: str, paths: dict[str, str]) -> None:
+    """Let each declared table show the files under its path, such as a published version."""
+    for name, path in paths.items():
+        spark.sql(f"ALTER TABLE {namespace}.{name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(f"{namespace}.{name}")

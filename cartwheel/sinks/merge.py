@@ -1,4 +1,4 @@
-"""Keyed merges: insert-if-absent, serial appends, document upserts, column defaults.
+"""Keyed merges: insert-if-absent, document upserts, column defaults.
 
 Parquet tables have no ``ON CONFLICT`` or ``MERGE``; each merge is computed
 as a DataFrame from the stored version and the batch, then written as a
@@ -9,27 +9,27 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
 from cartwheel.functions.draws import document_id
-from cartwheel.functions.ordinal import hash_spread, with_ordinal
 
 
-def first_per_key(batch: DataFrame, key: str, order: str | None = None) -> DataFrame:
-    """One row per key: the first in ``order`` (the batch position when none is given)."""
+def first_per_key(batch: DataFrame, key: str, order: Column | None = None) -> DataFrame:
+    """One row per key: the first in ``order``, else the smallest, so that a rerun keeps the same one."""
     cols = batch.columns
-    pos = F.col(order) if order else F.monotonically_increasing_id()
-    picked = (batch.withColumn("_pos", pos).groupBy(key)
-              .agg(F.min_by(F.struct(*[c for c in cols if c != key]), F.col("_pos")).alias("_r")))
+    row = F.struct(*[c for c in cols if c != key])
+    picked = batch.groupBy(key).agg((F.min(row) if order is None else F.min_by(row, order)).alias("_r"))
     return picked.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols if c != key]).select(*cols)
 
 
-def insert_if_absent(target: DataFrame | None, batch: DataFrame, key: str = "id", order: str | None = None) -> DataFrame:
-    """Stored rows win; only batch keys absent from the target are added (first batch row per key).
+def insert_if_absent(target: DataFrame | None, batch: DataFrame, key: str, order: Column) -> DataFrame:
+    """Stored rows win; only batch keys absent from the target are added, each with its first row in ``order``.
 
-    Applying the same batch again changes nothing.
+    Spark reads files in any order, so a batch's own order has to be named;
+    for a scanned table it is ``sources.tables.file_order()``.  Applying the
+    same batch again changes nothing.
     """
     fresh = first_per_key(batch, key, order)
     if target is None:
@@ -38,14 +38,6 @@ def insert_if_absent(target: DataFrame | None, batch: DataFrame, key: str = "id"
     return target.unionByName(fresh.select(*target.columns))
 
 
-def append_serial(target: DataFrame | None, batch: DataFrame, key_cols: list[str], name: str = "id") -> DataFrame:
-    """Append the batch with new ids above the stored maximum (no conflict guard: reruns duplicate)."""
-    start = F.lit(0) if target is None else target.agg(F.coalesce(F.max(name), F.lit(0))).scalar()
-    numbered = with_ordinal(batch, hash_spread(F.struct(*key_cols)), [F.col(c) for c in key_cols], "_ordinal")
-    rows = numbered.withColumn(name, (start + F.col("_ordinal") + 1).cast("bigint")).drop("_ordinal")
-    return rows if target is None else target.unionByName(rows.select(*target.columns))
-
-
 def upsert_documents(collection: DataFrame | None, batch: DataFrame, collection_name: str,
                      key: str = "source_id") -> DataFrame:
     """``$set`` with upsert: supplied fields replace stored ones (even by null); nothing is deleted.
@@ -102,7 +94,7 @@ def merge_into_store(store, name: str, merge) -> DataFrame:
     was read from, never over it, and only then published, so a failure
     leaves the stored table as it was.  Example::
 
-        merge_into_store(store, "orders", lambda stored: insert_if_absent(stored, batch, "id"))
+        merge_into_store(store, "orders", lambda stored: insert_if_absent(stored, batch, "id", file_order()))
     """
     merged = merge(store.read(name))
     version = store.new_version()

@@ -16,9 +16,9 @@ from cartwheel.sinks.snapshots import SnapshotStore
 
 
 def read_collection(spark: SparkSession, store_root: str, name: str, version: str | None = None) -> DataFrame:
-    """Every document of one collection in the published (or the given) version of the store."""
+    """Every document of one collection in the given version of the store, or as last published."""
     store = SnapshotStore(spark, store_root)
-    path = store.table_path(version or store.current(), name)
+    path = next(filter(None, (store.table_path(v, name) for v in ([version] if version else store.versions()))), None)
     if path is None:
         raise FileNotFoundError(f"collection {name} has no completed version under {store_root}")
     return spark.read.schema(schemas.collection_schema(name)).parquet(path)

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel import schemas
 
@@ -22,6 +23,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.source_schema(name)).parquet(table_path(root, name))
 
 
+def file_order() -> Column:
+    """Where a scanned row stands in its table: file by name, then place in the file."""
+    return F.struct("_metadata.file_path", "_metadata.row_index")
+
+
 class ShopTables:
     """Lazy handles on the twelve landed shop tables under one folder."""
 

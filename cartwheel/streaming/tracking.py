@@ -7,7 +7,7 @@ the folder ``batch_id=<n>/attempt=<id>``.  A batch replayed after a failure
 recomputes the same rows from the checkpointed state and lands as another
 attempt beside the first, so nothing is overwritten or deleted and no event
 is counted twice.  The current table is the latest row of each key in the
-log (``read_current``), and ``compact`` folds the log into one version.
+log (``read_current``).
 
 Re-sent events (same id) are removed with a streaming ``dropDuplicates``
 on the event id.  There is deliberately no watermark: an event older than
@@ -94,12 +94,6 @@ def read_current(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
     return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def compact(spark: SparkSession, path: str, key: list[str], target: str) -> str:
-    """Write the current table of a change log as one new version at ``target``."""
-    read_current(spark, path, key).write.mode("errorifexists").parquet(target)
-    return target
-
-
 def run_available(aggregate: DataFrame, changes: str, checkpoint: str, name: str | None = None) -> None:
     """Process everything available now, then stop; a later call resumes from the checkpoint.
 

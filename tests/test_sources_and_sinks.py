@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel.sinks import merge
 from cartwheel.sinks.catalog import create_table_catalog
@@ -86,7 +87,7 @@ def test_upsert_documents_laws(spark):
 def test_insert_if_absent_first_batch_row_wins(spark):
     stored = spark.createDataFrame([(1, "kept")], "id bigint, v string")
     batch = spark.createDataFrame([(2, "first", 0), (2, "second", 1), (1, "ignored", 2)], "id bigint, v string, pos int")
-    out = merge.insert_if_absent(stored, batch.select("id", "v", "pos"), "id", order="pos").select("id", "v")
+    out = merge.insert_if_absent(stored, batch.select("id", "v", "pos"), "id", F.col("pos")).select("id", "v")
     assert sorted(out.collect()) == [(1, "kept"), (2, "first")]
 
 
@@ -178,3 +179,57 @@ def test_responses_become_feed_tables(spark, scratch):
         out.write('{"products": [{"id": 3')
     with pytest.raises(Exception, match="(?i)malformed"):
         ingest_responses(spark, {"product_feed": f"{scratch}/products"}, f"{scratch}/store")
+
+
+def test_batch_order_decides_which_row_is_added(spark, scratch):
+    from cartwheel.sources.tables import file_order
+
+    for i, rows in enumerate([[(1, "first")], [(1, "second" * 900), (2, "a"), (2, "b")]]):  # the later file is larger, so Spark reads it first
+        spark.createDataFrame(rows, "id bigint, v string").coalesce(1).write.parquet(f"{scratch}/batch/part={i}")
+    batch = spark.read.schema("id bigint, v string").parquet(f"{scratch}/batch/part=*").where("id > 0")
+    assert sorted(map(tuple, merge.insert_if_absent(None, batch, "id", file_order()).collect())) == [(1, "first"), (2, "a")]
+
+
+def test_migration_keeps_every_stored_document(spark, scratch):
+    from cartwheel.plans import load, stored
+    from cartwheel.sources.collections import read_collection
+    from cartwheel.sources.tables import ShopTables
+    from tests.conftest import data_root
+
+    large, small = f"{data_root()}/sf0.01", f"{data_root()}/sf0.001"
+    load.migrate_documents_into(spark, large, scratch)
+    before = {name: {r["source_id"] for r in read_collection(spark, scratch, name).select("source_id").collect()} for name in load.COLLECTIONS}
+    stored.warehouse_documents(spark, small, scratch)  # the newest version now holds one collection
+    assert read_collection(spark, scratch, "users").count() == len(before["users"])
+    load.migrate_documents_into(spark, small, scratch)
+    brought = load.build_collections(ShopTables(spark, small))
+    for name in load.COLLECTIONS:
+        after = {r["source_id"] for r in read_collection(spark, scratch, name).select("source_id").collect()}
+        assert after == before[name] | {r["source_id"] for r in brought[name].select("source_id").collect()}
+
+
+def test_loads_check_references_to_stored_tables(spark, scratch):
+    from cartwheel import schemas
+    from cartwheel.plans import load
+
+    products = spark.createDataFrame([(1, "Lamp", None)], schemas.loaded_schema("products"))
+    review = lambda product: {"reviews": spark.createDataFrame([(product, product, None, 5, None, None)], schemas.loaded_schema("reviews"))}
+    publish = lambda tables: load.publish_validated(spark, tables, scratch, load.loaded_report, edges=schemas.LOADED_FOREIGN_KEYS)
+    publish({"products": products})
+    publish(review(1))
+    with pytest.raises(load.LoadRejected):
+        publish(review(2))
+    assert sorted(r["id"] for r in SnapshotStore(spark, scratch).read("reviews").collect()) == [1]
+
+
+def test_published_tables_show_in_the_catalog(spark, scratch):
+    from hashlib import md5
+
+    from cartwheel.plans import load
+    from tests.conftest import data_root
+
+    load.ingest_shop_data_into(spark, f"{data_root()}/sf0.001", scratch, strict=False)
+    namespace = "shop_" + md5(scratch.encode()).hexdigest()[:12]
+    published = SnapshotStore(spark, scratch).read("orders")
+    assert len(spark.catalog.listTables(namespace)) == 16
+    assert spark.table(f"{namespace}.orders").count() == (published.count() if published is not None else 0)

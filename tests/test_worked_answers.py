@@ -70,6 +70,12 @@ def test_warehouse_questions(spark, shop):
     assert rows == [("A", 270.0, 149.0, 121.0), ("B", 28.0, 149.0, -121.0)]
 
 
+def test_running_spend(spark, shop):
+    rows = plain(rel.running_spend_rel(spark, shop), "order_id", "order_value", "running_total", "pct_of_total", "value_rank")
+    assert rows == [(1, 270.0, 288.0, 93.75, 1), (2, 18.0, 288.0, 6.25, 2),  # of the same moment, so they share a total
+                    (3, 27.5, 27.5, 100.0, 1), (4, 450.0, 450.0, 100.0, 1)]
+
+
 def test_courier_questions(spark, shop):
     ranking = rel.courier_ranking_rel(spark, shop)
     assert [(r["shipment_count"], r[-1]) for r in ranking.collect()] == [(2, 1), (1, 2)]
