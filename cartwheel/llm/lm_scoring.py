@@ -2,284 +2,257 @@
 
 Counts of words and word pairs are gathered from the whole corpus.  The
 filter holds one entry per doubling of an n-gram's count; probing those
-entries one after the other tells the count to within a factor of two.  It
-is broadcast, so it takes the most frequent n-grams, as many as fit.  The
-others stay in a table that grows with the corpus and are looked up by a
-join.  Their counts are rounded as the filter does it, so a score does not
-depend on where an n-gram is kept.
+entries one after the other tells the count to within a factor of two.
+Beside it stand the exact counts of words, for a plain word-frequency score.
 
-A token's probability mixes the pair's share of its first word with the
-word's own share.  The mixing weight is the one that makes all training texts
-likeliest when each token's own occurrence is not counted.
+N-grams are dealt to segments by a hash, and the number of segments follows
+the size of the corpus, so a segment stays small and nothing is left out.
+Where all segments together are small they are broadcast and every task
+probes them.  Larger ones stay where they are: each block of texts sends every
+segment the n-grams that belong there, each once however often it occurs, and
+gets the counts back.  Both ways give the same scores.
 
-Beside that score stands an exact word-frequency score.  Words that make up
-at least one in ``COMMON_WORDS`` tokens (so at most that many words) are
-broadcast with their counts; the others are looked up by a join.
+A token's probability mixes the pair's share of its first word with the
+word's own share.  The weight of the pair's share is the chance that a pair
+has been seen before, which is one minus the share of tokens whose pair
+occurs once in the corpus (Good and Turing's estimate).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+import xxhash
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import ascii_lower, broadcast_if_small, staged
+from cartwheel.llm.common import staged
 
-COMMON_WORDS = 1 << 23
-SEGMENTS, SEGMENT_BITS = 64, 1 << 22  # 32 MB in all
-PROBES = 3
-MAX_ENTRIES = SEGMENTS * SEGMENT_BITS // 12  # an n-gram that was never seen then passes for a seen one in 1% of cases
-WEIGHTS = 0.001, 0.999  # the least and the greatest mixing weight
+SEGMENT_BYTES, LEAST_SEGMENTS = 1 << 25, 32  # text whose n-grams share a segment
+BROADCAST_BYTES = 1 << 26  # largest model that every task gets whole
+PROBES, BITS_PER_ENTRY = 3, 12  # an n-gram that was never seen then passes for a seen one in 1% of cases
+WEIGHTS = 0.001, 0.999  # the least and the greatest weight of a pair's share
+BLOCK_TEXTS, BLOCK_CHARS = 4_096, 1 << 22  # that a task turns into n-grams at once
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-BLANKS = r"[\x20\x09-\x0D]+"
-TEXTS = 1_024  # whose tokens a task holds at once
-END = 0  # stands before and after every text; no word hashes to it in practice
-
-
-def token_keys(text: Column) -> Column:
-    """64-bit keys of a text's words (runs without blanks, A-Z in lower case) and of the end mark."""
-    words = F.filter(F.split(ascii_lower(F.coalesce(text, F.lit(""))), BLANKS), lambda w: w != "")
-    return F.concat(F.transform(words, lambda w: F.xxhash64(w)), F.array(F.lit(END).cast("bigint")))
+END = 0  # key of the mark before and after every text; no word has it in practice
+SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit keys evenly over all their bits."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    for _ in range(2):
+        x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
 
 
-def unmix(x: np.ndarray) -> np.ndarray:
-    """The keys that ``mix`` made ``x`` of."""
-    back = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
-    x = (x ^ (x >> np.uint64(32))) * back
-    x = (x ^ (x >> np.uint64(32))) * back
-    return x ^ (x >> np.uint64(32))
+def packed(keys: np.ndarray) -> bytes:
+    """The low 40 bits of each key, which tell the n-grams of a segment apart."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
 
 
-def pair_keys(tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The key of each token with the one before it, and that one's own key; ``starts``: each text's first token."""
-    before = np.empty_like(tokens)
-    before[1:] = tokens[:-1]
-    before[starts] = END
-    return mix(before * GOLDEN + tokens + np.uint64(1)), before
+def unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 5, 8), np.uint8)
+    out[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return out.reshape(-1).view("<u8").astype(np.uint64)
 
 
-def spots(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
-    """Bit positions, within the key's segment, of its entry for ``level``."""
-    h = mix(keys + np.uint64(int(GOLDEN) * level % (1 << 64)))
-    step = (h >> np.uint64(32)) | np.uint64(1)
-    for j in range(PROBES):
-        yield (h + np.uint64(j) * step) & np.uint64(SEGMENT_BITS - 1)
+LOW = np.uint64((1 << 40) - 1)
 
 
 def level_of(count: np.ndarray) -> np.ndarray:
-    """1 for a count of 1, and one more for each doubling."""
+    """1 for a count of 1, and one more for each doubling; 0 for none."""
     return np.frexp(count)[1].astype(np.int64)
 
 
 def rounded(level: np.ndarray) -> np.ndarray:
     """The count that stands for all counts of a level; 0 for level 0."""
-    return np.where(level > 1, 1.4 * 2.0 ** (level - 1), level)
+    return np.where(level > 1, 1.4 * 2.0 ** (level - 1.0), level)
 
 
-def first_entry(lowest: int) -> int:
-    """The level of an n-gram's first entry in a filter from level ``lowest`` on.
+def small(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 in as few bytes each as the largest needs; the first byte says how many."""
+    kind = np.min_scalar_type(int(numbers.max(initial=0)))
+    return bytes([kind.itemsize]) + numbers.astype(kind).tobytes()
 
-    One entry below ``lowest`` makes it rare that an unseen n-gram passes for a frequent one.
-    """
-    return max(1, lowest - 1)
 
+def large(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)
 
-def flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens of a batch in a row, and each text's first position and the end."""
-    offsets = column.offsets.to_numpy()
-    return column.flatten().to_numpy(zero_copy_only=False).view(np.uint64), (offsets - offsets[0]).astype(np.int64)
 
+class Block:
+    """The n-grams of some texts: distinct words and pairs, and which of them each token is.
+
+    Words are runs without ASCII white space, with A-Z in lower case; every
+    text ends with an end mark, which is a token too.
+    """
 
-def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, texts: list[str | None]):
+        flat: list[bytes | None] = []
+        ends = []
+        for text in texts:
+            flat += (text or "").encode("utf-8", "surrogatepass").lower().split()
+            flat.append(None)
+            ends.append(len(flat))
+        numbers: dict[bytes | None, int] = {None: 0}
+        self.tokens = np.fromiter((numbers.setdefault(w, len(numbers)) for w in flat), np.int64, len(flat))
+        self.ends = np.array(ends, np.int64)
+        keys = np.array([END, *(xxhash.xxh3_64_intdigest(w) for w in numbers if w is not None)], np.uint64)
+        before = np.concatenate([[0], self.tokens[:-1]])  # an end mark stands before the first token of every text
+        codes, first, place, self.pair_counts = np.unique(before * len(keys) + self.tokens, return_index=True, return_inverse=True, return_counts=True)
+        order = np.argsort(first)  # pairs as they come, which leaves their places nearly in sequence
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        self.pairs, self.pair_counts, codes = rank[place], self.pair_counts[order], codes[order]
+        self.word_keys, self.word_counts = mix(keys), np.bincount(self.tokens, minlength=len(keys))
+        self.pair_keys = mix(keys[codes // len(keys)] * GOLDEN + keys[codes % len(keys)] + np.uint64(1))
+
+
+def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
+    return ((keys >> np.uint64(40)) * np.uint64(segments) >> np.uint64(24)).astype(np.int64)
+
+
+def by_segment(own: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each segment in ``own`` with the places that have it, in order."""
+    order = np.argsort(own, kind="stable")
+    found, first = np.unique(own[order], return_index=True)
+    return zip(found.tolist(), np.split(order, first[1:]))
+
+
+def blocks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, Block]]:
+    """The texts of a task in portions of limited size; a text is never divided."""
     for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS):
-            yield batch.slice(at, TEXTS)
+        sizes = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < batch.num_rows:
+            done = sizes[at - 1] if at else 0
+            end = min(max(at + 1, int(np.searchsorted(sizes, done + BLOCK_CHARS, "right"))), at + BLOCK_TEXTS)
+            part = batch.slice(at, end - at)
+            yield part, Block(part.column(column).to_pylist())
+            at = end
 
 
-#: Sorted keys of n-grams outside the filter, and their levels.
-Looked = tuple[np.ndarray, np.ndarray]
-NOTHING: Looked = (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+@dataclass
+class Segment:
+    """Filter bits for the levels of a segment's n-grams, and the exact counts of its words (sorted keys)."""
 
+    bits: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
 
-@dataclass
-class FrequencyFilter:
-    bits: np.ndarray  # SEGMENTS x SEGMENT_BITS / 8 bytes
-    lowest: int  # the level from which n-grams are in the filter
-    tokens: int
-    words: int
-    weight: float  # of a pair's share; the rest is the word's own
+    def spots(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
+        """Bit positions of the entry for ``level``."""
+        h = mix((keys & LOW) + np.uint64(int(GOLDEN) * level % (1 << 64)))
+        step = h >> np.uint64(32)
+        for j in range(PROBES):
+            yield (((h + np.uint64(j) * step) & np.uint64(0xFFFFFFFF)) * np.uint64(8 * len(self.bits)) >> np.uint64(32)).astype(np.int64)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The level of each n-gram's count, 0 for those that are not in the filter."""
-        level, alive, i = np.zeros(len(keys), np.int64), np.arange(len(keys)), first_entry(self.lowest) - 1
-        segment = ((mix(keys) >> np.uint64(58)) * np.uint64(SEGMENT_BITS)).astype(np.int64)
-        bits = self.bits.reshape(-1)
+        """The level of each n-gram's count, from repeated probes; 0 for those that were never seen."""
+        level, alive, i = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
         while len(alive):
             i += 1
-            there, base = np.ones(len(alive), bool), segment[alive]
-            for spot in spots(keys[alive], i):
-                at = base + spot.astype(np.int64)
-                there &= (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+            there = np.ones(len(alive), bool)
+            for at in self.spots(keys[alive], i):
+                there &= (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
             alive = alive[there]
             level[alive] = i
-        return np.where(level >= self.lowest, level, 0)
-
-    def counts(self, keys: np.ndarray, others: Looked = NOTHING) -> np.ndarray:
-        """Rounded counts, from the filter or else from ``others``; 0 for n-grams never seen."""
-        level = self.levels(keys)
-        if len(others[0]):
-            at = np.minimum(np.searchsorted(others[0], keys), len(others[0]) - 1)
-            level = np.where((level == 0) & (others[0][at] == keys), others[1][at], level)
-        return rounded(level)
-
-    def parts(self, tokens: np.ndarray, starts: np.ndarray, others: Looked = NOTHING) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's share after the word before it, and its share of all tokens."""
-        pairs, before = pair_keys(tokens, starts)
-        distinct, place = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        single = self.counts(distinct, others)[place]
-        single, first = single[:len(tokens)], np.maximum(single[len(tokens):], 1)
-        return np.minimum(self.counts(pairs, others) / first, 1), (single + 0.5) / (self.tokens + 0.5 * (self.words + 1))
-
-    def log10(self, tokens: np.ndarray, starts: np.ndarray, others: Looked = NOTHING) -> np.ndarray:
-        pair, single = self.parts(tokens, starts, others)
-        return np.log10(self.weight * pair + (1 - self.weight) * single)
+        return level
+
+    def known(self, words: np.ndarray) -> np.ndarray:
+        """The exact count of each word; 0 for one that was never seen."""
+        if not len(self.words):
+            return np.zeros(len(words), np.int64)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, self.counts[at], 0)
+
+    @staticmethod
+    def of(keys: np.ndarray, counts: np.ndarray, words: np.ndarray, word_counts: np.ndarray) -> Segment:
+        """A segment whose filter holds ``keys`` (words among them)."""
+        level = level_of(counts)
+        own = Segment(np.zeros(BITS_PER_ENTRY * int(level.sum()) // 8 + 1, np.uint8), words, word_counts)
+        marked = np.zeros(8 * len(own.bits), bool)
+        for i in range(1, int(level.max(initial=0)) + 1):
+            for at in own.spots(keys[level >= i], i):
+                marked[at] = True
+        own.bits = np.packbits(marked, bitorder="little")
+        return own
+
+    @staticmethod
+    def read(row) -> Segment:
+        return Segment(np.frombuffer(row["bits"], np.uint8), np.frombuffer(row["words"], np.uint64), np.frombuffer(row["counts"], np.int64))
+
+
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, sorted, with their counts added up."""
+    order = np.argsort(keys)
+    keys, first = np.unique(keys[order], return_index=True)
+    return keys, np.add.reduceat(counts[order], first) if len(keys) else counts
 
 
 @dataclass
 class LanguageScorer:
-    """The filter with a table of the n-grams outside it, and the exact counts of the common words (sorted keys) with a table of the others."""
+    """The model's segments as a table, and in memory if they are few; corpus totals and the mixing weight."""
 
-    model: FrequencyFilter
-    outside: DataFrame | None
-    common: np.ndarray
-    common_counts: np.ndarray
-    rare: DataFrame
-
-
-def count_ngrams(texts: DataFrame) -> DataFrame:
-    """``key`` and count ``n`` of every word and word pair in all of ``texts``; ``before``: a pair's first word, null for a word."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            tokens, offsets = flat(batch.column(0))
-            words, n = np.unique(tokens, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(words), pa.int64()), pa.array(words.view(np.int64)), pa.array(n)], names=["before", "key", "n"])
-            pairs, before = pair_keys(tokens, offsets[:-1])
-            pairs, first, n = np.unique(pairs, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(before[first].view(np.int64)), pa.array(pairs.view(np.int64)), pa.array(n)], names=["before", "key", "n"])
-
-    return (texts.select(token_keys(F.col("text")).alias("tokens"))
-            .mapInArrow(count, "before bigint, key bigint, n bigint").groupBy("before", "key").agg(F.sum("n").alias("n")))
+    table: DataFrame
+    segments: int
+    held: dict[int, Segment] | None
+    tokens: int
+    words: int
+    weight: float
 
+    def finish(self, ends: np.ndarray, tokens: np.ndarray, pairs: np.ndarray, counts: np.ndarray, levels: np.ndarray,
+               pair_levels: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Tokens, known tokens, plain score and model score of each text, given what the model knows of its n-grams."""
+        size, first = self.tokens + 0.5 * (self.words + 1), np.concatenate([[0], ends[:-1]])
+        plain, single = np.log10((counts + 0.5) / size), rounded(levels)
+        before = np.concatenate([[0], tokens[:-1]])
+        share = np.minimum(rounded(pair_levels)[pairs] / np.maximum(single[before], 1), 1)
+        score = np.log10(self.weight * share + (1 - self.weight) * ((single + 0.5) / size)[tokens])
+        return (ends - first, np.add.reduceat((counts > 0).astype(np.int64)[tokens], first),
+                np.add.reduceat(plain[tokens], first), np.add.reduceat(score, first))
 
-def likeliest_weight(grams: DataFrame, words: DataFrame, tokens: int, n_words: int) -> float:
-    """The mixing weight that makes all training texts likeliest, leaving out each token's own occurrence.
 
-    A pair seen once has no other occurrence, so only the number of such
-    pairs matters.  The likelihood has one peak; each pass sums its slope at
-    several weights and goes on between the two around the peak.
-    """
-    def second_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            before, pairs = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((unmix(pairs) - before * GOLDEN - np.uint64(1)).view(np.int64)), batch.column(2)],
-                                             names=["before", "word", "n"])
-
-    repeated = grams.where("before is not null and n > 1").select("before", "key", "n").mapInArrow(second_word, "before bigint, word bigint, n bigint")
-    words = broadcast_if_small(words)
-    pair = (F.col("n") - 1) / (F.col("first") - 1)
-    single = (F.col("single") - 0.5) / (tokens + 0.5 * (n_words + 1))
-    shares = staged(repeated.join(words.select(F.col("key").alias("before"), F.col("n").alias("first")), "before")
-                    .join(words.select(F.col("key").alias("word"), F.col("n").alias("single")), "word")
-                    .select("n", pair.alias("pair"), single.alias("single")), "pair-shares")
-    once = tokens - (shares.agg(F.sum("n")).first()[0] or 0)
-    low, high = WEIGHTS
-    for _ in range(4):
-        weights = np.linspace(low, high, 17)
-        slopes = shares.agg(*(F.sum(F.col("n") * (F.col("pair") - F.col("single")) / (w * F.col("pair") + (1 - w) * F.col("single")))
-                              for w in weights.tolist())).first()
-        rising = int(sum((s or 0.0) > once / (1 - w) for s, w in zip(slopes, weights)))
-        low, high = weights[max(0, rising - 1)], weights[min(16, rising)]
-    return float((low + high) / 2)
-
-
-def lowest_level(sizes: dict[int, int], max_entries: int) -> int:
-    """From which level on the n-grams (``sizes``: how many there are of each level) need at most ``max_entries`` entries."""
-    lowest = 1
-    while sum(n * (level + 1 - first_entry(lowest)) for level, n in sizes.items() if level >= lowest) > max_entries:
-        lowest += 1
-    return lowest
-
-
-def fit_scorer(texts: DataFrame, max_entries: int = MAX_ENTRIES) -> LanguageScorer:
+def fit_scorer(texts: DataFrame, segment_bytes: int = SEGMENT_BYTES, broadcast_bytes: int = BROADCAST_BYTES) -> LanguageScorer:
     """Count the whole of ``text`` in every row; null texts hold only the end mark.
 
-    The filter gets at most ``max_entries`` entries; n-grams beyond that are looked up in a table.
+    ``segment_bytes`` of text share a segment; models of up to
+    ``broadcast_bytes`` are sent to every task.
     """
-    kept = staged(count_ngrams(texts), "ngram-counts")
-    words = kept.where("before is null").select("key", "n")
-    total = words.agg(F.sum("n")).first()[0] or 0
-    level = F.length(F.bin("n"))
-    lowest = lowest_level({r["level"]: r["count"] for r in kept.groupBy(level.alias("level")).count().collect()}, max_entries)
-
-    def fill(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(SEGMENT_BITS, bool)
-        keys, levels = own["key"].to_numpy().view(np.uint64), level_of(own["n"].to_numpy())
-        for i in range(first_entry(lowest), int(levels.max()) + 1):
-            for spot in spots(keys[levels >= i], i):
-                bits[spot.astype(np.int64)] = True
-        return pd.DataFrame({"segment": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array((mix(keys) >> np.uint64(58)).astype(np.int32))], names=["key", "n", "segment"])
-
-    filled = (kept.where(level >= lowest).select("key", "n").mapInArrow(place, "key bigint, n bigint, segment int")
-              .groupBy("segment").applyInPandas(fill, "segment int, bits binary"))
-    bits = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
-    for row in filled.toLocalIterator():
-        bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    n_words = words.count()
-    model = FrequencyFilter(bits, lowest, total, n_words, likeliest_weight(kept, words, total, n_words))
-
-    bound = total / COMMON_WORDS
-    common = words.where(F.col("n") >= bound).toArrow()
-    keys = common.column("key").to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    outside = kept.where(level < lowest).select("key", level.alias("level")) if lowest > 1 else None
-    return LanguageScorer(model, outside, keys[order], common.column("n").to_numpy()[order], words.where(F.col("n") < bound))
+    texts = texts.select(F.col("text").cast("string").alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    segments = max(LEAST_SEGMENTS, math.ceil(size / segment_bytes))
 
-
-def look_up(texts: DataFrame, outside: DataFrame, model: Broadcast) -> DataFrame:
-    """Add ``others``: key and level of each text's n-grams that are in the table ``outside`` and not in the filter."""
-    texts = staged(texts.withColumn("_text", F.monotonically_increasing_id()), "token-keys")
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            tokens, offsets = flat(batch.column(1))
-            keys, place = np.unique(np.concatenate([tokens, pair_keys(tokens, offsets[:-1])[0]]), return_inverse=True)
-            text = np.tile(np.repeat(np.arange(batch.num_rows), np.diff(offsets)), 2)
-            asked = (model.value[0].levels(keys) == 0)[place]
-            once = np.unique(text[asked] * len(keys) + place[asked])  # each n-gram once a text
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(once // len(keys))), pa.array(keys[once % len(keys)].view(np.int64))],
-                                             names=["_text", "key"])
-
-    found = (texts.select("_text", "tokens").mapInArrow(ask, "_text bigint, key bigint").join(outside, "key")
-             .groupBy("_text").agg(F.collect_list(F.struct("key", "level")).alias("others")))
-    return texts.join(found, "_text", "left").select("doc_id", "tokens", F.col("others.key").alias("keys"), F.col("others.level").alias("levels"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, block in blocks(batches, 0):
+            rows: dict[int, list[bytes]] = {}
+            for s, at in by_segment(segment_of(block.word_keys, segments)):
+                rows[s] = [block.word_keys[at].tobytes(), small(block.word_counts[at]), b"", b"\x01"]
+            for s, at in by_segment(segment_of(block.pair_keys, segments)):
+                rows.setdefault(s, [b"", b"\x01", b"", b"\x01"])[2:] = [packed(block.pair_keys[at]), small(block.pair_counts[at])]
+            columns = [pa.array(list(rows), pa.int32()), *(pa.array(c, pa.binary()) for c in zip(*rows.values()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["segment", "words", "word_n", "pairs", "pair_n"])
+
+    def build(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
+        words, word_n = summed(np.concatenate([np.frombuffer(x, np.uint64) for x in own["words"]]), np.concatenate([large(x) for x in own["word_n"]]))
+        pairs, pair_n = summed(np.concatenate([unpacked(x) for x in own["pairs"]]), np.concatenate([large(x) for x in own["pair_n"]]))
+        made = Segment.of(np.concatenate([words, pairs]), np.concatenate([word_n, pair_n]), words, word_n)
+        return pd.DataFrame({"segment": [key[0]], "bits": [made.bits.tobytes()], "words": [words.tobytes()], "counts": [word_n.tobytes()],
+                             "tokens": [int(word_n.sum())], "n_words": [int((word_n > 0).sum())], "once": [int((pair_n == 1).sum())]})
+
+    table = staged(texts.mapInArrow(count, "segment int, words binary, word_n binary, pairs binary, pair_n binary").groupBy("segment")
+                   .applyInPandas(build, "segment int, bits binary, words binary, counts binary, tokens bigint, n_words bigint, once bigint"), "ngram-segments")
+    tokens, words, once, held = (x or 0 for x in table.agg(
+        F.sum("tokens"), F.sum("n_words"), F.sum("once"), F.sum(F.octet_length("bits") + F.octet_length("words") + F.octet_length("counts"))).first())
+    weight = min(max(1 - once / max(1, tokens), WEIGHTS[0]), WEIGHTS[1])
+    near = {r["segment"]: Segment.read(r) for r in table.toLocalIterator()} if held <= broadcast_bytes else None
+    return LanguageScorer(table, segments, near, tokens, words, weight)
 
 
 def score_texts(docs: DataFrame, scorer: LanguageScorer) -> DataFrame:
@@ -288,41 +261,65 @@ def score_texts(docs: DataFrame, scorer: LanguageScorer) -> DataFrame:
     Adds ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score``
     (the exact sum of smoothed log10 word frequencies) and ``score`` (the
     model's log10 probability of the text).  An empty or null text is its
-    end mark alone; repeated rows are scored each.
+    end mark alone; repeated rows are scored each; an empty table gives none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((scorer.model, scorer.common, scorer.common_counts))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, common, counts = shared.value
-        for batch in portions(batches):
-            tokens, offsets = flat(batch.column(1))
-            others = NOTHING
-            if batch.num_columns > 2:
-                keys, first = np.unique(flat(batch.column(2))[0], return_index=True)
-                others = keys, batch.column(3).flatten().to_numpy()[first].astype(np.int64)
-            n, text = len(offsets) - 1, np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-            at = np.minimum(np.searchsorted(common, tokens), max(0, len(common) - 1))
-            found = common[at] == tokens if len(common) else np.zeros(len(tokens), bool)
-            known = np.log10(counts[at[found]] + 0.5) if len(common) else np.zeros(0)
-            rare = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(np.bincount(text[~found], minlength=n))]).astype(np.int32),
-                                            pa.array(tokens[~found].view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(offsets)), pa.array(np.bincount(text[found], minlength=n)),
-                 pa.array(np.bincount(text[found], known, n)), pa.array(np.bincount(text, model.log10(tokens, offsets[:-1], others), n)), rare],
-                names=["doc_id", "n_tokens", "known", "found", "score", "rare"])
-
-    texts = docs.select(F.col("doc_id").cast("bigint"), token_keys(F.col("text")).alias("tokens"))
-    if scorer.outside is not None:
-        texts = look_up(texts, scorer.outside, shared)
-    scored = staged(texts.mapInArrow(score, "doc_id bigint, n_tokens bigint, known bigint, found double, score double, rare array<bigint>")
-                    .withColumn("_row", F.monotonically_increasing_id()), "common-scores")
-    looked_up = (scored.select("_row", F.explode("rare").alias("key")).join(scorer.rare, "key")
-                 .groupBy("_row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 0.5)).alias("sum")))
-    model = scorer.model
-    size = float(np.log10(model.tokens + 0.5 * (model.words + 1)))
-    more = F.coalesce("more", F.lit(0))
-    unknown = F.col("n_tokens") - F.col("known") - more
-    return scored.drop("rare").join(looked_up, "_row", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + more).alias("n_known"),
-        (F.col("found") + F.coalesce("sum", F.lit(0.0)) + unknown * float(np.log10(0.5)) - F.col("n_tokens") * size).alias("base_score"),
-        "score")
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    names = [column.split()[0] for column in SCORES.split(", ")]
+    n, nothing = scorer.segments, Segment(np.zeros(1, np.uint8), np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    plain = LanguageScorer(None, n, None, scorer.tokens, scorer.words, scorer.weight)  # what tasks need besides the segments
+
+    if scorer.held is not None:
+        shared = docs.sparkSession.sparkContext.broadcast(scorer.held)
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part, b in blocks(batches, 1):
+                counts, levels, pair_levels = (np.zeros(len(k), np.int64) for k in (b.word_keys, b.word_keys, b.pair_keys))
+                for s, at in by_segment(segment_of(b.word_keys, n)):
+                    own = shared.value.get(s, nothing)
+                    counts[at], levels[at] = own.known(b.word_keys[at]), own.levels(b.word_keys[at])
+                for s, at in by_segment(segment_of(b.pair_keys, n)):
+                    pair_levels[at] = shared.value.get(s, nothing).levels(b.pair_keys[at])
+                found = plain.finish(b.ends, b.tokens, b.pairs, counts, levels, pair_levels)
+                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, found)], names=names)
+
+        return texts.mapInArrow(score, SCORES)
+
+    # ``place`` is a segment for questions to it, and below 0 for a block's own row, which only waits for the answers.
+    columns = ["place", "block", "a", "b", "c", "d", "e", "docs", "no_doc"]
+    asked = "place bigint, block bigint" + "".join(f", {c} binary" for c in columns[2:])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for k, (part, b) in enumerate(blocks(batches, 1)):
+            word_at, pair_at = segment_of(b.word_keys, n), segment_of(b.pair_keys, n)
+            rows = {s: [s, b.word_keys[at].tobytes(), b"", *[None] * 5] for s, at in by_segment(word_at)}
+            for s, at in by_segment(pair_at):
+                rows.setdefault(s, [s, b"", b"", *[None] * 5])[2] = packed(b.pair_keys[at])
+            steps = np.diff(b.pairs, prepend=-1)  # mostly 1, which packs well
+            ids = part.column(0)
+            rows[-1] = [-1 - first - k, small(b.ends), small(b.tokens), steps.astype("<i4").tobytes(), small(word_at), small(pair_at),
+                        ids.fill_null(0).to_numpy().tobytes(), ids.is_null().to_numpy(zero_copy_only=False).tobytes()]
+            place, *data = zip(*rows.values())
+            yield pa.RecordBatch.from_arrays([pa.array(place, pa.int64()), pa.array([first + k] * len(rows), pa.int64()),
+                                              *(pa.array(x, pa.binary()) for x in data)], names=columns)
+
+    def answer(questions: pd.DataFrame, segment: pd.DataFrame) -> pd.DataFrame:
+        if len(questions) and questions["place"].iloc[0] >= 0:
+            own = Segment.read(segment.iloc[0]) if len(segment) else nothing
+            words, pairs = [np.frombuffer(x, np.uint64) for x in questions["a"]], [unpacked(x) for x in questions["b"]]
+            questions = questions.assign(a=[small(own.known(w)) for w in words], b=[small(own.levels(w)) for w in words],
+                                         c=[small(own.levels(p)) for p in pairs])
+        return questions
+
+    def finish(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("place")
+        block, answers = rows.iloc[0], rows.iloc[1:]
+        put = lambda name, at: np.concatenate([large(x) for x in answers[name]])[np.argsort(np.argsort(large(block[at]), kind="stable"))]
+        pairs = np.cumsum(np.frombuffer(block["c"], "<i4").astype(np.int64)) - 1
+        found = plain.finish(large(block["a"]), large(block["b"]), pairs, put("a", "d"), put("b", "d"), put("c", "e"))
+        ids = pd.arrays.IntegerArray(np.frombuffer(block["docs"], np.int64).copy(), np.frombuffer(block["no_doc"], bool).copy())
+        return pd.DataFrame(dict(zip(names, [ids, *found])))
+
+    questions = texts.mapInArrow(ask, asked).groupBy("place")
+    answers = questions.cogroup(scorer.table.withColumn("place", F.col("segment").cast("bigint")).groupBy("place")).applyInPandas(answer, asked)
+    return answers.groupBy("block").applyInPandas(finish, SCORES)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.common import broadcast_if_small, linked_groups, staged
 from cartwheel.llm.decontamination import words_of
-from cartwheel.llm.lm_scoring import GOLDEN, flat, mix
+from cartwheel.llm.lm_scoring import GOLDEN, mix
 
 SIMILARITY = 0.8
 SHINGLE = 5
@@ -41,6 +41,12 @@ BLOCK = 1_024
 TILE_ROWS = 4_000
 
 
+def flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All elements of a batch's lists in a row, and each list's first position and the end."""
+    offsets = column.offsets.to_numpy()
+    return column.flatten().to_numpy(zero_copy_only=False).view(np.uint64), (offsets - offsets[0]).astype(np.int64)
+
+
 def shingles(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Text number and key of each distinct run of five words; a shorter text is one run."""
     lengths = np.diff(offsets)

@@ -75,7 +75,7 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     scorer = fit_scorer(docs.where(fold(F.col("doc_id")) != 1))
     return score_texts(docs, scorer).select(
         "doc_id", (fold(F.col("doc_id")) == 1).alias("held_out"), "n_tokens", "n_known",
-        F.lit(scorer.model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+        F.lit(scorer.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

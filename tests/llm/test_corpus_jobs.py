@@ -148,37 +148,46 @@ def test_cover_tree_balls_hold_their_rows():
     assert tree.children and (links.count == (x @ x.T >= 0.99).sum(axis=1) - 1).all()
 
 
-def test_base_scores_are_exact(docs, texts):
-    scorer = lm_scoring.fit_scorer(docs)
+def likelihoods(docs: list[tuple[int, str | None]], seen: list[tuple[int, str | None]]) -> dict[int, tuple]:
+    """Counts and scores of every text, worked out with dictionaries."""
     blank = re.compile(r"[\x20\x09-\x0D]+")
-    tokens = {i: [w for w in blank.split((t or "").lower()) if w] + [None] for i, t in texts}
-    every = [w for own in tokens.values() for w in own]
-    size = len(every) + 0.5 * (len(set(every)) + 1)
-    for r in lm_scoring.score_texts(docs, scorer).collect():
-        own = tokens[r["doc_id"]]
-        assert r["n_tokens"] == r["n_known"] == len(own) and r["score"] < 0
-        assert r["base_score"] == pytest.approx(sum(np.log10((every.count(w) + 0.5) / size) for w in own))
-
-
-def test_scores_do_not_depend_on_what_the_filter_holds(docs):
-    seen = docs.where("doc_id <> 3")
-    whole, partly = lm_scoring.fit_scorer(seen), lm_scoring.fit_scorer(seen, max_entries=200)
-    assert whole.outside is None and partly.outside.count() > 1_000
-    partly.model.weight = whole.model.weight
-    score = {r["doc_id"]: r["score"] for r in lm_scoring.score_texts(docs, whole).collect()}
-    assert {r["doc_id"]: r["score"] for r in lm_scoring.score_texts(docs, partly).collect()} == pytest.approx(score)
-
-
-def test_mixing_weight_is_the_likeliest_for_all_texts(spark):
-    rows = [prose(i % 25, 40) for i in range(60)] + [None] * 300
-    tokens = [[None, *(t or "").split(), None] for t in rows]
-    pairs = Counter(p for own in tokens for p in zip(own, own[1:]))
-    words = Counter(b for own in tokens for b in own[1:])
+    tokens = lambda t: [w for w in blank.split((t or "").lower()) if w] + [None]
+    every = [tokens(t) for _, t in seen]
+    words, pairs = Counter(w for own in every for w in own), Counter(p for own in every for p in zip([None, *own], own))
     size = sum(words.values()) + 0.5 * (len(words) + 1)
-    n, pair, single = np.array([(n, (n - 1) / max(1, words[a] - 1), (words[b] - 0.5) / size) for (a, b), n in pairs.items()]).T
-    best = max(np.linspace(0.001, 0.999, 999), key=lambda w: n @ np.log(w * pair + (1 - w) * single))
-    model = lm_scoring.fit_scorer(spark.createDataFrame([(t,) for t in rows], "text string")).model
-    assert model.weight == pytest.approx(best, abs=0.002)
+    weight = min(0.999, max(0.001, 1 - sum(n == 1 for n in pairs.values()) / max(1, sum(words.values()))))
+    near = lambda n: n if n < 2 else 1.4 * 2 ** (n.bit_length() - 1)
+    out = {}
+    for i, text in docs:
+        own = tokens(text)
+        out[i] = (len(own), sum(w in words for w in own), sum(np.log10((words[w] + 0.5) / size) for w in own),
+                  sum(np.log10(weight * min(1, near(pairs[p]) / max(1, near(words[p[0]]))) + (1 - weight) * (near(words[p[1]]) + 0.5) / size)
+                      for p in zip([None, *own], own)))
+    return out
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 26, 0])
+def test_likelihoods_match_plain_counts(spark, docs, texts, broadcast_bytes):
+    odd = [(900, "Né NÉ né né"), (901, "no\u00a0break"), (901, "same id, other text"), (None, "no id")]
+    rows = [*texts, *odd]
+    table = spark.createDataFrame([(i, t, 1.0) for i, t in rows], "doc_id bigint, text string, score double").repartition(3)
+    scorer = lm_scoring.fit_scorer(docs.where("doc_id % 3 <> 0"), segment_bytes=1_000, broadcast_bytes=broadcast_bytes)
+    assert (scorer.held is None) == (broadcast_bytes == 0) and scorer.segments > 32
+    got = lm_scoring.score_texts(table, scorer).collect()
+    want = likelihoods(list(enumerate(t for _, t in rows)), [r for r in texts if r[0] % 3])
+    known = lambda r: (r[0] is None, r[0] or 0, *r[1:])
+    found, expected = sorted(map(known, map(tuple, got))), sorted(known((i, *want[k])) for k, (i, _) in enumerate(rows))
+    assert [r[:4] for r in found] == [r[:4] for r in expected]
+    assert [r[4] for r in found] == pytest.approx([r[4] for r in expected])
+    # One unseen n-gram in a hundred passes for a seen one, which moves a text's score a little.
+    assert [r[5] for r in found] == pytest.approx([r[5] for r in expected], rel=0.05)
+    assert lm_scoring.score_texts(table.limit(0), scorer).count() == 0
+
+
+def test_nothing_to_learn_a_language_model_from(spark, docs):
+    scorer = lm_scoring.fit_scorer(docs.limit(0))
+    rows = lm_scoring.score_texts(docs, scorer).collect()
+    assert scorer.tokens == 0 and len(rows) == docs.count() and all(r["n_known"] == 0 and r["score"] < 1 for r in rows)
 
 
 def test_pages_keep_the_article_only():
