@@ -52,18 +52,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def packed(keys: np.ndarray) -> bytes:
-    """The low 40 bits of each key, which tell the n-grams of a segment apart."""
-    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 5, 8), np.uint8)
-    out[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-    return out.reshape(-1).view("<u8").astype(np.uint64)
-
-
-LOW = np.uint64((1 << 40) - 1)
+LOW = np.uint64(0xFFFFFFFF)  # of a pair's key; these bits tell all but one in a thousand pairs of a segment apart
 
 
 def level_of(count: np.ndarray) -> np.ndarray:
@@ -77,13 +66,30 @@ def rounded(level: np.ndarray) -> np.ndarray:
 
 
 def small(numbers: np.ndarray) -> bytes:
-    """Whole numbers from 0 in as few bytes each as the largest needs; the first byte says how many."""
+    """Whole numbers from 0, compressed: the bytes each takes, the bytes of all, the data."""
     kind = np.min_scalar_type(int(numbers.max(initial=0)))
-    return bytes([kind.itemsize]) + numbers.astype(kind).tobytes()
+    data = numbers.astype(kind).tobytes()
+    return bytes([kind.itemsize]) + len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def large(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)
+    size = int.from_bytes(data[1:9], "little")
+    return np.frombuffer(pa.decompress(data[9:], size, "zstd", asbytes=True) if size else b"", f"u{data[0]}").astype(np.int64)
+
+
+def places(pairs: np.ndarray) -> np.ndarray:
+    """Numbers given in order of first use, as how far back each lies, 0 for a new one; mostly 0, which compresses well."""
+    highest = np.maximum.accumulate(pairs)
+    return np.where(np.diff(highest, prepend=-1) > 0, 0, highest + 1 - pairs)
+
+
+def numbers_at(back: np.ndarray) -> np.ndarray:
+    """The numbers that ``places`` was given."""
+    seen = np.cumsum(back == 0)
+    return np.where(back == 0, seen - 1, seen - back)
+
+
+NONE = small(np.zeros(0, np.int64))
 
 
 class Block:
@@ -233,16 +239,18 @@ def fit_scorer(texts: DataFrame, segment_bytes: int = SEGMENT_BYTES, broadcast_b
         for _, block in blocks(batches, 0):
             rows: dict[int, list[bytes]] = {}
             for s, at in by_segment(segment_of(block.word_keys, segments)):
-                rows[s] = [block.word_keys[at].tobytes(), small(block.word_counts[at]), b"", b"\x01"]
+                rows[s] = [block.word_keys[at].tobytes(), small(block.word_counts[at]), NONE, NONE]
             for s, at in by_segment(segment_of(block.pair_keys, segments)):
-                rows.setdefault(s, [b"", b"\x01", b"", b"\x01"])[2:] = [packed(block.pair_keys[at]), small(block.pair_counts[at])]
+                keys = (block.pair_keys[at] & LOW).astype(np.int64)
+                order = np.argsort(keys)  # sorted keys lie close to each other, so their steps are small
+                rows.setdefault(s, [b"", NONE, NONE, NONE])[2:] = [small(np.diff(keys[order], prepend=0)), small(block.pair_counts[at][order])]
             columns = [pa.array(list(rows), pa.int32()), *(pa.array(c, pa.binary()) for c in zip(*rows.values()))]
             yield pa.RecordBatch.from_arrays(columns, names=["segment", "words", "word_n", "pairs", "pair_n"])
 
     def build(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
         words, word_n = summed(np.concatenate([np.frombuffer(x, np.uint64) for x in own["words"]]), np.concatenate([large(x) for x in own["word_n"]]))
-        pairs, pair_n = summed(np.concatenate([unpacked(x) for x in own["pairs"]]), np.concatenate([large(x) for x in own["pair_n"]]))
-        made = Segment.of(np.concatenate([words, pairs]), np.concatenate([word_n, pair_n]), words, word_n)
+        pairs, pair_n = summed(np.concatenate([np.cumsum(large(x)) for x in own["pairs"]]), np.concatenate([large(x) for x in own["pair_n"]]))
+        made = Segment.of(np.concatenate([words, pairs.astype(np.uint64)]), np.concatenate([word_n, pair_n]), words, word_n)
         return pd.DataFrame({"segment": [key[0]], "bits": [made.bits.tobytes()], "words": [words.tobytes()], "counts": [word_n.tobytes()],
                              "tokens": [int(word_n.sum())], "n_words": [int((word_n > 0).sum())], "once": [int((pair_n == 1).sum())]})
 
@@ -294,10 +302,9 @@ def score_texts(docs: DataFrame, scorer: LanguageScorer) -> DataFrame:
             word_at, pair_at = segment_of(b.word_keys, n), segment_of(b.pair_keys, n)
             rows = {s: [s, b.word_keys[at].tobytes(), b"", *[None] * 5] for s, at in by_segment(word_at)}
             for s, at in by_segment(pair_at):
-                rows.setdefault(s, [s, b"", b"", *[None] * 5])[2] = packed(b.pair_keys[at])
-            steps = np.diff(b.pairs, prepend=-1)  # mostly 1, which packs well
+                rows.setdefault(s, [s, b"", b"", *[None] * 5])[2] = b.pair_keys[at].astype("<u4").tobytes()
             ids = part.column(0)
-            rows[-1] = [-1 - first - k, small(b.ends), small(b.tokens), steps.astype("<i4").tobytes(), small(word_at), small(pair_at),
+            rows[-1] = [-1 - first - k, small(b.ends), small(b.tokens), small(places(b.pairs)), small(word_at), small(pair_at),
                         ids.fill_null(0).to_numpy().tobytes(), ids.is_null().to_numpy(zero_copy_only=False).tobytes()]
             place, *data = zip(*rows.values())
             yield pa.RecordBatch.from_arrays([pa.array(place, pa.int64()), pa.array([first + k] * len(rows), pa.int64()),
@@ -306,7 +313,7 @@ def score_texts(docs: DataFrame, scorer: LanguageScorer) -> DataFrame:
     def answer(questions: pd.DataFrame, segment: pd.DataFrame) -> pd.DataFrame:
         if len(questions) and questions["place"].iloc[0] >= 0:
             own = Segment.read(segment.iloc[0]) if len(segment) else nothing
-            words, pairs = [np.frombuffer(x, np.uint64) for x in questions["a"]], [unpacked(x) for x in questions["b"]]
+            words, pairs = [np.frombuffer(x, np.uint64) for x in questions["a"]], [np.frombuffer(x, "<u4").astype(np.uint64) for x in questions["b"]]
             questions = questions.assign(a=[small(own.known(w)) for w in words], b=[small(own.levels(w)) for w in words],
                                          c=[small(own.levels(p)) for p in pairs])
         return questions
@@ -315,7 +322,7 @@ def score_texts(docs: DataFrame, scorer: LanguageScorer) -> DataFrame:
         rows = rows.sort_values("place")
         block, answers = rows.iloc[0], rows.iloc[1:]
         put = lambda name, at: np.concatenate([large(x) for x in answers[name]])[np.argsort(np.argsort(large(block[at]), kind="stable"))]
-        pairs = np.cumsum(np.frombuffer(block["c"], "<i4").astype(np.int64)) - 1
+        pairs = numbers_at(large(block["c"]))
         found = plain.finish(large(block["a"]), large(block["b"]), pairs, put("a", "d"), put("b", "d"), put("c", "e"))
         ids = pd.arrays.IntegerArray(np.frombuffer(block["docs"], np.int64).copy(), np.frombuffer(block["no_doc"], bool).copy())
         return pd.DataFrame(dict(zip(names, [ids, *found])))
