@@ -29,14 +29,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import staged
 
 SEGMENT_BYTES, LEAST_SEGMENTS = 1 << 25, 32  # text whose n-grams share a segment
-BROADCAST_BYTES = 1 << 26  # largest model that every task gets whole
+BROADCAST_BYTES = 1 << 22  # largest model that every task gets whole
 PROBES, BITS_PER_ENTRY = 3, 12  # an n-gram that was never seen then passes for a seen one in 1% of cases
 WEIGHTS = 0.001, 0.999  # the least and the greatest weight of a pair's share
 BLOCK_TEXTS, BLOCK_CHARS = 4_096, 1 << 22  # that a task turns into n-grams at once
@@ -179,10 +178,10 @@ class Segment:
         return np.where(self.words[at] == words, self.counts[at], 0)
 
     @staticmethod
-    def of(keys: np.ndarray, counts: np.ndarray, words: np.ndarray, word_counts: np.ndarray) -> Segment:
+    def of(keys: np.ndarray, counts: np.ndarray, words: np.ndarray, word_counts: np.ndarray, bits_per_entry: int) -> Segment:
         """A segment whose filter holds ``keys`` (words among them)."""
         level = level_of(counts)
-        own = Segment(np.zeros(BITS_PER_ENTRY * int(level.sum()) // 8 + 1, np.uint8), words, word_counts)
+        own = Segment(np.zeros(bits_per_entry * int(level.sum()) // 8 + 1, np.uint8), words, word_counts)
         marked = np.zeros(8 * len(own.bits), bool)
         for i in range(1, int(level.max(initial=0)) + 1):
             for at in own.spots(keys[level >= i], i):
@@ -225,11 +224,13 @@ class LanguageScorer:
                 np.add.reduceat(plain[tokens], first), np.add.reduceat(score, first))
 
 
-def fit_scorer(texts: DataFrame, segment_bytes: int = SEGMENT_BYTES, broadcast_bytes: int = BROADCAST_BYTES) -> LanguageScorer:
+def fit_scorer(texts: DataFrame, segment_bytes: int = SEGMENT_BYTES, broadcast_bytes: int = BROADCAST_BYTES,
+               bits_per_entry: int = BITS_PER_ENTRY) -> LanguageScorer:
     """Count the whole of ``text`` in every row; null texts hold only the end mark.
 
     ``segment_bytes`` of text share a segment; models of up to
-    ``broadcast_bytes`` are sent to every task.
+    ``broadcast_bytes`` are sent to every task.  More ``bits_per_entry`` make
+    it rarer that an unseen n-gram passes for a seen one.
     """
     texts = texts.select(F.col("text").cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -250,7 +251,7 @@ def fit_scorer(texts: DataFrame, segment_bytes: int = SEGMENT_BYTES, broadcast_b
     def build(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
         words, word_n = summed(np.concatenate([np.frombuffer(x, np.uint64) for x in own["words"]]), np.concatenate([large(x) for x in own["word_n"]]))
         pairs, pair_n = summed(np.concatenate([np.cumsum(large(x)) for x in own["pairs"]]), np.concatenate([large(x) for x in own["pair_n"]]))
-        made = Segment.of(np.concatenate([words, pairs.astype(np.uint64)]), np.concatenate([word_n, pair_n]), words, word_n)
+        made = Segment.of(np.concatenate([words, pairs.astype(np.uint64)]), np.concatenate([word_n, pair_n]), words, word_n, bits_per_entry)
         return pd.DataFrame({"segment": [key[0]], "bits": [made.bits.tobytes()], "words": [words.tobytes()], "counts": [word_n.tobytes()],
                              "tokens": [int(word_n.sum())], "n_words": [int((word_n > 0).sum())], "once": [int((pair_n == 1).sum())]})
 
@@ -270,6 +271,8 @@ def score_texts(docs: DataFrame, scorer: LanguageScorer) -> DataFrame:
     (the exact sum of smoothed log10 word frequencies) and ``score`` (the
     model's log10 probability of the text).  An empty or null text is its
     end mark alone; repeated rows are scored each; an empty table gives none.
+    With a model too large to broadcast ``docs`` is read twice and has to come
+    in the same order, as it does from files; otherwise the job fails.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     names = [column.split()[0] for column in SCORES.split(", ")]
@@ -292,41 +295,50 @@ def score_texts(docs: DataFrame, scorer: LanguageScorer) -> DataFrame:
 
         return texts.mapInArrow(score, SCORES)
 
-    # ``place`` is a segment for questions to it, and below 0 for a block's own row, which only waits for the answers.
-    columns = ["place", "block", "a", "b", "c", "d", "e", "docs", "no_doc"]
-    asked = "place bigint, block bigint" + "".join(f", {c} binary" for c in columns[2:])
+    columns = ["segment", "block", "a", "b", "c", "d", "e", "docs", "no_doc"]
+    asked = "segment int, block bigint" + "".join(f", {c} binary" for c in columns[2:])
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, Block]]:
+        return (((part.column(2)[0].as_py() << 32) + k, part, b) for k, (part, b) in enumerate(blocks(batches, 1)))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        for k, (part, b) in enumerate(blocks(batches, 1)):
-            word_at, pair_at = segment_of(b.word_keys, n), segment_of(b.pair_keys, n)
-            rows = {s: [s, b.word_keys[at].tobytes(), b"", *[None] * 5] for s, at in by_segment(word_at)}
-            for s, at in by_segment(pair_at):
-                rows.setdefault(s, [s, b"", b"", *[None] * 5])[2] = b.pair_keys[at].astype("<u4").tobytes()
+        for number, _, b in numbered(batches):
+            rows = {s: [s, b.word_keys[at].tobytes(), b""] for s, at in by_segment(segment_of(b.word_keys, n))}
+            for s, at in by_segment(segment_of(b.pair_keys, n)):
+                rows.setdefault(s, [s, b"", b""])[2] = b.pair_keys[at].astype("<u4").tobytes()
+            place, words, pairs = zip(*rows.values())
+            gaps = [pa.nulls(len(rows), pa.binary())] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), pa.array([number] * len(rows)), pa.array(words, pa.binary()),
+                                              pa.array(pairs, pa.binary()), *gaps], names=columns)
+
+    def wait(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row of each block's own, segment -1, that meets the answers."""
+        for number, part, b in numbered(batches):
             ids = part.column(0)
-            rows[-1] = [-1 - first - k, small(b.ends), small(b.tokens), small(places(b.pairs)), small(word_at), small(pair_at),
-                        ids.fill_null(0).to_numpy().tobytes(), ids.is_null().to_numpy(zero_copy_only=False).tobytes()]
-            place, *data = zip(*rows.values())
-            yield pa.RecordBatch.from_arrays([pa.array(place, pa.int64()), pa.array([first + k] * len(rows), pa.int64()),
-                                              *(pa.array(x, pa.binary()) for x in data)], names=columns)
+            data = [small(b.ends), small(b.tokens), small(places(b.pairs)), small(segment_of(b.word_keys, n)), small(segment_of(b.pair_keys, n)),
+                    ids.fill_null(0).to_numpy().tobytes(), ids.is_null().to_numpy(zero_copy_only=False).tobytes()]
+            yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([number]), *(pa.array([x], pa.binary()) for x in data)], names=columns)
 
     def answer(questions: pd.DataFrame, segment: pd.DataFrame) -> pd.DataFrame:
-        if len(questions) and questions["place"].iloc[0] >= 0:
-            own = Segment.read(segment.iloc[0]) if len(segment) else nothing
-            words, pairs = [np.frombuffer(x, np.uint64) for x in questions["a"]], [np.frombuffer(x, "<u4").astype(np.uint64) for x in questions["b"]]
-            questions = questions.assign(a=[small(own.known(w)) for w in words], b=[small(own.levels(w)) for w in words],
-                                         c=[small(own.levels(p)) for p in pairs])
-        return questions
+        own = Segment.read(segment.iloc[0]) if len(segment) else nothing
+        words, pairs = [np.frombuffer(x, np.uint64) for x in questions["a"]], [np.frombuffer(x, "<u4").astype(np.uint64) for x in questions["b"]]
+        return questions.assign(a=[small(own.known(w)) for w in words], b=[small(own.levels(w)) for w in words], c=[small(own.levels(p)) for p in pairs])
 
     def finish(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("place")
+        rows = rows.sort_values("segment")
         block, answers = rows.iloc[0], rows.iloc[1:]
-        put = lambda name, at: np.concatenate([large(x) for x in answers[name]])[np.argsort(np.argsort(large(block[at]), kind="stable"))]
+
+        def put(name: str, at: str) -> np.ndarray:
+            values, order = np.concatenate([large(x) for x in answers[name]]), np.argsort(large(block[at]), kind="stable")
+            if len(values) != len(order):
+                raise ValueError("the texts came in another order when they were read again")
+            return values[np.argsort(order)]
+
         pairs = numbers_at(large(block["c"]))
         found = plain.finish(large(block["a"]), large(block["b"]), pairs, put("a", "d"), put("b", "d"), put("c", "e"))
         ids = pd.arrays.IntegerArray(np.frombuffer(block["docs"], np.int64).copy(), np.frombuffer(block["no_doc"], bool).copy())
         return pd.DataFrame(dict(zip(names, [ids, *found])))
 
-    questions = texts.mapInArrow(ask, asked).groupBy("place")
-    answers = questions.cogroup(scorer.table.withColumn("place", F.col("segment").cast("bigint")).groupBy("place")).applyInPandas(answer, asked)
-    return answers.groupBy("block").applyInPandas(finish, SCORES)
+    texts = texts.withColumn("part", F.spark_partition_id())
+    answers = texts.mapInArrow(ask, asked).groupBy("segment").cogroup(scorer.table.groupBy("segment")).applyInPandas(answer, asked)
+    return answers.unionByName(texts.mapInArrow(wait, asked)).groupBy("block").applyInPandas(finish, SCORES)

@@ -171,7 +171,7 @@ def test_likelihoods_match_plain_counts(spark, docs, texts, broadcast_bytes):
     odd = [(900, "Né NÉ né né"), (901, "no\u00a0break"), (901, "same id, other text"), (None, "no id")]
     rows = [*texts, *odd]
     table = spark.createDataFrame([(i, t, 1.0) for i, t in rows], "doc_id bigint, text string, score double").repartition(3)
-    scorer = lm_scoring.fit_scorer(docs.where("doc_id % 3 <> 0"), segment_bytes=1_000, broadcast_bytes=broadcast_bytes)
+    scorer = lm_scoring.fit_scorer(docs.where("doc_id % 3 <> 0"), segment_bytes=1_000, broadcast_bytes=broadcast_bytes, bits_per_entry=400)
     assert (scorer.held is None) == (broadcast_bytes == 0) and scorer.segments > 32
     got = lm_scoring.score_texts(table, scorer).collect()
     want = likelihoods(list(enumerate(t for _, t in rows)), [r for r in texts if r[0] % 3])
@@ -179,8 +179,7 @@ def test_likelihoods_match_plain_counts(spark, docs, texts, broadcast_bytes):
     found, expected = sorted(map(known, map(tuple, got))), sorted(known((i, *want[k])) for k, (i, _) in enumerate(rows))
     assert [r[:4] for r in found] == [r[:4] for r in expected]
     assert [r[4] for r in found] == pytest.approx([r[4] for r in expected])
-    # One unseen n-gram in a hundred passes for a seen one, which moves a text's score a little.
-    assert [r[5] for r in found] == pytest.approx([r[5] for r in expected], rel=0.05)
+    assert [r[5] for r in found] == pytest.approx([r[5] for r in expected])
     assert lm_scoring.score_texts(table.limit(0), scorer).count() == 0
 
 
