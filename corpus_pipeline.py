@@ -28,10 +28,14 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id; rows without an id stay."""
-    kept = near_duplicates(docs).where("doc_id = group_id").select("doc_id").distinct()
-    one_each = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one_each.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    """Keep one document of each group of near duplicates.
+
+    Documents are told apart by a number given to each row, so different
+    texts that share an id, or have none, all stay.
+    """
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("kept")), "numbered-documents")
+    first = near_duplicates(rows.select(F.col("row").alias("doc_id"), "kept.text")).where("doc_id = group_id")
+    return rows.join(first.select(F.col("doc_id").alias("row")), "row", "left_semi").select("kept.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
