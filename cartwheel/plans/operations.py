@@ -16,6 +16,13 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
+def percentile(value: str, p: float) -> Column:
+    """An exact percentile of a group whose values have their ``place`` among ``n`` by ascending order."""
+    before, rest = F.floor(p * (F.col("n") - 1)), F.pmod(p * (F.col("n") - 1), F.lit(1.0))
+    share = F.when(F.col("place") == before + 1, 1 - rest).when(F.col("place") == before + 2, rest)
+    return F.sum(F.col(value) * share)
+
+
 def delivery_hours(shipments: DataFrame, events: DataFrame) -> DataFrame:
     """Per courier: delivered shipments, and median and 90th-percentile hours from creation to delivery.
 
@@ -30,14 +37,8 @@ def delivery_hours(shipments: DataFrame, events: DataFrame) -> DataFrame:
              .select("courier_id", (micros_between(F.col("created_at"), F.col("delivered_at")) / MICROS_PER_HOUR).alias("hours"))
              .withColumn("known", F.when(F.col("hours").isNotNull(), 1)))
     placed = running_sum(hours, ["courier_id"], [F.asc_nulls_last("hours")], "known", "place", group_sum="n")
-
-    def percentile(p: float) -> Column:
-        before, rest = F.floor(p * (F.col("n") - 1)), F.pmod(p * (F.col("n") - 1), F.lit(1.0))
-        share = F.when(F.col("place") == before + 1, 1 - rest).when(F.col("place") == before + 2, rest)
-        return F.sum(F.col("hours") * share)
-
     return placed.groupBy("courier_id").agg(
-        F.count(F.lit(1)).alias("delivered_shipments"), percentile(0.5).alias("median_hours"), percentile(0.9).alias("p90_hours"))
+        F.count(F.lit(1)).alias("delivered_shipments"), percentile("hours", 0.5).alias("median_hours"), percentile("hours", 0.9).alias("p90_hours"))
 
 
 def courier_delivery_hours(spark: SparkSession, root: str) -> DataFrame:

@@ -75,14 +75,14 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 
 class ChangeLog:
-    """foreachBatch sink: the changed rows of batch n become folder ``batch_id=n/attempt=<id>``."""
+    """foreachBatch sink: the changed rows of batch n become folder ``batch_id=n/attempt=<id>``, cut further by ``parts``."""
 
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
+    def __init__(self, path: str, *parts: str):
+        self.path, self.parts = path.rstrip("/"), parts
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex[:12]
-        batch.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}")
+        batch.write.mode("errorifexists").partitionBy(*self.parts).parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}")
 
 
 def read_current(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
