@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from cartwheel.llm.common import distinct_sample, with_columns_of_text
 
 MAX_TRAINING_PAGES = 2_000
-SHAPE = 4.0  # the most that a block's shape counts
-NAMED = 6.5  # what a container's clear word counts: against a contrary shape, all ties together can still outweigh it
-NEIGHBOURS, SIBLINGS = 1.0, 0.5  # ties between blocks next to each other, and between blocks of one container
+SHAPE = 1.6  # the most that a block's shape counts
+NAMED = 4.5  # what a clear container name counts: against a contrary shape, neighbours alone cannot outweigh it, all ties together can
+NEIGHBOURS, SIBLINGS = 1.4, 0.6  # ties between blocks next to each other, and between blocks of one container
 CONTENT_TAGS = {"article", "main"}
 OTHER_TAGS = {"nav", "footer", "aside", "form", "header", "menu", "dialog"}
 CONTENT_NAMES = set("article content entry main post story".split())
@@ -36,6 +36,9 @@ disqus footer form gdpr header masthead menu modal nav navbar navigation newslet
 pagination popup promo promoted promotion related reply replies share sharing sidebar social sponsor sponsored
 subscribe subscription toolbar widget
 """.split())
+#: Words that name subjects as well; in an article, menu-history or social-policy may be the article's own.
+SUBJECTS = set("alert banner form menu notice notices promotion related share social subscription".split())
+DOUBTFUL = -0.25
 DISCUSSION = set("comment comments disqus reply replies".split())
 COMMENTS = -1.5  # what a container of reader comments says, also about articles in it
 #: Class names that tell what stands elsewhere on the page, such as has-sidebar or comments-open.
@@ -74,16 +77,22 @@ def says(tag: str, attributes: str, inside: float) -> float:
     """
     if inside == COMMENTS or tag == "header" and inside > 0:  # an article's own head holds its title
         return inside
-    content, other, discussion = 2 * (tag in CONTENT_TAGS), 2 * (tag in OTHER_TAGS), False
+    content, other, discussion, doubt = 2 * (tag in CONTENT_TAGS), 2 * (tag in OTHER_TAGS), False, False
     for name in {n for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()}:
         words = set() if ELSEWHERE.match(name) else set(re.split(r"[^a-z]+", name))
-        if words & OTHER_NAMES:
+        if inside > 0 and words & OTHER_NAMES and words & CONTENT_NAMES and not words & DISCUSSION:
+            continue  # entry-header, article-footer: a part of the article
+        if inside > 0 and words & OTHER_NAMES and words & OTHER_NAMES <= SUBJECTS and words - OTHER_NAMES:
+            doubt = True
+        elif words & OTHER_NAMES:
             other += tag != "body"
             discussion |= tag != "body" and (name in DISCUSSION or tag not in CONTENT_TAGS and bool(words & DISCUSSION))
         elif words & CONTENT_NAMES:
             content += 1
     if discussion and content <= 2 * (tag in CONTENT_TAGS):
         return COMMENTS
+    if doubt and not content + other:
+        return DOUBTFUL
     return (content - other) / (content + other) if content + other else inside
 
 

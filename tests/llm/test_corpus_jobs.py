@@ -204,6 +204,22 @@ def test_container_names_are_weighed():
     assert extraction.main_text(page, extraction.PLAIN_WEIGHTS) == "\n".join([long] * 3)
 
 
+def test_an_articles_own_parts_stay():
+    long = "A long sentence, with a comma, tells what happened on that day; it was remembered for years, by all who were there, and retold."
+    page = f"""<article><div class="entry-header"><h1>Title</h1></div><p>{long}<div class="social-history"><p>{long}</div>
+    <div class="share-buttons"><a href=/x>Share this</a></div><div class="ad-slot"><p>{long}</div><p>{long}</article>"""
+    assert extraction.main_text(page, extraction.PLAIN_WEIGHTS) == "\n".join(["Title", long, long, long])
+
+
+def test_ties_settle_contradictory_blocks(monkeypatch):
+    long = "A long sentence, with a comma, tells what happened on that day; it was remembered for years, by all who were there, and retold."
+    page = f"<article><p>{long}<div class=social-history><p>So it went, they say, on.</div><p>{long}</article>"
+    assert extraction.main_text(page, extraction.PLAIN_WEIGHTS).count("\n") == 2
+    monkeypatch.setattr(extraction, "NEIGHBOURS", 0.0)
+    monkeypatch.setattr(extraction, "SIBLINGS", 0.0)
+    assert extraction.main_text(page, extraction.PLAIN_WEIGHTS).count("\n") == 1
+
+
 def test_pages_are_read_to_their_end():
     page = """<article><p>One <svg viewBox="0 0 1 1"/>two.<p><button-group>Three.</button-group><p>If <math><mi>x</mi><mo>=</mo><mn>1</mn>
     </math> then.<p>Four <button>five.<p>Six <svg><text>not this</text></svg>seven.<script>var a;</article>"""
