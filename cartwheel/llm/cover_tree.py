@@ -6,10 +6,13 @@ nearest points would be too far apart, linked as a whole when even their
 farthest points are near enough, and compared point by point only at the
 leaves.  The result is exact.
 
-The top of the tree, at most ``TOP_NODES`` balls, is built from a sample.
-Each vector joins its nearest ball, balls are cut or merged into groups of
-about ``GROUP_ROWS`` vectors, and each pair of groups that may hold a link is
-traversed in a task of its own.  Equal vectors are traversed once.
+The top of the tree is a net of centres from a sample, at the level of its
+halving distances that leaves the least to compare.  Each vector joins its
+nearest centre's cell and visits the cells that a link could reach, so cells
+far apart never meet.  Vectors close to their centre are all linked with each
+other and never compared.  Cells are traversed in tasks of their own, large
+ones in several.  Equal vectors are traversed once.  Where vectors have no
+clusters at all, no bound excludes anything and every part meets every other.
 """
 
 from __future__ import annotations
@@ -24,9 +27,11 @@ from pyspark.sql import functions as F
 from cartwheel.llm.common import linked_groups, staged
 
 THRESHOLD = 0.9
-TOP_NODES = 64
-SAMPLE = 2_048
+SAMPLE, CENTRES = 8_192, 1_024  # the most vectors that the top is built from, and the most centres it has
 GROUP_ROWS = 8_192
+BLOCK = 1_024
+SENDING = 1_000  # comparisons that take as long as sending a vector to another cell
+CORE, REST, VISITOR = 0, 1, 2
 LEAF, CHILDREN = 512, 32
 SLACK = 1e-6  # bounds closer than this to the threshold decide nothing
 
@@ -145,19 +150,64 @@ def traverse(x: np.ndarray, a: Ball, b: Ball, threshold: float, links: Links) ->
             links.add(i[sure], j[sure])
 
 
+def home_and_visits(x: np.ndarray, centres: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each vector's nearest centre, whether it is in that cell's core, and which other cells it has to visit.
+
+    A vector links with nothing beyond the plane half-way between two centres
+    if it is farther from that plane than a link is long.  Of two cells that
+    may share a link, only one is visited.
+    """
+    limit = float(np.sqrt(2 - 2 * threshold))
+    squares = np.maximum(2 - 2 * x @ centres.T, 0)
+    home, n = squares.argmin(axis=1), np.arange(len(centres))
+    nearest = squares[np.arange(len(x)), home]
+    apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
+    reach = squares - nearest[:, None] <= 2 * apart * (limit + SLACK) + SLACK
+    turn = (n[None, :] < home[:, None]) == ((n[None, :] + home[:, None]) % 2 == 0)
+    return home, np.sqrt(nearest) <= limit / 2 - SLACK, reach & turn & (n[None, :] != home[:, None])
+
+
+def choose_centres(x: np.ndarray, threshold: float, share: float = 1.0) -> np.ndarray:
+    """The net of a sample, among those of halving distances, that leaves the least work: pairs to compare, and rows to send.
+
+    ``share`` is the sample's share of all vectors.
+    """
+    best, least, reach = x[:1], np.inf, 2.0
+    while reach > SLACK:
+        own, left = [], np.arange(len(x))
+        while len(left) and len(own) <= CENTRES:
+            own.append(left[0])
+            left = left[distances(x[left], x[left[0]]) > reach]
+        if len(own) > CENTRES:
+            break
+        core, rest, visitors = np.zeros((3, len(own)))
+        for k in range(0, len(x), BLOCK):
+            home, inside, visits = home_and_visits(x[k:k + BLOCK], x[own], threshold)
+            core += np.bincount(home[inside], minlength=len(own))
+            rest += np.bincount(home[~inside], minlength=len(own))
+            visitors += visits.sum(axis=0)
+        pairs = (core * (rest + visitors) + rest * (rest / 2 + visitors)).sum()
+        work = float(pairs / share + SENDING * visitors.sum())
+        if work < least:
+            best, least = x[own], work
+        reach /= 2
+    return best
+
+
 def usable(v: Column) -> Column:
     """Not null, no null or non-finite component, not zero."""
     finite = F.forall(v, lambda e: F.coalesce(~F.isnan(e) & (F.abs(e) < float("inf")), F.lit(False)))
     return F.coalesce(finite & F.exists(v, lambda e: e != 0), F.lit(False))
 
 
-def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, group_rows: int = GROUP_ROWS) -> DataFrame:
     """``vec_id``, ``n_links`` (other vectors with a cosine of at least ``threshold``) and ``component_id`` of every row.
 
     A component is named by its smallest id.  Vectors that are null, zero or
     hold null or non-finite components link with nothing; shorter vectors
     count as filled up with zeros.  Rows that share an id are separate
-    vectors when counted, and one when connected.
+    vectors when counted, and one when connected.  An empty table gives an
+    empty result.
     """
     spark = vectors.sparkSession
     raw = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("v"))
@@ -173,59 +223,60 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         return unit(out / np.abs(out).max(axis=1, keepdims=True))
 
     sample = distinct.where(F.pmod(F.xxhash64("same"), F.lit(1 << 30)) < min(1.0, SAMPLE / max(1, total)) * (1 << 30)).select("id", "v").toPandas()
-    centres = np.zeros((1, width))
-    if len(sample):
-        x, reach = matrix(sample.sort_values("id")["v"]), 2.0
-        while True:  # the finest level with few enough balls
-            left, own = np.arange(len(x)), []
-            while len(left) and len(own) <= TOP_NODES:
-                own.append(left[0])
-                left = left[distances(x[left], x[left[0]]) > reach]
-            if len(own) > TOP_NODES or reach < SLACK:
-                break
-            centres, reach = x[own], reach / 2
-
-    def assign(batches):
-        for own in batches:
-            x = matrix(own["v"])
-            far = np.stack([distances(x, c) for c in centres], axis=1)
-            yield own[["id", "copies"]].assign(v=list(x), node=far.argmin(axis=1), far=far.min(axis=1))
-
-    placed = staged(distinct.select("id", "copies", "v").mapInPandas(assign, "id bigint, copies bigint, v array<double>, node int, far double"), "placed-vectors")
-    nodes = placed.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.max("far").alias("radius")).orderBy("node").collect()
-    groups: list[list[tuple[int, int]]] = []  # of (node, part); a large node has several parts, small ones share a group
-    filled, plan = GROUP_ROWS, []
-    for r in nodes:
-        parts = max(1, round(r["n"] / GROUP_ROWS))
-        for part in range(parts):
-            if parts > 1 or filled + r["n"] > GROUP_ROWS:
-                groups.append([])
-                filled = 0
-            groups[-1].append((r["node"], part))
-            filled += r["n"] // parts
-            plan.append((r["node"], parts, part, len(groups) - 1))
-    radius, limit = {r["node"]: r["radius"] for r in nodes}, float(np.sqrt(2 - 2 * threshold)) + SLACK
-
-    def may_link(a: list[tuple[int, int]], b: list[tuple[int, int]]) -> bool:
-        return any(np.linalg.norm(centres[m] - centres[n]) - radius[m] - radius[n] <= limit for m, _ in a for n, _ in b)
-
-    meets = [(i, min(i, j), max(i, j)) for i, a in enumerate(groups) for j, b in enumerate(groups) if may_link(a, b)]
-    where = spark.createDataFrame(plan, "node int, parts int, part int, own int")
-    tiles = spark.createDataFrame(meets, "own int, one int, two int")
+    centres = choose_centres(matrix(sample.sort_values("id")["v"]), threshold, len(sample) / total) if len(sample) else np.eye(1, width)
+
+    def place(batches):
+        for batch in batches:
+            for k in range(0, len(batch), BLOCK):
+                own = batch.iloc[k:k + BLOCK]
+                x = matrix(own["v"])
+                home, inside, visits = home_and_visits(x, centres, threshold)
+                guest, cell = np.nonzero(visits)
+                at = np.concatenate([np.arange(len(x)), guest])
+                yield pd.DataFrame({"id": own["id"].to_numpy()[at], "copies": own["copies"].to_numpy()[at], "v": list(x[at]),
+                                    "cell": np.concatenate([home, cell]),
+                                    "role": np.concatenate([np.where(inside, CORE, REST), np.full(len(guest), VISITOR)])})
+
+    placed = staged(distinct.select("id", "copies", "v").mapInPandas(place, "id bigint, copies bigint, v array<double>, cell int, role int"), "placed-vectors")
+    core = placed.where(F.col("role") == CORE).select("id", "copies", "cell")
+    whole = core.groupBy("cell").agg(F.sum("copies").alias("all"), F.min("id").alias("root"))
+    together = core.join(F.broadcast(whole), "cell").select("id", (F.col("all") - F.col("copies")).alias("n"), "root")
+
+    # Cells are cut into parts: each part of the core meets each part of the others, and those meet each other.
+    parts_of = lambda n: F.ceil(n / group_rows).cast("int")
+    cells = placed.groupBy("cell").agg(parts_of(F.count_if(F.col("role") == CORE)).alias("cores"),
+                                       parts_of(F.count_if(F.col("role") != CORE)).alias("others")).where("others > 0")
+    tiles = F.expr(f"""CASE WHEN role = {CORE} THEN transform(sequence(0, others - 1), j -> struct(part AS core, j AS one, j AS two))
+        ELSE concat(transform(sequence(0, greatest(cores, 1) - 1), i -> struct(i AS core, part AS one, part AS two)),
+                    transform(filter(sequence(0, others - 1), j -> j <> part), j -> struct(0 AS core, least(j, part) AS one, greatest(j, part) AS two))) END""")
+    part = F.pmod(F.xxhash64("id"), F.when(F.col("role") == CORE, F.col("cores")).otherwise(F.col("others"))).cast("int")
+    dealt = placed.join(F.broadcast(cells), "cell").withColumn("part", part).select("id", "copies", "v", "cell", "role", "part", F.explode(tiles).alias("tile"))
 
     def compare(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
+        _, core_part, one, two = key
         tile = tile.sort_values("id", ignore_index=True)
-        x, own = np.stack(tile["v"]), tile["own"].to_numpy()
+        x, role, own = np.stack(tile["v"]), tile["role"].to_numpy(), tile["part"].to_numpy()
         links = Links(tile["copies"].to_numpy())
-        trees = [cover_tree(x, rows) for g in sorted({key[0], key[1]}) if len(rows := np.flatnonzero(own == g))]
-        if key[0] == key[1] or len(trees) == 2:
-            traverse(x, trees[0], trees[-1], threshold, links)
+
+        def tree(which: int, part: int | None = None) -> Ball | None:
+            rows = np.flatnonzero((role == which) & (part is None or own == part))
+            return cover_tree(x, rows) if len(rows) else None
+
+        if one == two:
+            rest, visitors, middle = tree(REST), tree(VISITOR), tree(CORE)
+            meetings = [(middle, rest), (middle, visitors)] + [(rest, rest), (rest, visitors)] * int(core_part == 0)
+        else:
+            first, second = tree(REST, one), tree(REST, two)
+            meetings = [(first, second), (first, tree(VISITOR, two)), (tree(VISITOR, one), second)]
+        for a, b in meetings:
+            if a and b:
+                traverse(x, a, b, threshold, links)
         ids = tile["id"].to_numpy()
-        return pd.DataFrame({"id": ids, "n": links.count, "root": ids[links.roots()]})
+        return pd.DataFrame({"id": ids, "n": links.count, "root": ids[links.roots()]})[links.count > 0]
 
-    dealt = (placed.join(F.broadcast(where), (placed["node"] == where["node"]) & (F.pmod(F.xxhash64("id"), F.col("parts")) == F.col("part")))
-             .join(F.broadcast(tiles), "own").select("id", "copies", "v", "own", "one", "two"))
-    found = staged(dealt.groupBy("one", "two").applyInPandas(compare, "id bigint, n bigint, root bigint"), "vector-links")
+    compared = dealt.select("id", "copies", "v", "role", "part", "cell", "tile.*").groupBy("cell", "core", "one", "two").applyInPandas(
+        compare, "id bigint, n bigint, root bigint")
+    found = staged(compared.unionByName(together), "vector-links")
     parts = linked_groups(found.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")))
     of_vector = (distinct.select("same", "id", "copies").join(found.groupBy("id").agg(F.sum("n").alias("n")), "id", "left")
                  .join(parts, F.col("id") == F.col("node"), "left")

@@ -124,14 +124,15 @@ def test_near_copies_are_found_when_one_repeats_a_passage(spark):
     assert {r["doc_id"]: r["group_id"] for r in found} == {i: i - i % 2 for i in range(60)}
 
 
-def test_vectors_link_as_all_pairs_do(spark):
+@pytest.mark.parametrize("group_rows", [cover_tree.GROUP_ROWS, 30])
+def test_vectors_link_as_all_pairs_do(spark, group_rows):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(300, 8))
     x[100:200] = x[0] + 0.2 * rng.normal(size=(100, 8))
     x[200:220] = x[5]
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [0.0] * 8), (902, [float("nan")] + [1.0] * 7), (903, [None] + [1.0] * 7)]
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in
-           cover_tree.link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()}
+           cover_tree.link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), group_rows=group_rows).collect()}
     unit = cover_tree.unit(x)
     near, root = unit @ unit.T >= 0.9, np.arange(300)
     for _ in range(300):
@@ -140,6 +141,22 @@ def test_vectors_link_as_all_pairs_do(spark):
     assert all(got[i] == (0, i) for i in (900, 901, 902, 903))
 
 
+def test_clusters_far_apart_never_meet(spark):
+    rng = np.random.default_rng(4)
+    middles = rng.normal(size=(40, 32))
+    x = cover_tree.unit(np.concatenate([m + rng.uniform(0.1, 0.4) * rng.normal(size=(50, 32)) for m in middles] + [rng.normal(size=(20, 32))]))
+    centres = cover_tree.choose_centres(x, 0.9, share=1e-3)
+    _, _, visits = cover_tree.home_and_visits(x, centres, 0.9)
+    assert len(centres) >= 40 and visits.sum() < 2 * len(x)
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    got = cover_tree.link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), group_rows=25).collect()
+    near, root = x @ x.T >= 0.9, np.arange(len(x))
+    for _ in range(60):
+        root = np.array([root[row].min() for row in near])
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {i: (near[i].sum() - 1, root[i]) for i in range(len(x))}
+    assert cover_tree.link_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<double>")).isEmpty()
+
+
 def test_cover_tree_balls_hold_their_rows():
     x = cover_tree.unit(np.random.default_rng(2).normal(size=(3_000, 3)))
     links = cover_tree.Links(np.ones(3_000, np.int64))
