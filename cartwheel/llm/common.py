@@ -56,6 +56,14 @@ def fold(key: Column, folds: int = 5) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_columns_of_text(docs: DataFrame, added: dict[str, str], compute: Callable[[list[str | None]], list[tuple]]) -> DataFrame:
     """Add columns that Python computes from the column ``text``, a batch of rows at a time.
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import BROADCAST_ROWS, ascii_lower, let, staged
+from cartwheel.llm.common import BROADCAST_ROWS, ascii_lower, free_name, let, staged
 
 WINDOW = 10
 GRAM = 5
@@ -118,9 +118,10 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     covered = (spans.select("key", F.explode(F.sequence("first", "last")).alias("word")).distinct()
                .groupBy("key").agg(F.count(F.lit(1)).alias("n_hit")))
     named = spans.groupBy("key").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
-    found = covered.join(named, "key").withColumnRenamed("key", "_key")
+    key = free_name(docs, "_key")
+    found = covered.join(named, "key").withColumnRenamed("key", key)
     text = F.col("text")
-    return (docs.withColumn("_key", text_key(text)).join(found, "_key", "left").drop("_key")
+    return (docs.withColumn(key, text_key(text)).join(found, key, "left").drop(key)
             .withColumn("n_words", F.coalesce(F.regexp_count(text, F.lit(ANY_CASE_WORD)), F.lit(0)).cast("bigint"))
             .withColumn("n_hit", F.coalesce("n_hit", F.lit(0)).cast("bigint"))
             .withColumn("item_ids", F.coalesce("item_ids", F.array().cast("array<string>"))))

@@ -21,7 +21,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import ascii_lower, let, staged
+from cartwheel.llm.common import ascii_lower, free_name, let, staged
 
 MOST_CHOICES = 64  # spellings followed up in an expression before it is read as "anything"
 
@@ -143,14 +143,15 @@ def scan_secrets(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     if clash := sorted({"secrets"} & set(docs.columns)):
         raise ValueError(f"columns would be overwritten: {clash}")
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    key, kinds = free_name(docs, "_key"), free_name(docs, "_kinds")
+    keyed = docs.withColumn(key, F.xxhash64("text"))
     found = F.array().cast("array<string>")
     if queries:
         index = trigram_index(docs.where("text is not null").select("text", F.xxhash64("text").alias("key")),
                               sorted({t for q in queries.values() for s in q for t in s}))
-        hits = staged(candidates(index, queries), "secret-candidates").select(F.col("key").alias("_key"), F.col("kinds").alias("_kinds"))
-        keyed = keyed.join(hits.hint("shuffle_hash"), "_key", "left")
-        found = F.coalesce("_kinds", found)
+        hits = staged(candidates(index, queries), "secret-candidates").select(F.col("key").alias(key), F.col("kinds").alias(kinds))
+        keyed = keyed.join(hits.hint("shuffle_hash"), key, "left")
+        found = F.coalesce(kinds, found)
     text = F.coalesce("text", F.lit(""))
     nothing = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
     parts = [spans_of(text, r, n) if r.kind not in queries else F.when(F.array_contains(found, r.kind), spans_of(text, r, n)).otherwise(nothing)

@@ -64,7 +64,7 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 7) -> DataFrame:
     clash = {"shard", "slot"} & set(df.columns)
     if clash:
         raise ValueError(f"columns would be overwritten: {sorted(clash)}")
-    rows = staged(df.withColumn("_row", F.monotonically_increasing_id()), "shard-rows")
+    rows = staged(df.select(F.struct(*df.columns).alias("_kept"), F.monotonically_increasing_id().alias("_row")), "shard-rows")
     total = rows.count()
     blocks = max(1, -(-total // BLOCK_ROWS))
     groups = min(GROUPS, blocks)
@@ -100,4 +100,4 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 7) -> DataFrame:
     local = F.row_number().over(Window.partitionBy("shard", "_range").orderBy("_key", "_row"))
     return (sent.withColumn("_local", local).join(offsets, ["shard", "_range"])
             .withColumn("slot", F.col("_offset") + F.col("_local") - 1)
-            .select(*df.columns, "shard", "slot"))
+            .select("_kept.*", "shard", "slot"))

@@ -54,6 +54,18 @@ def test_packing_places_every_token_once(docs, texts):
     assert max(ends.values()) <= 256 and len(ends) <= sum(ends.values()) / 256 + 2
 
 
+def test_columns_of_any_name_stay_as_they_are(spark):
+    named = ["_key", "_kinds", "_row", "_block", "_range", "key", "kinds"]
+    # Made-up texts, one with an invented credential.
+    docs = spark.createDataFrame([(i, text, *[f"{c}{i}" for c in named]) for i, text in enumerate([prose(1, 30), "password = abcdefgh", None, ""])], ["doc_id", "text", *named])
+    items = spark.createDataFrame([("q", prose(1, 30))], "item_id string, text string")
+    given = sorted(map(tuple, docs.select("doc_id", *named).collect()))
+    results = [secret_scan.scan_secrets(docs), secret_scan.mask_secrets(docs), decontamination.find_contamination(docs, items), sharding.shuffle_into_shards(docs, 3)]
+    assert all(sorted(map(tuple, r.select("doc_id", *named).collect())) == given for r in results)
+    assert [(r["doc_id"], len(r["secrets"])) for r in results[0].orderBy("doc_id").collect()] == [(0, 0), (1, 1), (2, 0), (3, 0)]
+    assert results[2].where("n_hit > 0").count() == 1
+
+
 def test_shards_differ_by_one_row_and_slots_have_no_gaps(spark):
     rows = spark.range(1003).select(F.when(F.col("id") > 400, F.col("id")).alias("id"), F.lit("same").alias("extra"))
     dealt = sharding.shuffle_into_shards(rows, 8).collect()
