@@ -59,6 +59,8 @@ class OverdueReport:
         # A shipment whose pick-up is corrected waits under each of its times, so whoever reads an old one sees the correction.
         waiting = (batch.withColumn("due_at", F.explode_outer(F.transform("pick_ups", lambda t: t + F.lit(ALLOWED)))).drop("pick_ups")
                    .withColumn("due_day", F.to_date("due_at")))
+        # One task writes all rows of a day, so a batch adds one file per day; rows that wait for no day are spread.
+        waiting = waiting.repartition("due_day", F.when(F.col("due_day").isNull(), F.col("shipment_id")))
         ChangeLog(f"{self.path}/waiting", "due_day")(waiting, batch_id)
 
         listed = spark.read.schema(WAITING).parquet(f"{self.path}/waiting")

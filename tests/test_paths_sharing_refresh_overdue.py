@@ -103,3 +103,10 @@ def test_a_batch_that_runs_twice_reports_the_same(spark, tmp_path):
         sink(batch, n)
         assert rows_of(overdue.read_overdue(spark, str(tmp_path))) == once
     assert {r[0] for r in once} == {1, 2}
+
+
+def test_a_batch_adds_one_file_per_day(spark, tmp_path):
+    events = spark.createDataFrame([(n, "picked_up", at(n % 120)) for n in range(600)], "shipment_id bigint, status string, updated_at timestamp_ntz")
+    overdue.OverdueReport(str(tmp_path))(overdue.delivery_state(events).repartition(8), 0)
+    days = list((tmp_path / "waiting").glob("batch_id=0/*/due_day=*"))
+    assert len(days) == 5 and all(len(list(day.glob("*.parquet"))) == 1 for day in days)
