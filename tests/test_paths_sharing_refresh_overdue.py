@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
+from cartwheel.operators.documents import docs_orders
 from cartwheel.plans import order_paths, sharing
 from cartwheel.sinks.revisions import read_refreshed, refresh_collection
 from cartwheel.sinks.snapshots import SnapshotStore
+from cartwheel.sources.tables import ShopTables
 from cartwheel.streaming import overdue
 from tests.compare import assert_same, rows_of
 from tests.conftest import data_root, duck_views
@@ -62,6 +64,17 @@ def test_refresh_writes_only_what_differs(spark, tmp_path):
     assert rows_of(read_refreshed(store, "d").where("source_id < 5")) == rows_of(first)
 
 
+def test_order_documents_are_merged_where_they_are(spark, sf001):
+    """A merge by key must not shuffle whole documents again."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = docs_orders(ShopTables(spark, sf001), checked=True)
+        moves = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        assert moves(docs.groupBy("source_id").agg(F.first(F.struct("*")))) == moves(docs)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def at(hours: float) -> dt.datetime:
     return dt.datetime(2025, 3, 1) + dt.timedelta(hours=hours)
 
