@@ -87,18 +87,25 @@ def with_columns_of_text(docs: DataFrame, added: dict[str, str], compute: Callab
     return docs.mapInArrow(run, ", ".join(fields))
 
 
-def distinct_sample(rows: DataFrame, most: int, by: str | None = None) -> DataFrame:
+def text_draw() -> Column:
+    """The number by which a text is drawn for a sample; a null text counts as empty."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def distinct_sample(rows: DataFrame, most: int, by: str | None = None, draw: str | None = None) -> DataFrame:
     """About ``most`` distinct rows of ``rows`` (with a column ``text``), or as many for each value of ``by``; all if there are fewer.
 
     Texts are drawn by a hash, and copies count once, so a text that makes up
-    a third of the table is one row here, drawn like any other.
+    a third of the table is one row here, drawn like any other.  When ``rows``
+    come from a join, ``draw`` names a column with the ``text_draw`` of each
+    text, added before it: then only the drawn texts go through the join.
     """
-    draw = F.xxhash64("text")
-    sizes = rows.groupBy(F.col(by) if by else F.lit("all")).agg(F.approx_count_distinct(draw)).collect()
+    drawn = F.col(draw) if draw else F.xxhash64("text")
+    sizes = rows.groupBy(F.col(by) if by else F.lit("all")).agg(F.approx_count_distinct(drawn)).collect()
     share = F.lit(0.0)
     for value, size in sizes:
         share = F.when(F.col(by) == value if by else F.lit(True), min(1.0, most / max(1, size))).otherwise(share)
-    return rows.where(F.pmod(draw, F.lit(1 << 30)) < share * (1 << 30)).distinct()
+    return rows.where(F.pmod(drawn, F.lit(1 << 30)) < share * (1 << 30)).drop(*[draw] if draw else []).distinct()
 
 
 def linked_groups(links: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.centroids import cluster_vectors
-from cartwheel.llm.common import fold, read_table
+from cartwheel.llm.common import fold, read_table, text_draw
 from cartwheel.llm.cover_tree import link_vectors
 from cartwheel.llm.decontamination import find_contamination
 from cartwheel.llm.extraction import extract_main_text
@@ -54,7 +54,8 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> ToxicityModel:
     """A model learnt from the labels of four fifths of ``docs``; a document with several labels is toxic if one says so."""
     labels = read_table(spark, root, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return fit_toxicity(docs.where(fold(F.col("doc_id")) != 0).select("doc_id", "text").join(labels, "doc_id"))
+    known = docs.where(fold(F.col("doc_id")) != 0).select("doc_id", "text", text_draw().alias("draw"))
+    return fit_toxicity(known.join(labels, "doc_id"), draw="draw")
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

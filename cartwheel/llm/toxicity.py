@@ -101,13 +101,16 @@ def fit_logistic(rows: list[list[int]], twins: list[list[int]], labels: np.ndarr
     return w
 
 
-def fit_toxicity(labelled: DataFrame, max_labelled: int = MAX_LABELLED, max_features: int = MAX_FEATURES) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, max_labelled: int = MAX_LABELLED, max_features: int = MAX_FEATURES,
+                 draw: str | None = None) -> ToxicityModel:
     """Fit a model to ``text`` and ``toxic`` (0 or 1); rows with a null label are left out.
 
     About ``max_labelled`` distinct rows are used, drawn by a hash of the
-    text.  Without any labelled row the model scores every text 0.5.
+    text, which the column ``draw`` may hold (see ``distinct_sample``).
+    Without any labelled row the model scores every text 0.5.
     """
-    known = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    known = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"),
+                            *[draw] if draw else []).where("toxic in (0, 1)")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +120,7 @@ def fit_toxicity(labelled: DataFrame, max_labelled: int = MAX_LABELLED, max_feat
                  pa.array([sorted(features(swapped(w))) if w & SWAPS.keys() else None for w in words], pa.list_(pa.string()))],
                 names=["toxic", "features", "twin"])
 
-    sample = staged(distinct_sample(known, max_labelled).select("text", "toxic").mapInArrow(split, "toxic int, features array<string>, twin array<string>"), "toxicity-sample")
+    sample = staged(distinct_sample(known, max_labelled, draw=draw).select("text", "toxic").mapInArrow(split, "toxic int, features array<string>, twin array<string>"), "toxicity-sample")
     n, toxic = sample.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     if not n:
         return ToxicityModel({}, 0.0)

@@ -282,3 +282,15 @@ def test_languages_on_held_out_data(spark):
     assert found.where("lang = lang_pred").count() >= 0.95 * found.count()
     odd = language.identify_language(spark.createDataFrame([(None,), ("",), ("12 !",)], "text string"), model).collect()
     assert {(r["lang_pred"], r["lang_score"]) for r in odd} == {("und", 0.0)}
+
+
+def test_only_drawn_texts_are_joined(spark):
+    from cartwheel.llm.common import distinct_sample, text_draw
+
+    docs = spark.range(500).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 400).alias("text"))
+    labels = spark.range(500).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("toxic"))
+    joined = docs.withColumn("draw", text_draw()).join(labels, "doc_id").drop("doc_id")
+    drawn = distinct_sample(joined, 50, draw="draw")
+    assert sorted(drawn.collect()) == sorted(distinct_sample(joined.drop("draw"), 50).collect())
+    plan = drawn._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("pmod")
