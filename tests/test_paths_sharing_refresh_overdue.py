@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import hmac
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
-from cartwheel.operators.documents import docs_orders
+from cartwheel.operators.documents import docs_carts, docs_orders
 from cartwheel.plans import order_paths, sharing
 from cartwheel.sinks.revisions import read_refreshed, refresh_collection
 from cartwheel.sinks.snapshots import SnapshotStore
@@ -75,6 +76,13 @@ def test_order_documents_are_merged_where_they_are(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_cart_documents_read_only_what_they_keep(spark, sf001):
+    """Titles and prices come from the catalogue, so those of the cart lines are neither read nor shuffled."""
+    plan = docs_carts(ShopTables(spark, sf001), dt.datetime(2026, 1, 5))._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"ReadSchema: (struct<.*products:.*>)", plan)
+    assert scans == ["struct<fetched_at:timestamp_ntz,id:bigint,products:array<struct<id:bigint,quantity:int>>>"]
+
+
 def at(hours: float) -> dt.datetime:
     return dt.datetime(2025, 3, 1) + dt.timedelta(hours=hours)
 
