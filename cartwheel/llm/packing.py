@@ -7,7 +7,8 @@ largest pieces that fit, then its smallest piece is taken out again if two
 waiting pieces together fill the larger gap more tightly.  A pool ends with
 at most a few part-filled sequences, so packing pools apart costs next to
 nothing, and no task holds more than a pool.  Only lengths go through the
-pools; the ids themselves are joined to their places afterwards.
+pools; the ids themselves are joined to their places afterwards, and until
+then take two bytes each wherever that is enough.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import staged
@@ -76,16 +77,30 @@ def cut(tokens: int, limit: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(starts, [*starts[1:], tokens])]
 
 
+def halves(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+    """The low and the high 16 bits of each id; None for the high ones when all are zero, as with most vocabularies."""
+    pairs = ids.view("<i2").reshape(-1, 2)
+    return np.ascontiguousarray(pairs[:, 0]), np.ascontiguousarray(pairs[:, 1]) if pairs[:, 1].any() else None
+
+
+def whole_ids() -> Column:
+    """The ids whose halves are in the columns ``low`` and ``high``."""
+    low = lambda x: x.cast("int").bitwiseAND(F.lit(0xFFFF))
+    return F.when(F.col("high").isNull(), F.transform("low", low)).otherwise(
+        F.zip_with("low", "high", lambda x, y: F.shiftleft(y.cast("int"), 16).bitwiseOR(low(x))))
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, limit: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Pieces of at most ``limit`` tokens of every document of ``docs`` (``doc_id``, ``text``).
 
     A document is its text's ids and one end mark; a null text is empty.
     ``row`` numbers the documents, so that repeated ones stay apart;
-    ``with_ids`` adds the ids themselves.
+    ``with_ids`` adds the ids themselves in halves of 16 bits, ``low`` and
+    ``high``, where ``high`` is null if no id of the piece needs it.
     """
     kinds = [("row", pa.int64()), ("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-             ("ids_crc32", pa.int64())] + [("token_ids", pa.list_(pa.int32()))] * with_ids
-    schema = "row bigint, doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", token_ids array<int>" * with_ids
+             ("ids_crc32", pa.int64())] + [("low", pa.list_(pa.int16())), ("high", pa.list_(pa.int16()))] * with_ids
+    schema = "row bigint, doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", low array<smallint>, high array<smallint>" * with_ids
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary)
@@ -96,7 +111,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, limit: int = SEQUENCE_TOKENS,
                     ids = np.append(encode(text.as_py() or ""), np.uint32(END_OF_DOCUMENT))
                     for n, (start, length) in enumerate(cut(len(ids), limit)):
                         own = ids[start:start + length]
-                        rows.append((row, doc_id, n, start, length, zlib.crc32(own)) + (own.view("<i4"),) * with_ids)
+                        rows.append((row, doc_id, n, start, length, zlib.crc32(own)) + (halves(own) if with_ids else ()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, (_, k) in zip(zip(*rows), kinds)],
                                                  names=[n for n, _ in kinds])
 
@@ -175,7 +190,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, limit: int = SEQUENCE_TOKEN
         return pool
 
     pool = F.pmod(F.xxhash64("row", "piece"), F.lit(pools))
-    placed = pieces.drop("token_ids").groupBy(pool.alias("pool")).applyInPandas(place, "row bigint, " + PLACED)
+    placed = pieces.drop("low", "high").groupBy(pool.alias("pool")).applyInPandas(place, "row bigint, " + PLACED)
     if with_ids:
-        placed = placed.join(pieces.select("row", "piece", "token_ids"), ["row", "piece"])
-    return placed.select(*PLACED_COLUMNS, *["token_ids"] * with_ids)
+        placed = placed.join(pieces.select("row", "piece", "low", "high"), ["row", "piece"])
+    return placed.select(*PLACED_COLUMNS, *[whole_ids().alias("token_ids")] * with_ids)

@@ -54,6 +54,18 @@ def test_packing_places_every_token_once(docs, texts):
     assert max(ends.values()) <= 256 and len(ends) <= sum(ends.values()) / 256 + 2
 
 
+def test_ids_take_two_bytes_unless_they_need_more(spark, docs, tmp_path):
+    from base64 import b64encode
+
+    # Made-up vocabulary: every byte is a token, with ids that need three bytes from the letter a on.
+    (tmp_path / "bytes.tiktoken").write_bytes(b"".join(b64encode(bytes([b])) + b" %d\n" % (b + (b >= 97) * 150_000) for b in range(256)))
+    few = spark.createDataFrame([(1, "A b"), (2, "AB")], "doc_id bigint, text string")
+    ids = {r["doc_id"]: r["token_ids"] for r in packing.pack_documents(few, str(tmp_path / "bytes.tiktoken"), 256, with_ids=True).collect()}
+    assert ids == {1: [65, 32, 150_098, 0], 2: [65, 66, 0]}
+    pieces = packing.token_pieces(docs, VOCABULARY, 256, with_ids=True)
+    assert dict(pieces.dtypes)["low"] == "array<smallint>" and pieces.where("high is not null").isEmpty()
+
+
 def test_columns_of_any_name_stay_as_they_are(spark):
     named = ["_key", "_kinds", "_row", "_block", "_range", "key", "kinds"]
     # Made-up texts, one with an invented credential.
