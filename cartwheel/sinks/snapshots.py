@@ -82,10 +82,11 @@ class SnapshotStore:
 
         A stopped write leaves an attempt without Spark's ``_SUCCESS`` marker,
         which readers ignore, so a rerun simply writes another attempt and
-        nothing is ever overwritten or deleted.
+        nothing is ever overwritten or deleted.  Zstandard halves the hex
+        digits of document ids, which faster codecs leave as long as they are.
         """
         path = f"{self.table_dir(version, name)}/attempt-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, compression="zstd")
         return path
 
     def table_path(self, version: str | None, name: str) -> str | None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -233,3 +234,12 @@ def test_published_tables_show_in_the_catalog(spark, scratch):
     published = SnapshotStore(spark, scratch).read("orders")
     assert len(spark.catalog.listTables(namespace)) == 16
     assert spark.table(f"{namespace}.orders").count() == (published.count() if published is not None else 0)
+
+
+def test_stored_document_ids_take_little_more_than_their_bits(spark, tmp_path):
+    from cartwheel.functions.draws import document_id
+
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    path = store.write(store.new_version(), "orders", spark.range(0, 50_000, 1, 1).select(document_id("orders", F.col("id")).alias("_id")))
+    assert sum(f.stat().st_size for f in Path(path).glob("*.parquet")) < 50_000 * 16
+    assert spark.read.parquet(path).distinct().count() == 50_000
