@@ -41,7 +41,8 @@ def read_pulls(spark: SparkSession, path: str, field: str, record_schema: T.Stru
     """
     envelope = T.StructType([T.StructField("fetched_at", T.StringType()), T.StructField(field, T.ArrayType(record_schema))])
     files = spark.read.schema(envelope).json(path, multiLine=True, mode="FAILFAST")
-    return (files.select(F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), F.inline(field)))
+    stamped = files.select(F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), field)  # once a file, not once a record
+    return stamped.select("fetched_at", F.inline(field))
 
 
 def parse_envelopes(bodies: DataFrame, body_col: str, field: str, record_schema: T.StructType | str) -> DataFrame:
